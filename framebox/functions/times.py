@@ -22,4 +22,4 @@ def ingest_day(text: Column) -> Column:
 def file_date(source_file: Column) -> Column:
     """The date of the delivery folder in ``incoming/YYYY-MM-DD/...``."""
     d = F.regexp_extract(source_file, r"(?:^|/)(\d{4}-\d{2}-\d{2})/", 1)
-    return F.try_to_date(F.when(d != "", d), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.when(d != "", d), "yyyy-MM-dd")

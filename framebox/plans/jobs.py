@@ -352,3 +352,124 @@ def find_orphan_references(spark, root) -> DataFrame:
 def cluster_tables_for_lookup(spark, root) -> DataFrame:
     """The box table in its lookup layout: range-partitioned and sorted by ``frame_id`` then ``bounds.x1``."""
     return quality.clustered_layout(_t(spark, root, "boxes"), ["frame_id", F.col("bounds.x1")])
+
+
+# ---- sketches and sampling
+
+
+def approx_distinct_cat_ids(spark, root) -> DataFrame:
+    from framebox.operators import sketches
+
+    return sketches.approx_distinct_cat_ids(_t(spark, root, "boxes"))
+
+
+def approx_daily_distinct_images(spark, root) -> DataFrame:
+    from framebox.operators import sketches
+
+    return sketches.approx_daily_distinct_images(_t(spark, root, "annotations"))
+
+
+def box_area_quantiles_by_class(spark, root) -> DataFrame:
+    from framebox.operators import sketches
+
+    return sketches.box_area_quantiles_by_class(_t(spark, root, "boxes"))
+
+
+def stratified_box_sample(spark, root, k: int = 100, seed: int = 17) -> DataFrame:
+    from framebox.operators import sketches
+
+    return sketches.stratified_box_sample(*_t(spark, root, "boxes", "class_labels"), k, seed)
+
+
+# ---- feature vectors
+
+
+def _vectors(spark, root, model: str = MODEL):
+    from framebox.operators import vectors
+
+    return vectors.model_vectors(_t(spark, root, "segment_features"), model)
+
+
+def feature_pca(spark, root, k: int = 3) -> DataFrame:
+    from framebox.operators import vectors
+
+    return vectors.principal_components(_vectors(spark, root), k)
+
+
+def feature_kmeans(spark, root, k: int = 8, seed: int = 11) -> DataFrame:
+    from framebox.operators import vectors
+
+    return vectors.kmeans(_vectors(spark, root), k, seed)
+
+
+def segment_feature_neighbors(spark, root, k: int = 5) -> DataFrame:
+    from framebox.operators import vectors
+
+    return vectors.exact_neighbors(_vectors(spark, root), k)
+
+
+def approx_feature_neighbors(spark, root, k: int = 5, probes: int = 8) -> DataFrame:
+    from framebox.operators import vectors
+
+    return vectors.approx_neighbors(_vectors(spark, root), k, probes)
+
+
+def segment_classifier(spark, root) -> DataFrame:
+    """Train on segments whose centroid falls in a box; predict a class for every segment with a vector."""
+    from framebox.operators import vectors
+
+    vecs = _vectors(spark, root)
+    labels = segments.label_segment_centroids(*_t(spark, root, "segment_pixels", "boxes")).select("segment_id", "class_label")
+    model = vectors.train_segment_classifier(vecs, labels)
+    return vectors.classify_segments(model, vecs, labels)
+
+
+# ---- streams over the annotation table
+
+
+def _stream_input(spark, root):
+    from framebox.streaming import annotations as stream
+
+    return stream.read_arrivals(spark, root, glob="annotations.parquet")
+
+
+def stream_import_annotations(spark, root) -> DataFrame:
+    from framebox import schemas
+    from framebox.session import work_dir
+    from framebox.streaming import annotations as stream
+
+    out = work_dir(spark, "stream-import")
+    stream.import_stream(
+        _stream_input(spark, root), _t(spark, root, "frames"), f"{out}/boxes", f"{out}/quarantine", f"{out}/checkpoint"
+    )
+    return stream.read_batches(spark, f"{out}/boxes", schemas.BOXES_ARRAY_FORM)
+
+
+def stream_dedupe_features(spark, root) -> DataFrame:
+    from framebox import schemas
+    from framebox.session import work_dir
+    from framebox.streaming import annotations as stream
+
+    out = work_dir(spark, "stream-dedupe")
+    stream.dedupe_stream(_stream_input(spark, root), f"{out}/rows", f"{out}/checkpoint")
+    return spark.read.schema(schemas.ANNOTATIONS).parquet(f"{out}/rows")
+
+
+def stream_hourly_class_counts(spark, root) -> DataFrame:
+    from framebox.session import work_dir
+    from framebox.streaming import annotations as stream
+
+    out = work_dir(spark, "stream-hourly")
+    stream.hourly_class_counts_stream(_stream_input(spark, root), f"{out}/counts", f"{out}/checkpoint")
+    return spark.read.schema("window_start timestamp_ntz, type_id int, n_rows bigint").parquet(f"{out}/counts")
+
+
+def stream_late_annotations(spark, root) -> DataFrame:
+    from framebox.session import work_dir
+    from framebox.streaming import annotations as stream
+
+    out = work_dir(spark, "stream-late")
+    stream.late_rows_stream(_stream_input(spark, root), f"{out}/rows", f"{out}/checkpoint")
+    return spark.read.schema(
+        "feature_id bigint, image_id string, source_file string, ingest_ts timestamp_ntz, file_date date, days_late int"
+    ).parquet(f"{out}/rows")
