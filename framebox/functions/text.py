@@ -33,32 +33,29 @@ def _plain_from_java(s: Column) -> Column:
     return F.when(s.rlike(_SCI), sci).when(s.rlike(_FIX), fixed).otherwise(s)
 
 
-def _significant_digits(s: Column) -> Column:
-    mantissa = F.regexp_replace(F.regexp_replace(s, "E.*$", ""), r"[-.]", "")
-    return F.length(F.regexp_replace(F.regexp_replace(mantissa, "^0+", ""), "0+$", ""))
-
-
 def plain_decimal(value: Column) -> Column:
     """The shortest plain decimal (no exponent) that reads back as the double ``value``.
 
-    Java 17's ``Double.toString`` is shortest for nearly all doubles but can
-    emit one or two digits too many. Where it gives more than 15 significant
-    digits, the 15- and 16-digit roundings are tried first and kept when they
-    read back as the same double. NULL stays NULL.
+    Between 1e-3 and 1e7 Java's ``Double.toString`` already writes the
+    shortest digits in plain form, so only a trailing ``.0`` is dropped.
+    Outside that range it writes ``d.dddE<n>`` and Java 17 may add digits
+    (``4.9E-324`` for 5e-324), so the 1- to 17-digit roundings are tried in
+    turn and the first that reads back as the same double is kept; then the
+    exponent is expanded. NULL stays NULL.
     """
     d = value.cast("double")
     java = d.cast("string")
-    c15 = F.format_string("%.14E", d)
-    c16 = F.format_string("%.15E", d)
-    chosen = (
-        F.when(_significant_digits(java) <= 15, java)
-        .when(c15.cast("double") == d, c15)
-        .when(c16.cast("double") == d, c16)
-        .otherwise(java)
-    )
-    # format_string writes E+05 / E-05; normalise to Java's E5 / E-5 form
+    fixed = F.regexp_replace(java, r"\.0$", "")
+    chosen = None
+    for p in range(1, 18):
+        candidate = F.format_string(f"%.{p - 1}E", d)
+        chosen = (F.when if chosen is None else chosen.when)(candidate.cast("double") == d, candidate)
+    chosen = chosen.otherwise(java)
+    # format_string writes 5E-324 / 1.5E+05; normalise to Java's 5.0E-324 / 1.5E5 form
     normalised = F.regexp_replace(F.regexp_replace(chosen, r"E\+?(-?)0*([0-9])", "E$1$2"), r"^(-?[0-9])E", "$1.0E")
-    return F.when(d.isNull(), F.lit(None).cast("string")).otherwise(_plain_from_java(normalised))
+    return F.when(d.isNull(), F.lit(None).cast("string")).when(~java.contains("E"), fixed).otherwise(
+        _plain_from_java(normalised)
+    )
 
 
 def percentage(numerator: Column, denominator: Column) -> Column:

@@ -473,3 +473,17 @@ def stream_late_annotations(spark, root) -> DataFrame:
     return spark.read.schema(
         "feature_id bigint, image_id string, source_file string, ingest_ts timestamp_ntz, file_date date, days_late int"
     ).parquet(f"{out}/rows")
+
+
+# ---- entry point
+
+
+def bootstrap_dataset(spark, root, dataset_root: str = DATASET_ROOT) -> DataFrame:
+    """Create missing tables, catalog and import only into empty tables, then report the split summary.
+
+    With filled tables under ``root`` nothing is written.
+    """
+    from framebox.plans import pipelines
+
+    listing, annotations = _t(spark, root, "image_listing", "annotations")
+    return pipelines.bootstrap(spark, root, listing, annotations, dataset_root)

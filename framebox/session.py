@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     jvm_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jvm_dir.isDefined():
         return _strip_uuid(jvm_dir.get())
+    if spark.sparkContext.master.startswith("local"):
+        # a single-machine session has no shared folder to name; use a fresh local one
+        local = tempfile.mkdtemp(prefix="framebox-checkpoints-")
+        spark.sparkContext.setCheckpointDir(local)
+        return local
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a shared folder before running framebox jobs"
     )
