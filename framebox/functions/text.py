@@ -6,31 +6,47 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SCI = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
-_FIX = r"^(-?)([0-9]+)\.([0-9]+)$"
 
 
-def _plain_from_java(s: Column) -> Column:
-    """Rewrite Java's ``Double.toString`` text (``1.25E-5``, ``10.0``) as a plain decimal."""
-    sign = F.regexp_extract(s, _SCI, 1)
-    lead = F.regexp_extract(s, _SCI, 2)
-    frac = F.regexp_extract(s, _SCI, 3)
-    exp = F.regexp_extract(s, _SCI, 4).cast("int")
-    digits = F.regexp_replace(F.concat(lead, frac), "0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and hand it to ``body`` as a lambda variable.
+
+    Referencing a lambda variable several times does not copy the expression
+    that computes it, which keeps deeply nested formatting expressions small.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
+def _place_point(t: Column) -> Column:
+    digits = F.when(t["digits"] == "", F.lit("0")).otherwise(t["digits"])
     n = F.length(digits)
-    # position of the decimal point after the first digit, counted in digits
-    point = exp + 1
-    pos_exp = F.when(
-        n <= point, F.concat(digits, F.repeat(F.lit("0"), point - n))
-    ).otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1)))
-    neg_exp = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
-    sci = F.concat(sign, F.when(point > 0, pos_exp).otherwise(neg_exp))
+    point = t["point"]
+    positive = F.when(n <= point, F.concat(digits, F.repeat(F.lit("0"), point - n))).otherwise(
+        F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1))
+    )
+    negative = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
+    return F.concat(t["sign"], F.when(point > 0, positive).otherwise(negative))
 
-    fsign = F.regexp_extract(s, _FIX, 1)
-    fint = F.regexp_extract(s, _FIX, 2)
-    ffrac = F.regexp_replace(F.regexp_extract(s, _FIX, 3), "0+$", "")
-    fixed = F.concat(fsign, fint, F.when(ffrac == "", F.lit("")).otherwise(F.concat(F.lit("."), ffrac)))
-    return F.when(s.rlike(_SCI), sci).when(s.rlike(_FIX), fixed).otherwise(s)
+
+def _expand_exponent(s: Column) -> Column:
+    """``-d.dddE<n>`` written as a plain decimal without trailing zeros."""
+    parts = F.struct(
+        F.regexp_extract(s, _SCI, 1).alias("sign"),
+        F.regexp_replace(F.concat(F.regexp_extract(s, _SCI, 2), F.regexp_extract(s, _SCI, 3)), "0+$", "").alias("digits"),
+        (F.regexp_extract(s, _SCI, 4).cast("int") + 1).alias("point"),
+    )
+    return _let(parts, _place_point)
+
+
+def _shortest_scientific(d: Column) -> Column:
+    """The fewest significant digits (1 to 17) whose rounding reads back as ``d``, as ``d.dddE<n>``."""
+    chosen = None
+    for p in range(1, 18):
+        candidate = F.format_string(f"%.{p - 1}E", d)
+        chosen = (F.when if chosen is None else chosen.when)(candidate.cast("double") == d, candidate)
+    chosen = chosen.otherwise(d.cast("string"))
+    # format_string writes 5E-324 / 1.5E+05; normalise to 5.0E-324 / 1.5E5
+    return F.regexp_replace(F.regexp_replace(chosen, r"E\+?(-?)0*([0-9])", "E$1$2"), r"^(-?[0-9])E", "$1.0E")
 
 
 def plain_decimal(value: Column) -> Column:
@@ -43,19 +59,17 @@ def plain_decimal(value: Column) -> Column:
     turn and the first that reads back as the same double is kept; then the
     exponent is expanded. NULL stays NULL.
     """
+
+    def from_double(d: Column) -> Column:
+        def from_text(java: Column) -> Column:
+            fixed = F.regexp_replace(java, r"\.0$", "")
+            scientific = _let(_shortest_scientific(d), _expand_exponent)
+            return F.when(java.contains("E"), scientific).otherwise(fixed)
+
+        return _let(d.cast("string"), from_text)
+
     d = value.cast("double")
-    java = d.cast("string")
-    fixed = F.regexp_replace(java, r"\.0$", "")
-    chosen = None
-    for p in range(1, 18):
-        candidate = F.format_string(f"%.{p - 1}E", d)
-        chosen = (F.when if chosen is None else chosen.when)(candidate.cast("double") == d, candidate)
-    chosen = chosen.otherwise(java)
-    # format_string writes 5E-324 / 1.5E+05; normalise to Java's 5.0E-324 / 1.5E5 form
-    normalised = F.regexp_replace(F.regexp_replace(chosen, r"E\+?(-?)0*([0-9])", "E$1$2"), r"^(-?[0-9])E", "$1.0E")
-    return F.when(d.isNull(), F.lit(None).cast("string")).when(~java.contains("E"), fixed).otherwise(
-        _plain_from_java(normalised)
-    )
+    return F.when(d.isNotNull(), _let(d, from_double))
 
 
 def percentage(numerator: Column, denominator: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from framebox.functions import geometry as G
 from framebox.functions.tags import is_active
 from framebox.operators.lookup import MAX_CLASSES
-from framebox.session import broadcast_if_bounded
+from framebox.session import broadcast_if_bounded, spread
 
 
 def _labels(class_labels: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def bounds_as_polygons(boxes: DataFrame) -> DataFrame:
 
 
 def footprints_as_wkt(boxes: DataFrame) -> DataFrame:
-    return boxes.select("id", G.footprint_wkt(F.col("footprint")).alias("footprint_wkt"))
+    return spread(boxes.select("id", "footprint")).select("id", G.footprint_wkt(F.col("footprint")).alias("footprint_wkt"))
 
 
 def reversed_corner_boxes(boxes: DataFrame) -> DataFrame:
