@@ -87,15 +87,15 @@ def label_centroids(cents: DataFrame, boxes: DataFrame, cell: int = DEFAULT_CELL
     """Adds ``class_label`` (class of the smallest containing box, ties to the lowest box id) and
     ``class_label_multiplicity`` (number of containing boxes, 0 on a miss).
 
-    Matches are reduced per segment before they meet the segment rows again.
+    One left join of the segments to the box cells, then one aggregation per
+    segment: a segment in no box keeps a single row with no box, which counts 0.
     """
-    hits = points_in_boxes(cents.select("segment_id", "frame_id", "cx", "cy"), boxes, "cx", "cy", cell)
-    per_segment = hits.groupBy("segment_id").agg(
-        F.min_by("type_id", F.struct("box_area", "box_id")).alias("class_label"),
-        F.count(F.lit(1)).cast("int").alias("class_label_multiplicity"),
-    )
-    return cents.join(per_segment, "segment_id", "left").withColumn(
-        "class_label_multiplicity", F.coalesce("class_label_multiplicity", F.lit(0)).cast("int")
+    hits = points_in_boxes(cents, boxes, "cx", "cy", cell, how="left")
+    # the ordering struct is never NULL, so a box with a NULL class can still be the smallest
+    order = F.when(F.col("box_id").isNotNull(), F.struct("box_area", "box_id"))
+    return hits.groupBy(*cents.columns).agg(
+        F.min_by("type_id", order).alias("class_label"),
+        F.count("box_id").cast("int").alias("class_label_multiplicity"),
     )
 
 
@@ -143,14 +143,15 @@ def build_segment_table(pixels, boxes, features, frames, model: str, cell: int =
     """Whole segment rows for segments of catalogued frames.
 
     Labels are attached before the feature vectors so the vectors stay out of
-    the spatial join's shuffle. ``id`` is the segment id, unique per segment.
+    the spatial join's shuffle. ``id`` is unique per row: it packs the task's
+    partition and the row's position, so a retried task reuses its own range.
     """
     known = frames.select(F.col("id").alias("frame_id")).distinct()
     cents = centroids(pixels).join(known, "frame_id", "left_semi")
     labelled = label_centroids(cents, boxes, cell)
     with_vec = labelled.join(model_vectors(features, model), "segment_id", "left")
     return with_vec.select(
-        F.col("segment_id").cast("bigint").alias("id"),
+        F.monotonically_increasing_id().alias("id"),
         "segment_id",
         "frame_id",
         "size_class",

@@ -34,23 +34,37 @@ def explode_cells(df: DataFrame, left: Column, top: Column, right: Column, botto
     )
 
 
-def points_in_boxes(points: DataFrame, boxes: DataFrame, x: str, y: str, cell: int = DEFAULT_CELL) -> DataFrame:
+def _box_cells(boxes: DataFrame, cell: int) -> DataFrame:
+    b = F.col("bounds")
+    usable = boxes.where(F.col("frame_id").isNotNull() & (b["x1"] < b["x2"]) & (b["y1"] < b["y2"])).select(
+        "frame_id", F.col("id").alias("box_id"), "type_id", "bounds"
+    )
+    return explode_cells(usable, b["x1"], b["y1"], b["x2"], b["y2"], cell)
+
+
+def points_in_boxes(points: DataFrame, boxes: DataFrame, x: str, y: str, cell: int = DEFAULT_CELL, how: str = "inner") -> DataFrame:
     """Pairs each point with every box of its frame that strictly contains it.
 
     ``points`` needs ``frame_id`` and the point columns; ``boxes`` needs
     ``id, frame_id, type_id, bounds``. Only boxes with ``x1 < x2`` and
     ``y1 < y2`` can contain a point under the strict rule, so others are
     dropped before the join. Returns the point's columns plus ``box_id,
-    type_id, box_area``.
+    type_id, box_area``. With ``how="left"`` a point in no box keeps one row
+    with NULL box columns.
     """
     b = F.col("bounds")
-    usable = boxes.where(F.col("frame_id").isNotNull() & (b["x1"] < b["x2"]) & (b["y1"] < b["y2"])).select(
-        "frame_id", F.col("id").alias("box_id"), "type_id", "bounds"
+    box_cells = _box_cells(boxes, cell).alias("bx")
+    pts = points.withColumn("cell_x", _cell(F.col(x), cell)).withColumn("cell_y", _cell(F.col(y), cell)).alias("pt")
+    on = (
+        (F.col("pt.frame_id") == F.col("bx.frame_id"))
+        & (F.col("pt.cell_x") == F.col("bx.cell_x"))
+        & (F.col("pt.cell_y") == F.col("bx.cell_y"))
+        & G.contains_point(F.col("bx.bounds"), F.col(f"pt.{x}"), F.col(f"pt.{y}"))
+    )
+    hits = pts.join(box_cells, on, how)
+    return hits.select(
+        *[F.col(f"pt.{c}") for c in points.columns], "bx.box_id", "bx.type_id", G.box_area(F.col("bx.bounds")).alias("box_area")
     )
-    box_cells = explode_cells(usable, b["x1"], b["y1"], b["x2"], b["y2"], cell)
-    pts = points.withColumn("cell_x", _cell(F.col(x), cell)).withColumn("cell_y", _cell(F.col(y), cell))
-    hits = pts.join(box_cells, ["frame_id", "cell_x", "cell_y"]).where(G.contains_point(b, F.col(x), F.col(y)))
-    return hits.drop("cell_x", "cell_y").withColumn("box_area", G.box_area(b)).drop("bounds")
 
 
 def _normalised_boxes(boxes: DataFrame) -> DataFrame:

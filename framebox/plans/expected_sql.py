@@ -328,18 +328,19 @@ SELECT segment_id, frame_id, size_class, CAST(n AS FLOAT) AS area, cx AS centroi
 FROM ({_CENTROIDS})
 """
 
-_MATCHES = f"""
-SELECT c.segment_id, b.id AS box_id, b.type_id, (b.bounds.x2 - b.bounds.x1) * (b.bounds.y2 - b.bounds.y1) AS box_area
+_MATCHES_KEYED = f"""
+SELECT c.segment_id, c.frame_id, c.size_class, b.id AS box_id, b.type_id, (b.bounds.x2 - b.bounds.x1) * (b.bounds.y2 - b.bounds.y1) AS box_area
 FROM ({_CENTROIDS}) c JOIN boxes b ON b.frame_id = c.frame_id
   AND b.bounds.x1 < c.cx AND c.cx < b.bounds.x2 AND b.bounds.y1 < c.cy AND c.cy < b.bounds.y2
 """
 
-CENTROID_BOX_MATCHES = _MATCHES
+CENTROID_BOX_MATCHES = f"SELECT segment_id, box_id, type_id, box_area FROM ({_MATCHES_KEYED})"
 
 _LABELLED = f"""
 SELECT c.*, m.class_label, CAST(coalesce(m.k, 0) AS INTEGER) AS class_label_multiplicity FROM ({_CENTROIDS}) c
-LEFT JOIN (SELECT segment_id, arg_min_null(type_id, (box_area, box_id)) AS class_label, count(*) AS k
-           FROM ({_MATCHES}) GROUP BY segment_id) m ON m.segment_id = c.segment_id
+LEFT JOIN (SELECT segment_id, frame_id, size_class, arg_min_null(type_id, (box_area, box_id)) AS class_label, count(*) AS k
+           FROM ({_MATCHES_KEYED}) GROUP BY 1, 2, 3) m
+  ON m.segment_id = c.segment_id AND m.frame_id = c.frame_id AND m.size_class = c.size_class
 """
 
 LABEL_SEGMENT_CENTROIDS = f"""
