@@ -168,4 +168,4 @@ def build_segment_table(pixels, boxes, features, frames, model: str, cell: int =
 def segments_outside_catalog(pixels: DataFrame, frames: DataFrame) -> DataFrame:
     """Segments whose frame id is not catalogued (left out of the segment table)."""
     known = frames.select(F.col("id").alias("frame_id")).distinct()
-    return segments(pixels).join(known, "frame_id", "left_anti")
+    return segments(pixels).join(known, "frame_id", "left_anti").select(*SEGMENT_KEY)

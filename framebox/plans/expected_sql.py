@@ -416,3 +416,8 @@ c AS (SELECT f.label, b.type_id, count(*) AS n_boxes FROM boxes b JOIN f ON f.id
       WHERE b.type_id IS NOT NULL GROUP BY 1, 2)
 SELECT label, type_id, CAST(n_boxes AS BIGINT) AS n_boxes, n_boxes / sum(n_boxes) OVER (PARTITION BY label) AS share FROM c
 """
+
+SEGMENTS_OUTSIDE_CATALOG = """
+SELECT DISTINCT segment_id, frame_id, size_class FROM segment_pixels
+WHERE frame_id NOT IN (SELECT id FROM frames WHERE id IS NOT NULL)
+"""

@@ -487,3 +487,21 @@ def bootstrap_dataset(spark, root, dataset_root: str = DATASET_ROOT) -> DataFram
 
     listing, annotations = _t(spark, root, "image_listing", "annotations")
     return pipelines.bootstrap(spark, root, listing, annotations, dataset_root)
+
+
+# ---- set-aside reports of the loads
+
+
+def unreadable_geojson_docs(spark, root) -> DataFrame:
+    """Uploaded files whose body is not valid JSON; the upload import sets them aside."""
+    return geojson.unreadable_docs(_t(spark, root, "geojson_docs"))
+
+
+def rejected_geojson_features(spark, root) -> DataFrame:
+    """Features of readable uploads that the import rejects, with the first reason that applies."""
+    return geojson.rejected_features(_t(spark, root, "geojson_docs"))
+
+
+def segments_outside_catalog(spark, root) -> DataFrame:
+    """Segments whose frame id is not catalogued; the segment table leaves them out."""
+    return segments.segments_outside_catalog(*_t(spark, root, "segment_pixels", "frames"))

@@ -120,3 +120,76 @@ def write_clustered_tables(spark: SparkSession, tables_root: str, out_root: str)
     """Write boxes clustered by ``frame_id, bounds.x1`` and frames clustered by ``image`` for fast lookups."""
     quality.write_clustered(read_table(spark, tables_root, "boxes"), ["frame_id", F.col("bounds.x1")], table_path(out_root, "boxes"))
     quality.write_clustered(read_table(spark, tables_root, "frames"), ["image"], table_path(out_root, "frames"))
+
+
+def import_annotations_if_empty(
+    spark: SparkSession, annotations: DataFrame, frames: DataFrame, boxes_path: str, quarantine_path: str, prefix: str = ann.DEFAULT_PREFIX
+) -> int | None:
+    """Array-form import: append boxes when the target box table is empty, set rejected rows aside.
+
+    Returns the box table's row count afterwards, or None when the table
+    already had rows and nothing was written.
+    """
+    create_table_if_absent(spark, boxes_path, schemas.BOXES_ARRAY_FORM)
+    if not is_empty(spark, boxes_path, schemas.BOXES_ARRAY_FORM):
+        return None
+    append(ann.quarantine(annotations, frames, prefix), quarantine_path, schemas.ANNOTATIONS + ", reason string")
+    append(ann.import_boxes(annotations, frames, prefix), boxes_path, schemas.BOXES_ARRAY_FORM)
+    return spark.read.schema(schemas.BOXES_ARRAY_FORM).parquet(boxes_path).count()
+
+
+def import_geojson_uploads(spark: SparkSession, docs: DataFrame, frames: DataFrame, boxes_path: str, rejected_path: str, prefix: str = ann.DEFAULT_PREFIX) -> int:
+    """Append features of uploaded collections to a box table with new ids; set unreadable files and rejected features aside.
+
+    New ids continue after the largest id already in the table. Returns the
+    number of rows imported.
+    """
+    from framebox.sources import geojson
+
+    ddl = "id bigint, doc_id bigint, feature_pos int, frame_id bigint, type_id int, cat_id string, bounds array<int>, footprint_wkt string"
+    create_table_if_absent(spark, boxes_path, ddl)
+    unreadable = geojson.unreadable_docs(docs).select("doc_id", F.lit(None).cast("int").alias("feature_pos"), F.lit(None).cast("string").alias("image_id"), F.lit("unreadable").alias("reason"))
+    append(unreadable.unionByName(geojson.rejected_features(docs)), rejected_path, "doc_id bigint, feature_pos int, image_id string, reason string")
+    existing = spark.read.schema(ddl).parquet(boxes_path)
+    start = existing.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
+    rows = geojson.import_geojson_docs(docs, frames, prefix)
+    numbered = catalog_numbering(rows, start)
+    staged = numbered.cache()
+    n = staged.count()
+    append(staged, boxes_path, ddl)
+    staged.unpersist()
+    return n
+
+
+def catalog_numbering(df: DataFrame, start) -> DataFrame:
+    """Gap-free ``id`` from ``start`` over rows of ``df`` (one bucket)."""
+    from framebox.operators.numbering import dense_number
+
+    return dense_number(df.withColumn("_bucket", F.lit(0)), "_bucket", "id", start).drop("_bucket")
+
+
+def write_quarantine(annotations: DataFrame, frames: DataFrame, path: str, prefix: str = ann.DEFAULT_PREFIX) -> None:
+    write_snapshot(ann.quarantine(annotations, frames, prefix), path)
+
+
+def write_latest_versions(annotations: DataFrame, path: str) -> None:
+    """Write the current-version table: one latest row per feature id, replacing older versions."""
+    write_snapshot(ann.latest_feature_versions(annotations), path)
+
+
+def set_frame_tag(spark: SparkSession, tables_root: str, snapshot_path: str, select: tuple[str, str], assign: tuple[str, str]) -> None:
+    """Write frames with one tag set on the selected frames as a new snapshot."""
+    frames = read_table(spark, tables_root, "frames")
+    write_snapshot(splits.set_frame_tag(frames, select[0], select[1], assign[0], assign[1]), snapshot_path)
+
+
+class ValidationError(RuntimeError):
+    """Raised when stored tables break their declared column rules."""
+
+
+def require_valid_columns(tables: dict[str, DataFrame]) -> None:
+    """Fail a load when any column rule is broken, naming the rules and counts."""
+    bad = check_before_load(tables).collect()
+    if bad:
+        detail = ", ".join(f"{r['table_name']}.{r['column_name']} {r['rule']}: {r['n_violations']}" for r in bad)
+        raise ValidationError(f"column rules broken: {detail}")

@@ -78,3 +78,32 @@ def test_clustered_tables_keep_rows_and_sort(spark, scratch_dir):
     rows = [(r[0], r[1]) for r in b.select("frame_id", "bounds.x1").collect()]
     key = [((f is not None, f if f is not None else 0), (x is not None, x if x is not None else 0.0)) for f, x in rows]
     assert key == sorted(key)
+
+
+def test_array_import_is_guarded_and_quarantines(spark, scratch_dir):
+    frames, annotations = read_table(spark, SRC, "frames"), read_table(spark, SRC, "annotations")
+    boxes, quarantine = f"{scratch_dir}/boxes_array", f"{scratch_dir}/quarantine"
+    n = pipelines.import_annotations_if_empty(spark, annotations, frames, boxes, quarantine)
+    assert n and n == spark.read.parquet(boxes).count()
+    assert spark.read.parquet(quarantine).count() > 0
+    assert pipelines.import_annotations_if_empty(spark, annotations, frames, boxes, quarantine) is None
+    assert spark.read.parquet(boxes).count() == n
+
+
+def test_geojson_upload_import_numbers_new_ids(spark, scratch_dir):
+    frames, docs = read_table(spark, SRC, "frames"), read_table(spark, SRC, "geojson_docs")
+    boxes, rejected = f"{scratch_dir}/uploads", f"{scratch_dir}/rejected"
+    n1 = pipelines.import_geojson_uploads(spark, docs, frames, boxes, rejected)
+    n2 = pipelines.import_geojson_uploads(spark, docs, frames, boxes, rejected)
+    ids = sorted(r[0] for r in spark.read.parquet(boxes).select("id").collect())
+    assert ids == list(range(1, n1 + n2 + 1))
+
+
+def test_validation_fails_on_broken_rules(spark):
+    from framebox.schemas import NAMESPACES
+
+    made_up = spark.createDataFrame([(1, "x" * 40, ["a"], None, None, True, 1)], NAMESPACES)
+    tables = {n: read_table(spark, SRC, n) for n in ["frames", "boxes", "class_labels", "segment_pixels"]}
+    tables["namespaces"] = made_up
+    with pytest.raises(pipelines.ValidationError):
+        pipelines.require_valid_columns(tables)
