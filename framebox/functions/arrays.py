@@ -18,3 +18,11 @@ def merge_arrays(a: Column, b: Column) -> Column:
 def element(arr: Column, i: int) -> Column:
     """1-based subscript; NULL when out of range."""
     return F.try_element_at(arr, F.lit(i))
+
+
+def split_text(text: Column, sep: str) -> Column:
+    """Split on a literal separator; empty text gives an empty array and NULL stays NULL."""
+    import re
+
+    parts = F.split(text, re.escape(sep), -1)
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(parts)

@@ -61,3 +61,12 @@ def make_tags(*pairs) -> Column:
     for k, v in pairs:
         items += [_lit(k), _lit(v).cast("string")]
     return F.create_map(*items)
+
+
+def parse_tags(json_text: Column) -> Column:
+    """A tag map from JSON object text; numbers and strings both read as text (``1`` and ``"1"`` give ``'1'``)."""
+    return F.from_json(json_text, "map<string,string>")
+
+
+def tags_to_json(tags: Column) -> Column:
+    return F.to_json(tags)

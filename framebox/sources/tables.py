@@ -58,3 +58,8 @@ def is_empty(spark: SparkSession, path: str, ddl: str) -> bool:
 def append(df: DataFrame, path: str, ddl: str) -> None:
     """Append rows aligned to the table schema; omitted columns become NULL."""
     conform(df, ddl).write.mode("append").parquet(path)
+
+
+def read_class_labels_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The class list from a headerless CSV of ``id, label_name, label_name_long``."""
+    return spark.read.schema(schemas.CLASS_LABELS).option("mode", "FAILFAST").csv(path)
