@@ -19,27 +19,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framebox.functions import geometry as G
+from framebox.session import broadcast_if_bounded
 
 DEFAULT_CELL = 128
+# Crowded frames get finer cells, down to this size, aiming at this many boxes per cell.
+MIN_CELL = 8
+BOXES_PER_CELL = 16
+# Frames needing a finer grid are broadcast to the join below this many rows.
+MAX_FINE_FRAMES = 1_000_000
 
 
-def _cell(v: Column, cell: int) -> Column:
-    return F.floor(v / F.lit(float(cell))).cast("long")
+def _cell(v: Column, cell) -> Column:
+    size = cell if isinstance(cell, Column) else F.lit(float(cell))
+    return F.floor(v / size).cast("long")
 
 
-def explode_cells(df: DataFrame, left: Column, top: Column, right: Column, bottom: Column, cell: int) -> DataFrame:
+def explode_cells(df: DataFrame, left: Column, top: Column, right: Column, bottom: Column, cell) -> DataFrame:
     """Adds ``cell_x, cell_y`` and one row per grid cell touched by ``[left, right] x [top, bottom]``."""
     return df.withColumn("cell_x", F.explode(F.sequence(_cell(left, cell), _cell(right, cell)))).withColumn(
         "cell_y", F.explode(F.sequence(_cell(top, cell), _cell(bottom, cell)))
     )
 
 
-def _box_cells(boxes: DataFrame, cell: int) -> DataFrame:
+def frame_cell_sizes(boxes: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
+    """``frame_id, cell_size`` for frames whose boxes are too dense for the base cell.
+
+    The cell side is the power of two that puts about ``BOXES_PER_CELL``
+    boxes in a cell of the frame's box extent, never below ``MIN_CELL``.
+    Counting per frame aggregates inside each task first, so a crowded frame
+    costs one row per task.
+    """
+    b = F.col("bounds")
+    stats = boxes.where(F.col("frame_id").isNotNull() & b.isNotNull()).groupBy("frame_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.max(F.greatest(b["x1"], b["x2"])) - F.min(F.least(b["x1"], b["x2"]))).alias("w"),
+        (F.max(F.greatest(b["y1"], b["y2"])) - F.min(F.least(b["y1"], b["y2"]))).alias("h"),
+    )
+    ideal = F.sqrt(F.greatest(F.col("w") * F.col("h"), F.lit(1.0)) * BOXES_PER_CELL / F.col("n"))
+    size = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(ideal, F.lit(float(MIN_CELL))))))
+    return stats.select("frame_id", size.alias("cell_size")).where(F.col("cell_size") < cell)
+
+
+def with_cell_size(df: DataFrame, sizes: DataFrame, cell: int) -> DataFrame:
+    """Adds ``_cs``: the frame's cell side, ``cell`` unless the frame is crowded."""
+    fine = broadcast_if_bounded(sizes, MAX_FINE_FRAMES)
+    return df.join(fine, "frame_id", "left").withColumn("_cs", F.coalesce("cell_size", F.lit(float(cell)))).drop("cell_size")
+
+
+def _box_cells(boxes: DataFrame, sizes: DataFrame, cell: int) -> DataFrame:
     b = F.col("bounds")
     usable = boxes.where(F.col("frame_id").isNotNull() & (b["x1"] < b["x2"]) & (b["y1"] < b["y2"])).select(
         "frame_id", F.col("id").alias("box_id"), "type_id", "bounds"
     )
-    return explode_cells(usable, b["x1"], b["y1"], b["x2"], b["y2"], cell)
+    usable = with_cell_size(usable, sizes, cell)
+    return explode_cells(usable, b["x1"], b["y1"], b["x2"], b["y2"], F.col("_cs")).drop("_cs")
 
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame, x: str, y: str, cell: int = DEFAULT_CELL, how: str = "inner") -> DataFrame:
@@ -52,9 +85,10 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, x: str, y: str, cell: i
     type_id, box_area``. With ``how="left"`` a point in no box keeps one row
     with NULL box columns.
     """
-    b = F.col("bounds")
-    box_cells = _box_cells(boxes, cell).alias("bx")
-    pts = points.withColumn("cell_x", _cell(F.col(x), cell)).withColumn("cell_y", _cell(F.col(y), cell)).alias("pt")
+    sizes = frame_cell_sizes(boxes, cell)
+    box_cells = _box_cells(boxes, sizes, cell).alias("bx")
+    pts = with_cell_size(points, sizes, cell)
+    pts = pts.withColumn("cell_x", _cell(F.col(x), F.col("_cs"))).withColumn("cell_y", _cell(F.col(y), F.col("_cs"))).alias("pt")
     on = (
         (F.col("pt.frame_id") == F.col("bx.frame_id"))
         & (F.col("pt.cell_x") == F.col("bx.cell_x"))
@@ -84,7 +118,7 @@ def _side(df: DataFrame, tag: str) -> DataFrame:
     return df.select("frame_id", "cell_x", "cell_y", *[F.col(c).alias(f"{c}_{tag}") for c in df.columns if c not in ("frame_id", "cell_x", "cell_y")])
 
 
-def overlapping_pairs(boxes: DataFrame, cell: int = DEFAULT_CELL, strict: bool = True) -> DataFrame:
+def overlapping_pairs(boxes: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
     """Pairs ``id_a < id_b`` of boxes in one frame whose normalised extents intersect with positive width and height.
 
     Returns ``frame_id, id_a, id_b`` plus both boxes' ``type_id, l, t, r, bt``
@@ -93,15 +127,16 @@ def overlapping_pairs(boxes: DataFrame, cell: int = DEFAULT_CELL, strict: bool =
     n = _normalised_boxes(boxes)
     # a box with zero width or height can intersect nothing with positive area
     n = n.where((F.col("l") < F.col("r")) & (F.col("t") < F.col("bt")))
-    cells = explode_cells(n, F.col("l"), F.col("t"), F.col("r"), F.col("bt"), cell)
+    n = with_cell_size(n, frame_cell_sizes(boxes, cell), cell)
+    cells = explode_cells(n, F.col("l"), F.col("t"), F.col("r"), F.col("bt"), F.col("_cs"))
     a, b = _side(cells, "a"), _side(cells, "b")
     j = a.join(b, ["frame_id", "cell_x", "cell_y"]).where(F.col("id_a") < F.col("id_b"))
     il = F.greatest("l_a", "l_b")
     it = F.greatest("t_a", "t_b")
     iw = F.least("r_a", "r_b") - il
     ih = F.least("bt_a", "bt_b") - it
-    j = j.where((iw > 0) & (ih > 0) & (_cell(il, cell) == F.col("cell_x")) & (_cell(it, cell) == F.col("cell_y")))
-    return j.withColumn("iw", iw).withColumn("ih", ih).drop("cell_x", "cell_y")
+    j = j.where((iw > 0) & (ih > 0) & (_cell(il, F.col("_cs_a")) == F.col("cell_x")) & (_cell(it, F.col("_cs_a")) == F.col("cell_y")))
+    return j.withColumn("iw", iw).withColumn("ih", ih).drop("cell_x", "cell_y", "_cs_a", "_cs_b")
 
 
 def overlapping_box_pairs(boxes: DataFrame, threshold: float = 0.5, cell: int = DEFAULT_CELL) -> DataFrame:
@@ -132,8 +167,9 @@ def nested_box_pairs(boxes: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
     proper = boxes.where(F.col("frame_id").isNotNull() & (bc["x1"] < bc["x2"]) & (bc["y1"] < bc["y2"])).select(
         "id", "frame_id", "type_id", bc["x1"].alias("l"), bc["y1"].alias("t"), bc["x2"].alias("r"), bc["y2"].alias("bt")
     )
-    outer = _side(explode_cells(proper, F.col("l"), F.col("t"), F.col("r"), F.col("bt"), cell), "o")
-    inner = proper.withColumn("cell_x", _cell(F.col("l"), cell)).withColumn("cell_y", _cell(F.col("t"), cell))
+    proper = with_cell_size(proper, frame_cell_sizes(boxes, cell), cell)
+    outer = _side(explode_cells(proper, F.col("l"), F.col("t"), F.col("r"), F.col("bt"), F.col("_cs")), "o")
+    inner = proper.withColumn("cell_x", _cell(F.col("l"), F.col("_cs"))).withColumn("cell_y", _cell(F.col("t"), F.col("_cs")))
     inner = _side(inner, "i")
     j = outer.join(inner, ["frame_id", "cell_x", "cell_y"]).where(
         (F.col("id_o") != F.col("id_i"))
