@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from framebox.functions import geometry as G
-from framebox.functions.tags import is_active
+from framebox.functions.tags import is_active, tag_value
 from framebox.operators.lookup import MAX_CLASSES
 from framebox.session import broadcast_if_bounded, spread
 
@@ -174,3 +174,28 @@ def frame_class_sets(frames: DataFrame, boxes: DataFrame, class_labels: DataFram
     return frames.select(F.col("id").alias("frame_id")).join(sets, "frame_id", "left").select(
         "frame_id", F.coalesce("class_ids", F.array().cast("array<int>")).alias("class_ids")
     )
+
+
+def class_balance_by_split(frames: DataFrame, boxes: DataFrame, namespaces: DataFrame, namespace: str) -> DataFrame:
+    """Boxes per class within each label of an enum namespace, over active frames, with the class's share of the label.
+
+    Boxes are counted per (frame, class) before meeting the frames, so a
+    crowded frame reaches the join as one row per class. Frames whose value
+    is not a registered label are left out.
+    """
+    from framebox.operators.splits import MAX_LABEL_ROWS, label_rows
+
+    labels = broadcast_if_bounded(label_rows(namespaces.where(F.col("name") == namespace)).select("label"), MAX_LABEL_ROWS)
+    in_split = frames.where(is_active(F.col("partitions"))).select(
+        F.col("id").alias("frame_id"), tag_value(F.col("partitions"), namespace).alias("label")
+    ).join(labels, "label")
+    per_frame = (
+        boxes.where(F.col("type_id").isNotNull() & F.col("frame_id").isNotNull())
+        .groupBy("frame_id", "type_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    counts = per_frame.join(in_split, "frame_id").groupBy("label", "type_id").agg(F.sum("n").cast("bigint").alias("n_boxes"))
+    totals = counts.groupBy("label").agg(F.sum("n_boxes").alias("_total"))
+    return counts.join(totals, "label").select(
+        "label", "type_id", "n_boxes", (F.col("n_boxes") / F.col("_total")).cast("double").alias("share")
+    )

@@ -142,28 +142,7 @@ def frame_class_sets(spark, root) -> DataFrame:
 
 
 def class_balance_by_split(spark, root, namespace: str = FOLD_NAMESPACE) -> DataFrame:
-    frames, boxes, namespaces = _t(spark, root, "frames", "boxes", "namespaces")
-    return box_stats_by_split(frames, boxes, namespaces, namespace)
-
-
-def box_stats_by_split(frames, boxes, namespaces, namespace: str) -> DataFrame:
-    """Boxes per class within each label of an enum namespace, over active frames, with the class's share."""
-    from framebox.functions import tags as T
-
-    labels = splits.label_rows(namespaces.where(F.col("name") == namespace)).select("label")
-    in_split = frames.where(T.is_active(F.col("partitions"))).select(
-        F.col("id").alias("frame_id"), T.tag_value(F.col("partitions"), namespace).alias("label")
-    ).join(F.broadcast(labels), "label")
-    per_frame = (
-        boxes.where(F.col("type_id").isNotNull() & F.col("frame_id").isNotNull())
-        .groupBy("frame_id", "type_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    counts = per_frame.join(in_split, "frame_id").groupBy("label", "type_id").agg(F.sum("n").cast("bigint").alias("n_boxes"))
-    totals = counts.groupBy("label").agg(F.sum("n_boxes").alias("_total"))
-    return counts.join(totals, "label").select(
-        "label", "type_id", "n_boxes", (F.col("n_boxes") / F.col("_total")).cast("double").alias("share")
-    ).where(F.col("n_boxes") > 0)
+    return box_stats.class_balance_by_split(*_t(spark, root, "frames", "boxes", "namespaces"), namespace)
 
 
 # ---- spatial pairs

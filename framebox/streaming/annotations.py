@@ -11,9 +11,9 @@ same checkpoint resumes after the last committed batch:
 - stateful operators (deduplication, windowed counts) keep their state in
   the checkpoint, so a restart neither forgets nor double counts.
 
-``run_available`` processes everything that has arrived and stops, which is
-how scheduled jobs and tests drive these streams; a long-running deployment
-uses a processing-time trigger instead.
+Each job runs with an ``availableNow`` trigger: it processes everything that
+has arrived and stops, which is how scheduled jobs and tests drive these
+streams; a long-running deployment uses a processing-time trigger instead.
 """
 
 from __future__ import annotations
@@ -65,10 +65,16 @@ def import_stream(arrivals: DataFrame, frames: DataFrame, boxes_path: str, quara
     quarantine_ddl = schemas.ANNOTATIONS + ", reason string"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = ann.import_rows(batch, frames, prefix)
-        boxes = ann.with_box_ids(rows, frames, base=F.lit(batch_id).cast("bigint") * F.lit(1 << BATCH_ID_SHIFT))
-        _batch_writer(boxes_path, schemas.BOXES_ARRAY_FORM)(boxes, batch_id)
-        _batch_writer(quarantine_path, quarantine_ddl)(ann.quarantine(batch, frames, prefix), batch_id)
+        # parse and validate the batch once for both outputs
+        rows = ann.checked(batch).persist()
+        try:
+            boxes = ann.with_box_ids(
+                ann.boxes_from_checked(rows, frames, prefix), frames, base=F.lit(batch_id).cast("bigint") * F.lit(1 << BATCH_ID_SHIFT)
+            )
+            _batch_writer(boxes_path, schemas.BOXES_ARRAY_FORM)(boxes, batch_id)
+            _batch_writer(quarantine_path, quarantine_ddl)(ann.rejections_from_checked(rows, frames, prefix), batch_id)
+        finally:
+            rows.unpersist()
 
     _run(arrivals.writeStream.foreachBatch(each_batch), checkpoint)
 
