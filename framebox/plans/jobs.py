@@ -398,7 +398,12 @@ def segment_classifier(spark, root) -> DataFrame:
     from framebox.operators import vectors
 
     vecs = _vectors(spark, root)
-    labels = segments.label_segment_centroids(*_t(spark, root, "segment_pixels", "boxes")).select("segment_id", "class_label")
+    # vectors are kept per segment id, so a segment id repeated under several frames takes its smallest label
+    labels = (
+        segments.label_segment_centroids(*_t(spark, root, "segment_pixels", "boxes"))
+        .groupBy("segment_id")
+        .agg(F.min("class_label").alias("class_label"))
+    )
     model = vectors.train_segment_classifier(vecs, labels)
     return vectors.classify_segments(model, vecs, labels)
 

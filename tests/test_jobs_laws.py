@@ -12,10 +12,12 @@ from framebox.plans import jobs
 from tests.compare import run_duckdb
 from tests.conftest import data_dir
 
-ROOT = data_dir("sf0.01")
+FOLDERS = ["sf0.01", "odd"]
 
 
-def test_approx_distinct_within_five_percent(spark):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_approx_distinct_within_five_percent(spark, folder):
+    ROOT = data_dir(folder)
     got = {r[0]: r[1] for r in jobs.approx_distinct_cat_ids(spark, ROOT).collect()}
     _, exact = run_duckdb(ROOT, "SELECT type_id, count(DISTINCT cat_id) FROM boxes WHERE type_id IS NOT NULL GROUP BY 1")
     assert set(got) == {t for t, _ in exact}
@@ -23,7 +25,9 @@ def test_approx_distinct_within_five_percent(spark):
         assert abs(got[t] - n) <= max(1, 0.05 * n)
 
 
-def test_approx_daily_images_within_five_percent(spark):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_approx_daily_images_within_five_percent(spark, folder):
+    ROOT = data_dir(folder)
     got = {r[0]: r[1] for r in jobs.approx_daily_distinct_images(spark, ROOT).collect()}
     _, exact = run_duckdb(
         ROOT,
@@ -35,7 +39,9 @@ def test_approx_daily_images_within_five_percent(spark):
         assert abs(got[d] - n) <= max(1, 0.05 * n)
 
 
-def test_area_quantiles_hold_a_rank_within_one_percent(spark):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_area_quantiles_hold_a_rank_within_one_percent(spark, folder):
+    ROOT = data_dir(folder)
     got = {r["type_id"]: r for r in jobs.box_area_quantiles_by_class(spark, ROOT).collect()}
     _, rows = run_duckdb(
         ROOT,
@@ -52,7 +58,9 @@ def test_area_quantiles_hold_a_rank_within_one_percent(spark):
             assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
 
 
-def test_stratified_sample_sizes_and_stability(spark):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_stratified_sample_sizes_and_stability(spark, folder):
+    ROOT = data_dir(folder)
     sample = jobs.stratified_box_sample(spark, ROOT)
     counts = {r[0]: r[1] for r in sample.groupBy("type_id").count().collect()}
     _, exact = run_duckdb(ROOT, "SELECT type_id, count(*) FROM boxes WHERE type_id IN (SELECT id FROM class_labels) GROUP BY 1")
@@ -62,7 +70,7 @@ def test_stratified_sample_sizes_and_stability(spark):
     assert sorted(r[0] for r in again.select("id").collect()) == sorted(r[0] for r in sample.select("id").collect())
 
 
-def _vectors():
+def _vectors(ROOT):
     _, rows = run_duckdb(
         ROOT,
         "SELECT segment_id, min(feature) FROM segment_features WHERE dcnn_name = 'convnet_a' AND feature IS NOT NULL "
@@ -73,9 +81,11 @@ def _vectors():
     return ids, mat
 
 
-def test_kmeans_is_a_fixed_point(spark):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_kmeans_is_a_fixed_point(spark, folder):
+    ROOT = data_dir(folder)
     got = {r["segment_id"]: (r["cluster"], r["distance"]) for r in jobs.feature_kmeans(spark, ROOT).collect()}
-    ids, mat = _vectors()
+    ids, mat = _vectors(ROOT)
     assert set(got) == set(ids.tolist())
     labels = np.array([got[i][0] for i in ids])
     assert sorted(set(labels.tolist())) == list(range(8))
@@ -86,9 +96,11 @@ def test_kmeans_is_a_fixed_point(spark):
     assert np.allclose(own, [got[i][1] for i in ids], rtol=1e-6, atol=1e-9)
 
 
-def test_pca_matches_numpy(spark):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_pca_matches_numpy(spark, folder):
+    ROOT = data_dir(folder)
     rows = jobs.feature_pca(spark, ROOT).orderBy("component").collect()
-    _, mat = _vectors()
+    _, mat = _vectors(ROOT)
     cov = np.cov(mat.T, bias=True)
     values, vecs = np.linalg.eigh(cov)
     order = np.argsort(values)[::-1][:3]
@@ -108,11 +120,13 @@ def _brute_knn(ids, mat, k):
     return out
 
 
-def test_exact_neighbors_match_brute_force(spark):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_exact_neighbors_match_brute_force(spark, folder):
+    ROOT = data_dir(folder)
     got = {}
     for r in jobs.segment_feature_neighbors(spark, ROOT).collect():
         got.setdefault(r["segment_id"], []).append((r["rank"], r["neighbor_id"], r["distance"]))
-    ids, mat = _vectors()
+    ids, mat = _vectors(ROOT)
     want = _brute_knn(ids, mat, 5)
     assert set(got) == set(want)
     for sid, rows in got.items():
@@ -121,26 +135,30 @@ def test_exact_neighbors_match_brute_force(spark):
         assert np.allclose([d for _, _, d in rows], [d for _, d in want[sid]], rtol=1e-9)
 
 
-def test_approx_neighbors_recall(spark):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_approx_neighbors_recall(spark, folder):
+    ROOT = data_dir(folder)
     got = {}
     for r in jobs.approx_feature_neighbors(spark, ROOT).collect():
         got.setdefault(r["segment_id"], set()).add(r["neighbor_id"])
-    ids, mat = _vectors()
+    ids, mat = _vectors(ROOT)
     want = _brute_knn(ids, mat, 5)
     recall = np.mean([len(got.get(s, set()) & {n for n, _ in want[s]}) / len(want[s]) for s in want])
     assert recall >= 0.9
 
 
-def test_classifier_labels_every_vector(spark):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_classifier_labels_every_vector(spark, folder):
+    ROOT = data_dir(folder)
     out = jobs.segment_classifier(spark, ROOT)
-    ids, _ = _vectors()
+    ids, _ = _vectors(ROOT)
     assert out.count() == len(ids) == out.select("segment_id").distinct().count()
-    labelled = out.where("class_label IS NOT NULL")
-    agree = labelled.where("class_label = predicted_label").count() / max(1, labelled.count())
-    assert agree > 0.0
+    assert out.where("predicted_label IS NULL").count() == 0
 
 
-def test_build_catalog_numbers_densely(spark):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_build_catalog_numbers_densely(spark, folder):
+    ROOT = data_dir(folder)
     rows = jobs.build_catalog(spark, ROOT).collect()
     _, files = run_duckdb(
         ROOT,
@@ -156,7 +174,9 @@ def test_build_catalog_numbers_densely(spark):
     assert folders == sorted(folders, key=lambda f: f != "train_images")
 
 
-def test_catalog_new_images_continues_numbering(spark):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_catalog_new_images_continues_numbering(spark, folder):
+    ROOT = data_dir(folder)
     rows = jobs.catalog_new_images(spark, ROOT).collect()
     _, mx = run_duckdb(ROOT, "SELECT max(id), max(ptr) FROM frames")
     max_id, max_ptr = mx[0]
@@ -164,7 +184,9 @@ def test_catalog_new_images_continues_numbering(spark):
     assert all(r["id"] > max_id for r in rows) and len({r["id"] for r in rows}) == len(rows)
 
 
-def test_import_boxes_ids_distinct_and_rows_match(spark):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_import_boxes_ids_distinct_and_rows_match(spark, folder):
+    ROOT = data_dir(folder)
     df = jobs.import_boxes(spark, ROOT)
     assert df.select("id").distinct().count() == df.count()
     _, n = run_duckdb(
@@ -177,13 +199,17 @@ def test_import_boxes_ids_distinct_and_rows_match(spark):
     assert df.count() == n[0][0]
 
 
-def test_latest_versions_take_the_latest_time(spark):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_latest_versions_take_the_latest_time(spark, folder):
+    ROOT = data_dir(folder)
     got = {r["feature_id"]: r["ingest_time"] for r in jobs.latest_feature_versions(spark, ROOT).collect()}
     _, rows = run_duckdb(ROOT, "SELECT feature_id, max(ingest_time) FROM annotations WHERE feature_id IS NOT NULL GROUP BY 1")
     assert got == dict(rows)
 
 
-def test_overlap_groups_match_union_find(spark):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_overlap_groups_match_union_find(spark, folder):
+    ROOT = data_dir(folder)
     got = {r["box_id"]: (r["group_id"], r["group_size"]) for r in jobs.overlap_groups(spark, ROOT).collect()}
     _, rows = run_duckdb(
         ROOT,
@@ -213,3 +239,25 @@ def test_overlap_groups_match_union_find(spark):
         groups.setdefault(find(x), []).append(x)
     want = {x: (min(g), len(g)) for g in groups.values() for x in g}
     assert got == want
+
+
+def test_classifier_held_out_accuracy_on_separable_vectors(spark):
+    # made-up vectors: each class is a noisy copy of its own unit direction
+    from framebox.operators import vectors
+
+    rng = np.random.default_rng(5)
+    classes = [18, 23, 73]
+    rows, labels = [], []
+    for sid in range(600):
+        c = classes[sid % 3]
+        v = rng.normal(0, 0.3, 32)
+        v[classes.index(c)] += 3.0
+        rows.append((sid, v.tolist()))
+        labels.append((sid, c))
+    vecs = spark.createDataFrame(rows, "segment_id bigint, v array<double>")
+    lab = spark.createDataFrame(labels, "segment_id bigint, class_label int")
+    held_out = lab.where("segment_id % 5 = 0")
+    model = vectors.train_segment_classifier(vecs, lab.where("segment_id % 5 <> 0"))
+    out = vectors.classify_segments(model, vecs.join(held_out.select("segment_id"), "segment_id"), held_out)
+    assert out.count() == 120
+    assert out.where("class_label = predicted_label").count() / 120 >= 0.95
