@@ -418,7 +418,6 @@ def _stream_input(spark, root):
 
 
 def stream_import_annotations(spark, root) -> DataFrame:
-    from framebox import schemas
     from framebox.session import work_dir
     from framebox.streaming import annotations as stream
 
@@ -426,7 +425,7 @@ def stream_import_annotations(spark, root) -> DataFrame:
     stream.import_stream(
         _stream_input(spark, root), _t(spark, root, "frames"), f"{out}/boxes", f"{out}/quarantine", f"{out}/checkpoint"
     )
-    return stream.read_batches(spark, f"{out}/boxes", schemas.BOXES_ARRAY_FORM)
+    return stream.read_imported_boxes(spark, f"{out}/boxes")
 
 
 def stream_dedupe_features(spark, root) -> DataFrame:
@@ -445,7 +444,7 @@ def stream_hourly_class_counts(spark, root) -> DataFrame:
 
     out = work_dir(spark, "stream-hourly")
     stream.hourly_class_counts_stream(_stream_input(spark, root), f"{out}/counts", f"{out}/checkpoint")
-    return spark.read.schema("window_start timestamp_ntz, type_id int, n_rows bigint").parquet(f"{out}/counts")
+    return stream.read_hourly_counts(spark, f"{out}/counts")
 
 
 def stream_late_annotations(spark, root) -> DataFrame:

@@ -5,9 +5,11 @@ Each job reads them as a file stream, keeps its progress and state in a
 checkpoint folder, and writes to a table folder. Restarting a job with the
 same checkpoint resumes after the last committed batch:
 
-- file sinks and ``foreachBatch`` writers keyed by batch id make output
-  exactly-once, because a replayed batch reads the same files and overwrites
-  its own output partition;
+- file sinks record committed files in their own log, and ``foreachBatch``
+  writers only append rows tagged with the batch id; a replayed batch reads
+  the same files and appends the same rows again, which the readers below
+  collapse on deterministic keys, so the result is exactly once and nothing
+  is ever deleted;
 - stateful operators (deduplication, windowed counts) keep their state in
   the checkpoint, so a restart neither forgets nor double counts.
 
@@ -47,22 +49,16 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _batch_writer(path: str, ddl: str):
-    def write(df: DataFrame, batch_id: int) -> None:
-        out = conform(df, ddl).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(path)
-        )
+QUARANTINE = schemas.ANNOTATIONS + ", reason string, row_id bigint"
+HOURLY_COUNTS = "window_start timestamp_ntz, type_id int, n_rows bigint"
+
 
-    return write
+def _append_batch(df: DataFrame, path: str, ddl: str, batch_id: int) -> None:
+    conform(df, ddl).withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
 
 def import_stream(arrivals: DataFrame, frames: DataFrame, boxes_path: str, quarantine_path: str, checkpoint: str, prefix: str = ann.DEFAULT_PREFIX) -> None:
     """Append imported boxes (array form) and rejected rows for every arrived batch, exactly once."""
-    quarantine_ddl = schemas.ANNOTATIONS + ", reason string"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         # parse and validate the batch once for both outputs
@@ -71,8 +67,9 @@ def import_stream(arrivals: DataFrame, frames: DataFrame, boxes_path: str, quara
             boxes = ann.with_box_ids(
                 ann.boxes_from_checked(rows, frames, prefix), frames, base=F.lit(batch_id).cast("bigint") * F.lit(1 << BATCH_ID_SHIFT)
             )
-            _batch_writer(boxes_path, schemas.BOXES_ARRAY_FORM)(boxes, batch_id)
-            _batch_writer(quarantine_path, quarantine_ddl)(ann.rejections_from_checked(rows, frames, prefix), batch_id)
+            _append_batch(boxes, boxes_path, schemas.BOXES_ARRAY_FORM, batch_id)
+            rejected = ann.rejections_from_checked(rows, frames, prefix, keep_row_id=True)
+            _append_batch(rejected, quarantine_path, QUARANTINE, batch_id)
         finally:
             rows.unpersist()
 
@@ -89,8 +86,9 @@ def hourly_class_counts_stream(arrivals: DataFrame, out_path: str, checkpoint: s
     """Rows per (hour of ingestion, class id); late rows update their hour whenever they arrive.
 
     No watermark is set, so no row is ever dropped for lateness; the state is
-    bounded by hours in the data times classes. Each batch rewrites the
-    complete, small result table; a replayed batch rewrites it again.
+    bounded by hours in the data times classes. Each batch appends the
+    windows it changed with their new totals; :func:`read_hourly_counts`
+    keeps each window's latest total.
     """
     typed = arrivals.select(
         F.date_trunc("hour", ingest_ts(F.col("ingest_time"))).cast("timestamp_ntz").alias("window_start"),
@@ -99,9 +97,9 @@ def hourly_class_counts_stream(arrivals: DataFrame, out_path: str, checkpoint: s
     counts = typed.groupBy("window_start", "type_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(out_path)
+        _append_batch(df, out_path, HOURLY_COUNTS, batch_id)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+    _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
 def late_rows(arrivals: DataFrame, min_days: int = 1) -> DataFrame:
@@ -118,6 +116,18 @@ def late_rows_stream(arrivals: DataFrame, out_path: str, checkpoint: str) -> Non
     _run(late_rows(arrivals).writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint)
 
 
-def read_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """All rows written by a ``foreachBatch`` table, without the batch column."""
-    return spark.read.schema(ddl + ", batch bigint").parquet(path).drop("batch")
+def read_imported_boxes(spark: SparkSession, path: str) -> DataFrame:
+    """Boxes appended by :func:`import_stream`, each once (ids are reproduced when a batch is replayed)."""
+    return spark.read.schema(schemas.BOXES_ARRAY_FORM + ", batch bigint").parquet(path).dropDuplicates(["id"]).drop("batch")
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Rejected rows appended by :func:`import_stream`, each input row once."""
+    rows = spark.read.schema(QUARANTINE + ", batch bigint").parquet(path)
+    return rows.dropDuplicates(["batch", "row_id"]).drop("batch", "row_id")
+
+
+def read_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The latest total of every (hour, class) window appended by :func:`hourly_class_counts_stream`."""
+    rows = spark.read.schema(HOURLY_COUNTS + ", batch bigint").parquet(path)
+    return rows.groupBy("window_start", "type_id").agg(F.max_by("n_rows", "batch").alias("n_rows"))

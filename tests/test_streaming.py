@@ -56,17 +56,17 @@ def test_import_stream_equals_batch_import(spark, scratch_dir):
     _run_in_stages(
         scratch_dir, lambda landing: stream.import_stream(stream.read_arrivals(spark, landing), frames, boxes, quarantine, ckpt)
     )
-    got = stream.read_batches(spark, boxes, schemas.BOXES_ARRAY_FORM)
+    got = stream.read_imported_boxes(spark, boxes)
     assert got.select("id").distinct().count() == got.count()
     _same(got.drop("id"), jobs.import_boxes(spark, ROOT).drop("id"))
-    rejected = stream.read_batches(spark, quarantine, schemas.ANNOTATIONS + ", reason string")
+    rejected = stream.read_quarantine(spark, quarantine)
     _same(rejected, jobs.quarantine_bad_annotations(spark, ROOT))
 
 
 def test_hourly_counts_update_earlier_windows(spark, scratch_dir):
     out, ckpt = f"{scratch_dir}/counts", f"{scratch_dir}/ckpt"
     _run_in_stages(scratch_dir, lambda landing: stream.hourly_class_counts_stream(stream.read_arrivals(spark, landing), out, ckpt))
-    got = spark.read.parquet(out)
+    got = stream.read_hourly_counts(spark, out)
     want = jobs.stream_hourly_class_counts(spark, ROOT)
     _same(got, want)
     assert got.agg(F.sum("n_rows")).first()[0] == want.agg(F.sum("n_rows")).first()[0]
@@ -78,3 +78,24 @@ def test_late_rows_stream(spark, scratch_dir):
     got = spark.read.parquet(out)
     _same(got, stream.late_rows(read_table(spark, ROOT, "annotations")))
     assert got.count() > 0 and got.where("days_late <= 1").count() == 0
+
+
+def test_replayed_batch_appends_nothing_new(spark, scratch_dir):
+    frames = read_table(spark, ROOT, "frames")
+    boxes, quarantine, ckpt = f"{scratch_dir}/boxes", f"{scratch_dir}/quarantine", f"{scratch_dir}/ckpt"
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    for part in range(3):
+        _drop_files(landing, part)
+    stream.import_stream(stream.read_arrivals(spark, landing, files_per_batch=1), frames, boxes, quarantine, ckpt)
+    # forget that the last batch committed, as after a crash between its writes and its commit
+    commits = sorted(os.listdir(f"{ckpt}/commits"), key=lambda n: (len(n), n))
+    last = [n for n in commits if not n.startswith(".")][-1]
+    os.remove(f"{ckpt}/commits/{last}")
+    if os.path.exists(f"{ckpt}/commits/.{last}.crc"):
+        os.remove(f"{ckpt}/commits/.{last}.crc")
+    stream.import_stream(stream.read_arrivals(spark, landing, files_per_batch=1), frames, boxes, quarantine, ckpt)
+    raw = spark.read.parquet(boxes)
+    assert raw.count() > raw.select("id").distinct().count()  # the replay appended its rows again
+    _same(stream.read_imported_boxes(spark, boxes).drop("id"), jobs.import_boxes(spark, ROOT).drop("id"))
+    _same(stream.read_quarantine(spark, quarantine), jobs.quarantine_bad_annotations(spark, ROOT))
