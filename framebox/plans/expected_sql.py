@@ -421,3 +421,22 @@ SEGMENTS_OUTSIDE_CATALOG = """
 SELECT DISTINCT segment_id, frame_id, size_class FROM segment_pixels
 WHERE frame_id NOT IN (SELECT id FROM frames WHERE id IS NOT NULL)
 """
+
+IMPORT_RECONCILIATION = f"""
+WITH r AS (
+  SELECT a.source_file, {_CHECKS} AS bad, a.image_id,
+         coalesce((SELECT count(*) FROM frames f WHERE f.image = 'train_images/' || a.image_id), 0) AS n_frames
+  FROM annotations a),
+x AS (SELECT source_file, n_frames,
+        coalesce(bad, CASE WHEN image_id IS NULL THEN 'no_image' WHEN n_frames = 0 THEN 'no_frame' END) AS reason
+      FROM r)
+SELECT source_file, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS n_usable,
+       CAST(coalesce(sum(n_frames) FILTER (WHERE reason IS NULL), 0) AS BIGINT) AS n_boxes,
+       CAST(count(*) FILTER (WHERE reason = 'bad_type_id') AS BIGINT) AS n_bad_type_id,
+       CAST(count(*) FILTER (WHERE reason = 'bad_bounds') AS BIGINT) AS n_bad_bounds,
+       CAST(count(*) FILTER (WHERE reason = 'bad_geometry') AS BIGINT) AS n_bad_geometry,
+       CAST(count(*) FILTER (WHERE reason = 'no_image') AS BIGINT) AS n_no_image,
+       CAST(count(*) FILTER (WHERE reason = 'no_frame') AS BIGINT) AS n_no_frame
+FROM x GROUP BY source_file
+"""

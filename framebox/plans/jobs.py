@@ -488,3 +488,8 @@ def rejected_geojson_features(spark, root) -> DataFrame:
 def segments_outside_catalog(spark, root) -> DataFrame:
     """Segments whose frame id is not catalogued; the segment table leaves them out."""
     return segments.segments_outside_catalog(*_t(spark, root, "segment_pixels", "frames"))
+
+
+def import_reconciliation(spark, root, prefix: str = ann.DEFAULT_PREFIX) -> DataFrame:
+    """Per delivered annotation file: rows, usable rows, boxes produced and rejected rows by reason."""
+    return ann.import_reconciliation(*_t(spark, root, "annotations", "frames"), prefix)

@@ -261,3 +261,14 @@ def test_classifier_held_out_accuracy_on_separable_vectors(spark):
     out = vectors.classify_segments(model, vecs.join(held_out.select("segment_id"), "segment_id"), held_out)
     assert out.count() == 120
     assert out.where("class_label = predicted_label").count() / 120 >= 0.95
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_reconciliation_adds_up(spark, folder):
+    root = data_dir(folder)
+    rows = jobs.import_reconciliation(spark, root).collect()
+    for r in rows:
+        rejected = r["n_bad_type_id"] + r["n_bad_bounds"] + r["n_bad_geometry"] + r["n_no_image"] + r["n_no_frame"]
+        assert r["n_rows"] == r["n_usable"] + rejected
+    assert sum(r["n_boxes"] for r in rows) == jobs.import_boxes(spark, root).count()
+    assert sum(r["n_rows"] - r["n_usable"] for r in rows) == jobs.quarantine_bad_annotations(spark, root).count()
