@@ -61,13 +61,17 @@ def component_roots(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
     return members.unionByName(roots)
 
 
-def overlap_groups(boxes: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
+def overlap_groups(boxes: DataFrame, cell: int = DEFAULT_CELL, same_class: bool = False) -> DataFrame:
     """Each box with the smallest box id of its cluster of transitively overlapping boxes, and the cluster size.
 
     Links join boxes of one frame whose normalised extents intersect with
-    positive width and height; boxes without links form their own group.
+    positive width and height; with ``same_class`` only boxes of one
+    (non-NULL) class are linked. Boxes without links form their own group.
     """
-    links = overlapping_pairs(boxes, cell).select(F.col("id_a").alias("u"), F.col("id_b").alias("v"))
+    pairs = overlapping_pairs(boxes, cell)
+    if same_class:
+        pairs = pairs.where(F.col("type_id_a") == F.col("type_id_b"))
+    links = pairs.select(F.col("id_a").alias("u"), F.col("id_b").alias("v"))
     roots = component_roots(links)
     grouped = boxes.select(F.col("id").alias("box_id")).join(
         roots.withColumnRenamed("node", "box_id"), "box_id", "left"

@@ -162,6 +162,13 @@ def overlap_groups(spark, root) -> DataFrame:
     return components.overlap_groups(_t(spark, root, "boxes"))
 
 
+def overlap_groups_by_class(spark, root) -> DataFrame:
+    """Clusters of transitively overlapping boxes of one class, to merge duplicate annotations of the same object."""
+    from framebox.operators import components
+
+    return components.overlap_groups(_t(spark, root, "boxes"), same_class=True)
+
+
 # ---- splits and tags
 
 

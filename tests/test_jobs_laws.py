@@ -208,12 +208,14 @@ def test_latest_versions_take_the_latest_time(spark, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_overlap_groups_match_union_find(spark, folder):
+@pytest.mark.parametrize("same_class", [False, True])
+def test_overlap_groups_match_union_find(spark, folder, same_class):
     ROOT = data_dir(folder)
-    got = {r["box_id"]: (r["group_id"], r["group_size"]) for r in jobs.overlap_groups(spark, ROOT).collect()}
+    job = jobs.overlap_groups_by_class if same_class else jobs.overlap_groups
+    got = {r["box_id"]: (r["group_id"], r["group_size"]) for r in job(spark, ROOT).collect()}
     _, rows = run_duckdb(
         ROOT,
-        "SELECT id, frame_id, least(bounds.x1, bounds.x2), least(bounds.y1, bounds.y2), greatest(bounds.x1, bounds.x2), "
+        "SELECT id, frame_id, type_id, least(bounds.x1, bounds.x2), least(bounds.y1, bounds.y2), greatest(bounds.x1, bounds.x2), "
         "greatest(bounds.y1, bounds.y2) FROM boxes",
     )
     parent = {r[0]: r[0] for r in rows}
@@ -226,12 +228,15 @@ def test_overlap_groups_match_union_find(spark, folder):
 
     by_frame = {}
     for r in rows:
-        if r[1] is not None and r[2] is not None:
+        if r[1] is not None and r[3] is not None:
             by_frame.setdefault(r[1], []).append(r)
     for boxes in by_frame.values():
         for i, a in enumerate(boxes):
             for b in boxes[i + 1 :]:
-                if min(a[4], b[4]) - max(a[2], b[2]) > 0 and min(a[5], b[5]) - max(a[3], b[3]) > 0:
+                linked = min(a[5], b[5]) - max(a[3], b[3]) > 0 and min(a[6], b[6]) - max(a[4], b[4]) > 0
+                if same_class:
+                    linked = linked and a[2] is not None and a[2] == b[2]
+                if linked:
                     ra, rb = find(a[0]), find(b[0])
                     parent[max(ra, rb)] = min(ra, rb)
     groups = {}
