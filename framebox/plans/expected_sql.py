@@ -440,3 +440,27 @@ SELECT source_file, CAST(count(*) AS BIGINT) AS n_rows,
        CAST(count(*) FILTER (WHERE reason = 'no_frame') AS BIGINT) AS n_no_frame
 FROM x GROUP BY source_file
 """
+
+
+def _plain(x: str) -> str:
+    """DuckDB text of the shortest plain decimal of double ``x``: its shortest digits with the exponent expanded."""
+    # bind the text once: s is DuckDB's shortest round-trip form, such as -18.7194, 10.0 or 1e-05
+    return f"""list_transform([CAST({x} AS VARCHAR)], lambda s:
+        CASE WHEN NOT contains(s, 'e') THEN regexp_replace(s, '\\.0$', '')
+        ELSE list_transform([{{'sign': CASE WHEN starts_with(s, '-') THEN '-' ELSE '' END,
+                               'digits': rtrim(replace(replace(split_part(s, 'e', 1), '-', ''), '.', ''), '0'),
+                               'point': length(split_part(replace(split_part(s, 'e', 1), '-', ''), '.', 1))
+                                        + CAST(split_part(s, 'e', 2) AS INTEGER)}}], lambda t:
+             t.sign || CASE WHEN t.point <= 0 THEN '0.' || repeat('0', -t.point) || t.digits
+                            WHEN length(t.digits) <= t.point THEN t.digits || repeat('0', t.point - length(t.digits))
+                            ELSE t.digits[1:t.point] || '.' || t.digits[t.point + 1:] END)[1]
+        END)[1]"""
+
+
+FOOTPRINTS_AS_WKT = f"""
+SELECT id, CASE WHEN footprint IS NOT NULL THEN
+  'POLYGON(' || array_to_string(list_transform(footprint.coordinates, lambda r:
+      '(' || array_to_string(list_transform(r, lambda p: {_plain('p[1]')} || ' ' || {_plain('p[2]')}), ',') || ')'), ',') || ')'
+  END AS footprint_wkt
+FROM boxes
+"""
