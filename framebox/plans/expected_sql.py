@@ -464,3 +464,33 @@ SELECT id, CASE WHEN footprint IS NOT NULL THEN
   END AS footprint_wkt
 FROM boxes
 """
+
+
+def _polygon_wkt(coords: str) -> str:
+    points = f"list_transform(r, lambda p: {_plain('p[1]')} || ' ' || {_plain('p[2]')})"
+    return f"'POLYGON(' || array_to_string(list_transform({coords}, lambda r: '(' || array_to_string({points}, ',') || ')'), ',') || ')'"
+
+
+IMPORT_GEOJSON_DOCS = f"""
+WITH d AS (SELECT doc_id, TRY_CAST(body AS JSON) AS j FROM geojson_docs),
+f AS (SELECT doc_id, CAST(i - 1 AS INTEGER) AS feature_pos, j -> ('$.features[' || (i - 1) || ']') AS ft
+      FROM d, generate_series(1, CAST(coalesce(json_array_length(j, '$.features'), 0) AS BIGINT)) AS g(i)
+      WHERE j IS NOT NULL),
+p AS (SELECT doc_id, feature_pos, ft ->> '$.properties.image_id' AS image_id, ft ->> '$.properties.type_id' AS type_text,
+             ft ->> '$.properties.cat_id' AS cat_id, ft ->> '$.properties.bounds_imcoords' AS bounds_text,
+             ft -> '$.geometry' AS geom
+      FROM f),
+v AS (SELECT *, json_extract_string(geom, '$.type') AS gtype,
+             CASE WHEN regexp_matches(trim(type_text), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(type_text) AS INTEGER) END AS type_id,
+             TRY_CAST(geom -> '$.coordinates' AS DOUBLE[][][]) AS poly, TRY_CAST(geom -> '$.coordinates' AS DOUBLE[]) AS point
+      FROM p)
+SELECT v.doc_id, v.feature_pos, fr.id AS frame_id, v.type_id, v.cat_id,
+       list_transform(string_split(v.bounds_text, ','), lambda x: CAST(trim(x) AS INTEGER)) AS bounds,
+       CASE WHEN v.gtype = 'Polygon' THEN {_polygon_wkt('v.poly')}
+            WHEN v.gtype = 'Point' THEN 'POINT(' || {_plain('v.point[1]')} || ' ' || {_plain('v.point[2]')} || ')' END AS footprint_wkt
+FROM v JOIN frames fr ON fr.image = 'train_images/' || v.image_id
+WHERE (v.type_text IS NULL OR v.type_id IS NOT NULL)
+  AND (v.bounds_text IS NULL OR regexp_matches(v.bounds_text, '^ *[+-]?[0-9]+ *, *[+-]?[0-9]+ *, *[+-]?[0-9]+ *, *[+-]?[0-9]+ *$'))
+  AND (v.geom IS NULL OR json_type(v.geom) = 'NULL' OR (v.gtype = 'Polygon' AND v.poly IS NOT NULL)
+       OR (v.gtype = 'Point' AND len(v.point) >= 2))
+"""
