@@ -1,10 +1,10 @@
 """Image segments: moments, shape, centroid class labels and feature vectors.
 
-A segment is one ``segment_id`` (which fixes its frame and size class); its
-pixels are its distinct ``(x, y)`` rows. Pixels are hash-partitioned by
-segment once, and both the de-duplication and the per-segment aggregates run
-on that partitioning without a second shuffle. Segments are small, so no
-segment can overload a task, even in a crowded frame.
+A segment is one ``segment_id`` with its frame and size class; its pixels
+are its distinct ``(x, y)`` rows. De-duplication shuffles on the whole pixel
+row and the per-segment moments aggregate partially inside each task before
+their shuffle, so a segment holding a large share of all pixels is never
+gathered whole in one task.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ SEGMENT_KEY = ["segment_id", "frame_id", "size_class"]
 
 
 def distinct_pixels(pixels: DataFrame) -> DataFrame:
-    return pixels.repartition("segment_id").select(*SEGMENT_KEY, "x", "y").dropDuplicates()
+    """Distinct pixel rows; de-duplication hashes on all five columns, so even a huge segment spreads over many tasks."""
+    return pixels.select(*SEGMENT_KEY, "x", "y").dropDuplicates()
 
 
 def _moment_sums(pixels: DataFrame) -> DataFrame:
