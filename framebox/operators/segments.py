@@ -23,14 +23,28 @@ def distinct_pixels(pixels: DataFrame) -> DataFrame:
 
 
 def _moment_sums(pixels: DataFrame) -> DataFrame:
-    return distinct_pixels(pixels).groupBy(*SEGMENT_KEY).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("x").alias("mx"),
-        F.avg("y").alias("my"),
-        F.var_pop("x").alias("a"),
-        F.covar_pop("x", "y").alias("b"),
-        F.var_pop("y").alias("d"),
+    """Population variances and covariance of pixel coordinates from exact integer sums.
+
+    ``n * sum(xy) - sum(x) * sum(y)`` is formed exactly in decimal arithmetic
+    before the single division, so a covariance that is zero comes out as
+    exactly zero and the eigenvector direction does not depend on rounding.
+    """
+    wide = "decimal(38,0)"
+    px = distinct_pixels(pixels).select(*SEGMENT_KEY, F.col("x").cast(wide).alias("x"), F.col("y").cast(wide).alias("y"))
+    sums = px.groupBy(*SEGMENT_KEY).agg(
+        F.count(F.lit(1)).cast(wide).alias("n"),
+        F.sum("x").alias("sx"),
+        F.sum("y").alias("sy"),
+        F.sum(F.col("x") * F.col("x")).alias("sxx"),
+        F.sum(F.col("y") * F.col("y")).alias("syy"),
+        F.sum(F.col("x") * F.col("y")).alias("sxy"),
     )
+    n2 = (F.col("n") * F.col("n")).cast("double")
+
+    def moment(sp: str, sa: str, sb: str):
+        return (F.col("n") * F.col(sp) - F.col(sa) * F.col(sb)).cast("double") / n2
+
+    return sums.select(*SEGMENT_KEY, moment("sxx", "sx", "sx").alias("a"), moment("sxy", "sx", "sy").alias("b"), moment("syy", "sy", "sy").alias("d"))
 
 
 def centroids(pixels: DataFrame) -> DataFrame:

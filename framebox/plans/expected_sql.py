@@ -494,3 +494,27 @@ WHERE (v.type_text IS NULL OR v.type_id IS NOT NULL)
   AND (v.geom IS NULL OR json_type(v.geom) = 'NULL' OR (v.gtype = 'Polygon' AND v.poly IS NOT NULL)
        OR (v.gtype = 'Point' AND len(v.point) >= 2))
 """
+
+
+ATTACH_SEGMENT_FEATURES = """
+WITH s AS (SELECT DISTINCT segment_id, frame_id, size_class FROM segment_pixels),
+v AS (SELECT segment_id, arg_min_null(feature, (feature IS NULL, feature)) AS f
+      FROM segment_features WHERE dcnn_name = 'convnet_a' GROUP BY segment_id)
+SELECT s.segment_id, s.frame_id, s.size_class, CASE WHEN v.segment_id IS NOT NULL THEN 'convnet_a' END AS dcnn_name,
+       v.f AS dcnn_feature
+FROM s LEFT JOIN v ON v.segment_id = s.segment_id
+"""
+
+SEGMENT_SHAPE = f"""
+WITH t AS (SELECT segment_id, frame_id, size_class, count(*)::HUGEINT AS n, sum(x::HUGEINT) AS sx, sum(y::HUGEINT) AS sy,
+                  sum(x::HUGEINT * x) AS sxx, sum(y::HUGEINT * y) AS syy, sum(x::HUGEINT * y) AS sxy
+           FROM ({_DISTINCT_PIXELS}) GROUP BY 1, 2, 3),
+m AS (SELECT segment_id, frame_id, size_class, (n * sxx - sx * sx)::DOUBLE / (n * n)::DOUBLE AS a,
+             (n * sxy - sx * sy)::DOUBLE / (n * n)::DOUBLE AS b, (n * syy - sy * sy)::DOUBLE / (n * n)::DOUBLE AS d FROM t),
+e AS (SELECT *, (a + d) / 2 + sqrt((a - d) * (a - d) / 4 + b * b) AS l1,
+             greatest((a + d) / 2 - sqrt((a - d) * (a - d) / 4 + b * b), 0) AS l2, atan2(2 * b, a - d) / 2 AS theta FROM m)
+SELECT segment_id, a AS cov_11, b AS cov_12, d AS cov_22, l1 AS eigenvalue_1, l2 AS eigenvalue_2,
+       cos(theta) AS eigenvector_1_x, sin(theta) AS eigenvector_1_y, -sin(theta) AS eigenvector_2_x, cos(theta) AS eigenvector_2_y,
+       CASE WHEN l1 = 0 THEN 0.0 ELSE sqrt(greatest(1 - l2 / l1, 0)) END AS eccentricity
+FROM e
+"""
