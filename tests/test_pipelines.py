@@ -107,3 +107,29 @@ def test_validation_fails_on_broken_rules(spark):
     tables["namespaces"] = made_up
     with pytest.raises(pipelines.ValidationError):
         pipelines.require_valid_columns(tables)
+
+
+def test_snapshot_writers(spark, scratch_dir):
+    _copy_tables(spark, scratch_dir, ["frames", "boxes", "namespaces", "segment_pixels", "segment_features"])
+    left_out = pipelines.write_segment_table(spark, scratch_dir, f"{scratch_dir}/segments-1", "convnet_a")
+    table = spark.read.parquet(f"{scratch_dir}/segments-1")
+    assert table.count() > 0 and table.select("id").distinct().count() == table.count()
+    assert left_out.join(table, ["segment_id", "frame_id"], "left_semi").count() == 0
+
+    pipelines.assign_folds(spark, scratch_dir, f"{scratch_dir}/frames-2", f"{scratch_dir}/registry-2", 5, "xval5", 7)
+    folded = spark.read.parquet(f"{scratch_dir}/frames-2")
+    assert folded.count() == read_table(spark, scratch_dir, "frames").count()
+    assert folded.where("partitions IS NOT NULL AND NOT (partitions['xval5'] IN ('A','B','C','D','E'))").count() == 0
+    registry = spark.read.parquet(f"{scratch_dir}/registry-2").where("name = 'xval5'").first()
+    assert registry["labels"] == list("ABCDE") and registry["impl_version"] == 2 and registry["summary"]
+
+    pipelines.set_frame_tag(spark, scratch_dir, f"{scratch_dir}/frames-3", ("fold", "A"), ("review", "done"))
+    tagged = spark.read.parquet(f"{scratch_dir}/frames-3")
+    assert tagged.where("partitions['fold'] = 'A' AND partitions['review'] <> 'done'").count() == 0
+
+    annotations = read_table(spark, SRC, "annotations")
+    pipelines.write_latest_versions(annotations, f"{scratch_dir}/current")
+    current = spark.read.parquet(f"{scratch_dir}/current")
+    assert current.select("feature_id").distinct().count() == current.count()
+    with pytest.raises(Exception):
+        pipelines.write_latest_versions(annotations, f"{scratch_dir}/current")
