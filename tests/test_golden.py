@@ -177,3 +177,18 @@ def test_register_namespace_refuses_repeats(t):
 
 def test_jobs_module_defaults_match_contract_parameters():
     assert jobs.IMAGE == "train_images/100000.tif" and jobs.POINT == (630, 1267)
+
+
+def test_latest_version_keeps_rows_without_times(spark):
+    # made-up raw rows: feature 1 edited later; feature 2 has no readable time at all
+    base = ("1.tif", "18", "c", "1,2,3,4", None, "e", None, None, None, None, "incoming/2026-02-01/a")
+    rows = [
+        (1, *base[:6], "2026/02/01 00:00:00.000+00", *base[7:]),
+        (1, base[0], "23", *base[2:6], "2026/02/03 00:00:00.000+00", *base[7:]),
+        (2, *base[:6], None, *base[7:]),
+        (2, *base[:6], "not a time", *base[7:]),
+    ]
+    annotations = spark.createDataFrame(rows, schemas.ANNOTATIONS)
+    got = {r["feature_id"]: r for r in ann.latest_feature_versions(annotations).collect()}
+    assert got[1]["type_id"] == "23"
+    assert got[2]["image_id"] == "1.tif" and got[2]["source_file"] is not None
