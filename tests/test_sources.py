@@ -67,3 +67,20 @@ def test_split_text_and_tag_json(spark):
     assert got[:3] == [["1", "2", "3"], [], None]
     parsed = df.select(tags.parse_tags(F.col("t"))).collect()[3][0]
     assert parsed == {"active": "1", "fold": "A"}
+
+
+def test_feature_line_stream_feeds_the_import(spark, scratch_dir):
+    from framebox import schemas
+    from framebox.streaming import annotations as stream
+
+    landing = os.path.join(scratch_dir, "incoming")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "batch_0.geojsonl"), "w") as fh:
+        fh.write(json.dumps(FEATURE) + "\n" + json.dumps({**FEATURE, "properties": {**FEATURE["properties"], "type_id": "n/a"}}) + "\n")
+    frames = spark.createDataFrame([(1, "train_images/2355.tif", None, 0, {"active": "1"})], schemas.FRAMES)
+    boxes, quarantine, ckpt = f"{scratch_dir}/boxes", f"{scratch_dir}/quarantine", f"{scratch_dir}/ckpt"
+    stream.import_stream(geojson.read_feature_line_arrivals(spark, landing), frames, boxes, quarantine, ckpt)
+    got = stream.read_imported_boxes(spark, boxes).collect()
+    assert [(r["frame_id"], r["type_id"], r["bounds"]) for r in got] == [(1, 73, [2712, 1145, 2746, 1177])]
+    assert got[0]["footprint_wkt"].startswith("POLYGON((-75.3 5.2,")
+    assert [r["reason"] for r in stream.read_quarantine(spark, quarantine).collect()] == ["bad_type_id"]
