@@ -277,3 +277,20 @@ def test_reconciliation_adds_up(spark, folder):
         assert r["n_rows"] == r["n_usable"] + rejected
     assert sum(r["n_boxes"] for r in rows) == jobs.import_boxes(spark, root).count()
     assert sum(r["n_rows"] - r["n_usable"] for r in rows) == jobs.quarantine_bad_annotations(spark, root).count()
+
+
+def test_two_level_approximate_search_recall(spark):
+    # small limits force the second pivot level on the sf0.1 vectors
+    from framebox.operators import vectors
+    from framebox.sources.tables import read_table
+
+    root = data_dir("sf0.1")
+    vecs = vectors.model_vectors(read_table(spark, root, "segment_features"), "convnet_a")
+    got = {}
+    for r in vectors.approx_neighbors(vecs, k=5, max_pivots=16, cell_target=64).collect():
+        got.setdefault(r["segment_id"], set()).add(r["neighbor_id"])
+    ids, mat = _vectors(root)
+    want = _brute_knn(ids, mat, 5)
+    recall = np.mean([len(got.get(s, set()) & {n for n, _ in want[s]}) / len(want[s]) for s in want])
+    assert len(got) == len(ids)
+    assert recall >= 0.9, recall
