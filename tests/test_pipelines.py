@@ -133,3 +133,14 @@ def test_snapshot_writers(spark, scratch_dir):
     assert current.select("feature_id").distinct().count() == current.count()
     with pytest.raises(Exception):
         pipelines.write_latest_versions(annotations, f"{scratch_dir}/current")
+
+
+def test_numbering_checkpoints_to_the_shared_folder(spark):
+    from framebox.plans import jobs
+    from framebox.session import checkpoint_root
+
+    root = checkpoint_root(spark).replace("file:", "")
+    before = {d for d, _, _ in os.walk(root)}
+    jobs.build_catalog(spark, SRC).collect()
+    written = {d for d, _, _ in os.walk(root)} - before
+    assert any(os.path.basename(d).startswith("rdd-") for d in written)
