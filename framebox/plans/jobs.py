@@ -400,21 +400,32 @@ def approx_feature_neighbors(spark, root, k: int = 5, probes: int = 8) -> DataFr
     return vectors.approx_neighbors(_vectors(spark, root), k, probes)
 
 
-def segment_classifier(spark, root) -> DataFrame:
-    """Train on segments whose centroid falls in a box; predict a class for every segment with a vector."""
-    from framebox.operators import vectors
-
-    vecs = _vectors(spark, root)
+def _segment_labels(spark, root) -> DataFrame:
     # vectors are kept per segment id, so a segment id repeated under several frames takes its smallest label
-    labels = (
+    return (
         segments.label_segment_centroids(*_t(spark, root, "segment_pixels", "boxes"))
         .groupBy("segment_id")
         .agg(F.min("class_label").alias("class_label"))
     )
+
+
+def segment_classifier(spark, root) -> DataFrame:
+    """Train on segments whose centroid falls in a box; predict a class for every segment with a vector."""
+    from framebox.operators import vectors
+
+    vecs = _vectors(spark, root)
+    labels = _segment_labels(spark, root)
     model = vectors.train_segment_classifier(vecs, labels)
     return vectors.classify_segments(model, vecs, labels)
 
 
+def segment_classifier_evaluation(spark, root) -> DataFrame:
+    """Held-out accuracy and per-class recall of the segment classifier."""
+    from framebox.operators import vectors
+
+    return vectors.evaluate_segment_classifier(_vectors(spark, root), _segment_labels(spark, root))
+
+
 # ---- streams over the annotation table
 
 

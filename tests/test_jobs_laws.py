@@ -294,3 +294,14 @@ def test_two_level_approximate_search_recall(spark):
     recall = np.mean([len(got.get(s, set()) & {n for n, _ in want[s]}) / len(want[s]) for s in want])
     assert len(got) == len(ids)
     assert recall >= 0.9, recall
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_classifier_evaluation_counts_held_out_segments(spark, folder):
+    rows = jobs.segment_classifier_evaluation(spark, data_dir(folder)).collect()
+    overall = [r for r in rows if r["class_label"] is None]
+    per_class = [r for r in rows if r["class_label"] is not None]
+    assert len(overall) == 1
+    assert overall[0]["n_test"] == sum(r["n_test"] for r in per_class)
+    assert overall[0]["n_correct"] == sum(r["n_correct"] for r in per_class)
+    assert all(0 <= r["recall"] <= 1 for r in per_class)

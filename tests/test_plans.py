@@ -12,6 +12,7 @@ ROOT = data_dir("sf0.01")
 # jobs whose result is built by Python kernels, a model or a stream, not one query plan
 NOT_SINGLE_PLANS = {
     "feature_kmeans", "feature_pca", "segment_feature_neighbors", "approx_feature_neighbors", "segment_classifier",
+    "segment_classifier_evaluation",
     "stream_import_annotations", "stream_dedupe_features", "stream_hourly_class_counts", "stream_late_annotations",
     "bootstrap_dataset", "overlap_groups",
 }
