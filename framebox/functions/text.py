@@ -60,16 +60,11 @@ def plain_decimal(value: Column) -> Column:
     exponent is expanded. NULL stays NULL.
     """
 
-    def from_double(d: Column) -> Column:
-        def from_text(java: Column) -> Column:
-            fixed = F.regexp_replace(java, r"\.0$", "")
-            scientific = _let(_shortest_scientific(d), _expand_exponent)
-            return F.when(java.contains("E"), scientific).otherwise(fixed)
-
-        return _let(d.cast("string"), from_text)
-
     d = value.cast("double")
-    return F.when(d.isNotNull(), _let(d, from_double))
+    java = d.cast("string")
+    # only the rare scientific form needs the digit search; it binds the double once
+    scientific = _let(d, lambda x: _let(_shortest_scientific(x), _expand_exponent))
+    return F.when(java.contains("E"), scientific).otherwise(F.regexp_replace(java, r"\.0$", ""))
 
 
 def percentage(numerator: Column, denominator: Column) -> Column:
