@@ -35,50 +35,62 @@ def _t(spark: SparkSession, root: str, *names: str):
 
 
 def one_box_per_frame(spark, root) -> DataFrame:
+    """One whole box row per frame id (NULL included), the lowest box id."""
     return lookup.one_box_per_frame(_t(spark, root, "boxes"))
 
 
 def one_box_per_class(spark, root) -> DataFrame:
+    """One whole box row per class id (unknown and NULL included), the lowest box id."""
     return lookup.one_box_per_class(_t(spark, root, "boxes"))
 
 
 def class_count(spark, root) -> DataFrame:
+    """Distinct class ids used by all boxes, unknown ids included."""
     return lookup.class_count(_t(spark, root, "boxes"))
 
 
 def image_box_count(spark, root, image: str = IMAGE) -> DataFrame:
+    """Boxes of one image path, every class included."""
     return lookup.image_box_count(*_t(spark, root, "frames", "boxes"), image)
 
 
 def image_class_count(spark, root, image: str = IMAGE) -> DataFrame:
+    """Distinct class ids among the boxes of one image path."""
     return lookup.image_class_count(*_t(spark, root, "frames", "boxes"), image)
 
 
 def image_class_examples(spark, root, image: str = IMAGE) -> DataFrame:
+    """One box per known class present in one image."""
     return lookup.image_class_examples(*_t(spark, root, "frames", "boxes", "class_labels"), image)
 
 
 def image_boxes(spark, root, image: str = IMAGE) -> DataFrame:
+    """Every known-class box of one image with its class name and corners."""
     return lookup.image_boxes(*_t(spark, root, "frames", "boxes", "class_labels"), image)
 
 
 def image_class_histogram(spark, root, image: str = IMAGE) -> DataFrame:
+    """Known-class boxes of one image per class name, rarest first."""
     return lookup.image_class_histogram(*_t(spark, root, "frames", "boxes", "class_labels"), image)
 
 
 def image_boxes_by_label(spark, root, image: str = IMAGE, names=NAMES) -> DataFrame:
+    """Boxes of the named classes in one image, ordered by class name."""
     return lookup.image_boxes_by_label(*_t(spark, root, "frames", "boxes", "class_labels"), image, names)
 
 
 def image_boxes_by_area(spark, root, image: str = IMAGE, names=NAMES) -> DataFrame:
+    """Boxes of the named classes in one image, smallest first."""
     return lookup.image_boxes_by_area(*_t(spark, root, "frames", "boxes", "class_labels"), image, names)
 
 
 def boxes_at_point(spark, root, image: str = IMAGE, names=NAMES, point=POINT) -> DataFrame:
+    """Boxes of the named classes in one image that strictly contain a point, smallest first."""
     return lookup.boxes_at_point(*_t(spark, root, "frames", "boxes", "class_labels"), image, names, *point)
 
 
 def boxes_in_window(spark, root, image: str = IMAGE, window=WINDOW) -> DataFrame:
+    """Boxes of one image whose normalised extent overlaps a pixel window."""
     return lookup.boxes_in_window(*_t(spark, root, "frames", "boxes", "class_labels"), image, *window)
 
 
@@ -86,62 +98,77 @@ def boxes_in_window(spark, root, image: str = IMAGE, window=WINDOW) -> DataFrame
 
 
 def class_histogram(spark, root) -> DataFrame:
+    """Boxes per class id over the whole table, with the class name where known."""
     return box_stats.class_histogram(*_t(spark, root, "boxes", "class_labels"))
 
 
 def boxes_per_frame(spark, root) -> DataFrame:
+    """Box count of every catalogued frame, zero included."""
     return box_stats.boxes_per_frame(*_t(spark, root, "frames", "boxes"))
 
 
 def frames_without_boxes(spark, root) -> DataFrame:
+    """Catalogued frames that have no box."""
     return box_stats.frames_without_boxes(*_t(spark, root, "frames", "boxes"))
 
 
 def box_size_stats_by_class(spark, root) -> DataFrame:
+    """Count and area, width and height statistics per class, from absolute sides."""
     return box_stats.box_size_stats_by_class(*_t(spark, root, "boxes", "class_labels"))
 
 
 def unknown_class_boxes(spark, root) -> DataFrame:
+    """Class ids used by boxes but missing from the class list, with box and frame counts."""
     return box_stats.unknown_class_boxes(*_t(spark, root, "boxes", "class_labels"))
 
 
 def class_cooccurrence(spark, root) -> DataFrame:
+    """Frames holding boxes of both classes, per class pair."""
     return box_stats.class_cooccurrence(_t(spark, root, "boxes"))
 
 
 def most_crowded_frames(spark, root, k: int = 10) -> DataFrame:
+    """The k catalogued frames with the most boxes, ranked."""
     return box_stats.most_crowded_frames(*_t(spark, root, "frames", "boxes"), k)
 
 
 def box_center_density(spark, root, cell: int = 256) -> DataFrame:
+    """Box centres per frame and square grid cell."""
     return box_stats.box_center_density(_t(spark, root, "boxes"), cell)
 
 
 def box_measures(spark, root) -> DataFrame:
+    """Signed width, height and area of every box."""
     return box_stats.box_measures(_t(spark, root, "boxes"))
 
 
 def bounds_as_polygons(spark, root) -> DataFrame:
+    """Each box's corners as a closed five-point ring."""
     return box_stats.bounds_as_polygons(_t(spark, root, "boxes"))
 
 
 def footprints_as_wkt(spark, root) -> DataFrame:
+    """Each box's lon/lat footprint as well-known text."""
     return box_stats.footprints_as_wkt(_t(spark, root, "boxes"))
 
 
 def reversed_corner_boxes(spark, root) -> DataFrame:
+    """Boxes written with reversed corners, with normalised corners."""
     return box_stats.reversed_corner_boxes(_t(spark, root, "boxes"))
 
 
 def frame_geo_extent(spark, root) -> DataFrame:
+    """Lon/lat extent of each frame's box footprints."""
     return box_stats.frame_geo_extent(_t(spark, root, "boxes"))
 
 
 def frame_class_sets(spark, root) -> DataFrame:
+    """Each frame's sorted distinct known classes."""
     return box_stats.frame_class_sets(*_t(spark, root, "frames", "boxes", "class_labels"))
 
 
 def class_balance_by_split(spark, root, namespace: str = FOLD_NAMESPACE) -> DataFrame:
+    """Boxes per class within each label of an enum namespace, with the class's share."""
     return box_stats.class_balance_by_split(*_t(spark, root, "frames", "boxes", "namespaces"), namespace)
 
 
@@ -149,14 +176,17 @@ def class_balance_by_split(spark, root, namespace: str = FOLD_NAMESPACE) -> Data
 
 
 def overlapping_box_pairs(spark, root, threshold: float = 0.5) -> DataFrame:
+    """Pairs of boxes in one frame whose intersection over union reaches the threshold."""
     return spatial.overlapping_box_pairs(_t(spark, root, "boxes"), threshold)
 
 
 def nested_box_pairs(spark, root) -> DataFrame:
+    """Boxes lying strictly inside another box of the same frame."""
     return spatial.nested_box_pairs(_t(spark, root, "boxes"))
 
 
 def overlap_groups(spark, root) -> DataFrame:
+    """Connected clusters of overlapping boxes per frame, with the smallest id and size of each."""
     from framebox.operators import components
 
     return components.overlap_groups(_t(spark, root, "boxes"))
@@ -173,58 +203,72 @@ def overlap_groups_by_class(spark, root) -> DataFrame:
 
 
 def active_summary(spark, root) -> DataFrame:
+    """Active frames as a share of all catalogued frames."""
     return splits.active_summary(_t(spark, root, "frames"))
 
 
 def tag_summary(spark, root) -> DataFrame:
+    """Each tag namespace's labels: active frames against active frames carrying any of its labels."""
     return splits.tag_summary(*_t(spark, root, "frames", "namespaces"))
 
 
 def enum_summary(spark, root) -> DataFrame:
+    """Each enum namespace's labels: active frames against active frames carrying the namespace key."""
     return splits.enum_summary(*_t(spark, root, "frames", "namespaces"))
 
 
 def enum_totals(spark, root) -> DataFrame:
+    """Frames per label of every enum namespace, active or not."""
     return splits.enum_totals(*_t(spark, root, "frames", "namespaces"))
 
 
 def split_summary(spark, root) -> DataFrame:
+    """How active frames divide among the labels of every flagged namespace, with a formatted share."""
     return splits.split_summary(*_t(spark, root, "frames", "namespaces"))
 
 
 def frames_in_split(spark, root, namespace: str = FOLD_NAMESPACE, label: str = "B") -> DataFrame:
+    """Active frames of one split of one namespace, as a training or evaluation set."""
     return splits.frames_in_split(*_t(spark, root, "frames", "namespaces"), namespace, label)
 
 
 def tag_key_profile(spark, root) -> DataFrame:
+    """Every tag key with its frame, active-frame and distinct-value counts."""
     return splits.tag_key_profile(_t(spark, root, "frames"))
 
 
 def unregistered_tag_values(spark, root) -> DataFrame:
+    """Values under an enum namespace's key that are not registered labels."""
     return splits.unregistered_tag_values(*_t(spark, root, "frames", "namespaces"))
 
 
 def namespace_observed_labels(spark, root) -> DataFrame:
+    """Registered labels merged with the values found in frame tags."""
     return splits.namespace_observed_labels(*_t(spark, root, "frames", "namespaces"))
 
 
 def set_frame_tag(spark, root, select=("fold", "A"), assign=("review", "done")) -> DataFrame:
+    """Frames with one tag set on those selected by another tag."""
     return splits.set_frame_tag(_t(spark, root, "frames"), select[0], select[1], assign[0], assign[1])
 
 
 def assign_folds(spark, root, k: int = 5, name: str = "xval5", seed: int = 7) -> DataFrame:
+    """Frames with a seeded, independent cross-validation fold letter under a new namespace."""
     return splits.assign_folds(_t(spark, root, "frames"), k, name, seed)
 
 
 def register_namespace(spark, root, name: str = "xval5", labels=("A", "B", "C", "D", "E"), summary=True, impl_version=2) -> DataFrame:
+    """The registry with one new namespace; a repeated name is refused."""
     return splits.register_namespace(_t(spark, root, "namespaces"), name, labels, summary, impl_version)
 
 
 def expand_associated_images(spark, root) -> DataFrame:
+    """One row per ';'-separated image of each frame."""
     return catalog.expand_associated_images(_t(spark, root, "frames"))
 
 
 def duplicate_image_paths(spark, root) -> DataFrame:
+    """Image paths catalogued by more than one frame."""
     return catalog.duplicate_image_paths(_t(spark, root, "frames"))
 
 
@@ -232,18 +276,22 @@ def duplicate_image_paths(spark, root) -> DataFrame:
 
 
 def list_image_files(spark, root, dataset_root: str = DATASET_ROOT) -> DataFrame:
+    """Qualifying image files of the listing with relative path, size and time."""
     return catalog.list_image_files(_t(spark, root, "image_listing"), dataset_root)
 
 
 def build_catalog(spark, root, dataset_root: str = DATASET_ROOT) -> DataFrame:
+    """First catalog load: one active frame per qualifying file, numbered densely."""
     return catalog.build_catalog(_t(spark, root, "image_listing"), dataset_root)
 
 
 def catalog_new_images(spark, root, dataset_root: str = DATASET_ROOT) -> DataFrame:
+    """Frames for qualifying files no frame covers, continuing ids and pointers."""
     return catalog.catalog_new_images(*_t(spark, root, "frames", "image_listing"), dataset_root)
 
 
 def catalog_listing_diff(spark, root, dataset_root: str = DATASET_ROOT) -> DataFrame:
+    """Qualifying files not catalogued and catalogued images not listed."""
     return catalog.catalog_listing_diff(*_t(spark, root, "frames", "image_listing"), dataset_root)
 
 
@@ -251,34 +299,42 @@ def catalog_listing_diff(spark, root, dataset_root: str = DATASET_ROOT) -> DataF
 
 
 def import_boxes(spark, root, prefix: str = ann.DEFAULT_PREFIX) -> DataFrame:
+    """Raw annotation rows imported as boxes in array form (integer bounds, WKT)."""
     return ann.import_boxes(*_t(spark, root, "annotations", "frames"), prefix)
 
 
 def import_box_geometries(spark, root, prefix: str = ann.DEFAULT_PREFIX) -> DataFrame:
+    """Raw annotation rows imported as boxes in geometry form (double bounds, polygon)."""
     return ann.import_box_geometries(*_t(spark, root, "annotations", "frames"), prefix)
 
 
 def quarantine_bad_annotations(spark, root, prefix: str = ann.DEFAULT_PREFIX) -> DataFrame:
+    """Raw annotation rows the import cannot use, with the first reason."""
     return ann.quarantine(*_t(spark, root, "annotations", "frames"), prefix)
 
 
 def import_geojson_docs(spark, root, prefix: str = ann.DEFAULT_PREFIX) -> DataFrame:
+    """Features of uploaded FeatureCollections imported as boxes of catalogued frames."""
     return geojson.import_geojson_docs(*_t(spark, root, "geojson_docs", "frames"), prefix)
 
 
 def preview_geojson_docs(spark, root) -> DataFrame:
+    """Features of uploaded FeatureCollections flattened with their properties as text."""
     return geojson.preview_geojson_docs(_t(spark, root, "geojson_docs"))
 
 
 def duplicate_annotations(spark, root) -> DataFrame:
+    """Raw annotation rows delivered more than once, with their copy count."""
     return ann.duplicate_annotations(_t(spark, root, "annotations"))
 
 
 def latest_feature_versions(spark, root) -> DataFrame:
+    """The latest delivered version of each annotation feature."""
     return ann.latest_feature_versions(_t(spark, root, "annotations"))
 
 
 def annotator_daily_activity(spark, root) -> DataFrame:
+    """Rows, distinct features and distinct images per annotator and day."""
     return ann.annotator_daily_activity(_t(spark, root, "annotations"))
 
 
@@ -286,30 +342,37 @@ def annotator_daily_activity(spark, root) -> DataFrame:
 
 
 def segment_moments(spark, root) -> DataFrame:
+    """Pixel area and integer centroid of every segment."""
     return segments.segment_moments(_t(spark, root, "segment_pixels"))
 
 
 def segment_shape(spark, root) -> DataFrame:
+    """Pixel covariance, eigenpairs and eccentricity of every segment."""
     return segments.segment_shape(_t(spark, root, "segment_pixels"))
 
 
 def centroid_box_matches(spark, root) -> DataFrame:
+    """Every segment paired with each box of its frame strictly containing its centroid."""
     return segments.centroid_box_matches(*_t(spark, root, "segment_pixels", "boxes"))
 
 
 def label_segment_centroids(spark, root) -> DataFrame:
+    """Each segment labelled with the class of the smallest box around its centroid."""
     return segments.label_segment_centroids(*_t(spark, root, "segment_pixels", "boxes"))
 
 
 def segment_label_distribution(spark, root) -> DataFrame:
+    """Segments per centroid class label, with multiplicity statistics."""
     return segments.segment_label_distribution(*_t(spark, root, "segment_pixels", "boxes"))
 
 
 def attach_segment_features(spark, root, model: str = MODEL) -> DataFrame:
+    """Each segment with the feature vector of one model."""
     return segments.attach_segment_features(*_t(spark, root, "segment_pixels", "segment_features"), model)
 
 
 def build_segment_table(spark, root, model: str = MODEL) -> DataFrame:
+    """The full segment training table for segments of catalogued frames."""
     pixels, boxes, feats, frames = _t(spark, root, "segment_pixels", "boxes", "segment_features", "frames")
     return segments.build_segment_table(pixels, boxes, feats, frames, model)
 
@@ -322,14 +385,17 @@ def _tables(spark, root, *names):
 
 
 def validate_columns(spark, root) -> DataFrame:
+    """NOT NULL and length violations of the declared column rules."""
     return quality.validate_columns(_tables(spark, root, "frames", "namespaces", "boxes", "class_labels", "segment_pixels"))
 
 
 def validate_unique_keys(spark, root) -> DataFrame:
+    """Key values held by more than one row, and NULL keys."""
     return quality.validate_unique_keys(_tables(spark, root, "frames", "boxes", "class_labels", "namespaces"))
 
 
 def find_orphan_references(spark, root) -> DataFrame:
+    """Reference values pointing to no parent row."""
     return quality.find_orphan_references(
         _tables(spark, root, "boxes", "segment_pixels", "segment_features", "frames", "class_labels")
     )
@@ -344,24 +410,28 @@ def cluster_tables_for_lookup(spark, root) -> DataFrame:
 
 
 def approx_distinct_cat_ids(spark, root) -> DataFrame:
+    """Estimated distinct source scenes per class (HyperLogLog++)."""
     from framebox.operators import sketches
 
     return sketches.approx_distinct_cat_ids(_t(spark, root, "boxes"))
 
 
 def approx_daily_distinct_images(spark, root) -> DataFrame:
+    """Estimated distinct images annotated per day (HyperLogLog++)."""
     from framebox.operators import sketches
 
     return sketches.approx_daily_distinct_images(_t(spark, root, "annotations"))
 
 
 def box_area_quantiles_by_class(spark, root) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of box area per class."""
     from framebox.operators import sketches
 
     return sketches.box_area_quantiles_by_class(_t(spark, root, "boxes"))
 
 
 def stratified_box_sample(spark, root, k: int = 100, seed: int = 17) -> DataFrame:
+    """A seeded sample of up to k boxes from every known class."""
     from framebox.operators import sketches
 
     return sketches.stratified_box_sample(*_t(spark, root, "boxes", "class_labels"), k, seed)
@@ -377,24 +447,28 @@ def _vectors(spark, root, model: str = MODEL):
 
 
 def feature_pca(spark, root, k: int = 3) -> DataFrame:
+    """Leading principal components of the segment feature vectors."""
     from framebox.operators import vectors
 
     return vectors.principal_components(_vectors(spark, root), k)
 
 
 def feature_kmeans(spark, root, k: int = 8, seed: int = 11) -> DataFrame:
+    """k-means clusters of the segment feature vectors, at a fixed point."""
     from framebox.operators import vectors
 
     return vectors.kmeans(_vectors(spark, root), k, seed)
 
 
 def segment_feature_neighbors(spark, root, k: int = 5) -> DataFrame:
+    """The exact k nearest other segments of every segment by feature vector."""
     from framebox.operators import vectors
 
     return vectors.exact_neighbors(_vectors(spark, root), k)
 
 
 def approx_feature_neighbors(spark, root, k: int = 5, probes: int = 8) -> DataFrame:
+    """k near neighbours of every segment by feature vector, found approximately."""
     from framebox.operators import vectors
 
     return vectors.approx_neighbors(_vectors(spark, root), k, probes)
@@ -436,6 +510,7 @@ def _stream_input(spark, root):
 
 
 def stream_import_annotations(spark, root) -> DataFrame:
+    """The annotation import run as a resumable stream; returns the appended boxes."""
     from framebox.session import work_dir
     from framebox.streaming import annotations as stream
 
@@ -447,6 +522,7 @@ def stream_import_annotations(spark, root) -> DataFrame:
 
 
 def stream_dedupe_features(spark, root) -> DataFrame:
+    """Exact repeats dropped from the annotation stream; returns the distinct rows."""
     from framebox import schemas
     from framebox.session import work_dir
     from framebox.streaming import annotations as stream
@@ -457,6 +533,7 @@ def stream_dedupe_features(spark, root) -> DataFrame:
 
 
 def stream_hourly_class_counts(spark, root) -> DataFrame:
+    """Rows per class and hour of ingestion counted as a stream, late rows included."""
     from framebox.session import work_dir
     from framebox.streaming import annotations as stream
 
@@ -466,6 +543,7 @@ def stream_hourly_class_counts(spark, root) -> DataFrame:
 
 
 def stream_late_annotations(spark, root) -> DataFrame:
+    """Annotation rows delivered more than a day after ingestion, found as a stream."""
     from framebox.session import work_dir
     from framebox.streaming import annotations as stream
 
