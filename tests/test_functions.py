@@ -82,3 +82,9 @@ def test_contains_point_is_strict_and_ignores_swapped(spark):
 def test_box_area_is_signed_without_plus_one(spark):
     df = spark.createDataFrame([((2760.0, 2288.0, 2720.0, 2233.0),)], "b struct<x1:double,y1:double,x2:double,y2:double>")
     assert df.select(geometry.box_area(F.col("b"))).first()[0] == 2200.0
+
+
+def test_split_text_uses_a_literal_separator(spark):
+    df = spark.createDataFrame([("a.b|c.",)], "t string")
+    r = df.select(arrays.split_text(F.col("t"), "."), arrays.split_text(F.col("t"), "|")).first()
+    assert r[0] == ["a", "b|c", ""] and r[1] == ["a.b", "c."]
