@@ -175,7 +175,7 @@ def test_register_namespace_refuses_repeats(t):
         splits.register_namespace(t["namespaces"], "fold", ["A"], True, 2)
 
 
-def test_jobs_module_defaults_match_contract_parameters():
+def test_jobs_module_default_parameters():
     assert jobs.IMAGE == "train_images/100000.tif" and jobs.POINT == (630, 1267)
 
 
