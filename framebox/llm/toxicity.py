@@ -136,6 +136,16 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     most toxic sentence as ``worst_start``, ``worst_end`` (character offsets)
     and ``worst_score``, NULL for a text without words.
     """
+    return docs.select("doc_id", scorer(docs, model)("text").alias("s")).select("doc_id", "s.*")
+
+
+def keep_harmless(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores below ``threshold``."""
+    return docs.where(scorer(docs, model)("text")["score"] < threshold)
+
+
+def scorer(docs: DataFrame, model: Model):
+    """The column function behind ``score``, sharing ``model`` with all tasks."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("score double, worst_start bigint, worst_end bigint, worst_score double")
@@ -152,7 +162,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         frame = pd.DataFrame(out, columns=["score", "worst_start", "worst_end", "worst_score"])
         return frame.astype({"worst_start": "Int64", "worst_end": "Int64", "worst_score": "float64"})
 
-    return docs.select("doc_id", scored("text").alias("s")).select("doc_id", "s.*")
+    return scored
 
 
 def is_held_out(doc_id: str = "doc_id", folds: int = 5):
