@@ -33,8 +33,9 @@ _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 _PIECES = regex.compile(_PATTERN)
 _NORMAL = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
 _SPLIT = pre_tokenizers.Split(Regex(_PATTERN), "removed", invert=True)
+_LATER = re.compile("[^\0-\u052f]")  # beyond Latin, Greek and Cyrillic, whose tables are complete
 _SPACE = regex.compile(r"\s+")
-_CACHED_WORDS = 1 << 18
+_SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to str.split() alone
 
 
 def byte_characters() -> list[str]:
@@ -49,14 +50,36 @@ def byte_characters() -> list[str]:
     return [moved.get(b, chr(b)) for b in range(256)]
 
 
+def _split(text: str) -> list[str]:
+    return _SPACE.split(text) if _SEPARATORS.search(text) else text.split()
+
+
 def _pieces(word: str) -> list[str]:
     """Normalise a word and cut it into runs of letters, single digits, contractions and runs of other characters."""
-    if not word.isascii() and any(unicodedata.category(c) == "Cn" for c in word):
+    if _LATER.search(word) and any(unicodedata.category(c) == "Cn" for c in word):
         # characters newer than Python's own tables: classified as the tokenizers library classifies them
         plain = _NORMAL.normalize_str(word)
         return [piece for piece, _ in _SPLIT.pre_tokenize_str(plain)]
-    # upper-case sigma has one lower-case form here, wherever it stands
-    return _PIECES.findall(unicodedata.normalize("NFC", word).replace("Σ", "σ").lower())
+    if not word.isascii():
+        # upper-case sigma has one lower-case form here, wherever it stands
+        word = unicodedata.normalize("NFC", word).replace("Σ", "σ")
+    return _PIECES.findall(word.lower())
+
+
+class Recent(dict):
+    """Results of ``make`` by key. When full, it drops the half that came first; common keys soon return."""
+
+    def __init__(self, make, most: int = 1 << 18):
+        super().__init__()
+        self._make, self._most = make, most
+
+    def __missing__(self, key):
+        if len(self) >= self._most:
+            late = list(self.items())[self._most // 2 :]
+            self.clear()
+            self.update(late)
+        self[key] = made = self._make(key)
+        return made
 
 
 class WordBpe:
@@ -72,7 +95,7 @@ class WordBpe:
         vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self._bytes = byte_characters()
+        self._bytes = dict(enumerate(byte_characters()))
         atoms = len(vocab) - len(merges)
         self._parts = {i: (i, i) for i in range(atoms)}  # the two tokens that a merge joined; an atom is its own
         self._pairs: dict[tuple[int, int], int] = {}
@@ -89,11 +112,14 @@ class WordBpe:
             self._ending.add_word(t[::-1], i)
         self._ending.make_automaton()
         names = {i: t for t, i in [*vocab.items(), *self.special.items()]}
-        spelled = [(names.get(i, "") + " ").encode() for i in range(max(names) + 1)]
-        self._spelled, self._offsets = b"".join(spelled), np.cumsum([0, *map(len, spelled)]).tolist()
-        self._compatible = lru_cache(1 << 20)(self._fits)
+        spelled = [names.get(i, "") + " " for i in range(max(names) + 1)]
+        self._names = [str(i) for i in range(len(spelled))]
+        self._spelled, self._offsets = "".join(spelled), np.cumsum([0, *map(len, spelled)]).tolist()
+        self._lengths = {i: len(t) for i, t in self._text.items()}
+        self._compatible = Recent(lambda pair: self._fits(*pair), 1 << 20)
         self._shorter = lru_cache(1 << 17)(self._prefix)
-        self._words: dict[str, tuple[int, str, str]] = {}
+        self._words = Recent(self._encode_word)
+        self._pieces = Recent(self.encode_piece, 1 << 20)
 
     def _fits(self, left: int, right: int) -> bool:
         """Whether merging in rank order can leave these two tokens side by side.
@@ -122,41 +148,34 @@ class WordBpe:
 
     def encode_piece(self, piece: str) -> list[int]:
         """Token ids of one piece of text without white space, already normalised."""
-        text = "".join([self._bytes[b] for b in piece.encode()]) + _END
+        text = piece.encode().decode("latin-1").translate(self._bytes) + _END
         size = len(text)
-        longest: list[int | None] = [None] * (size + 1)
-        for end, token in self._ending.iter(text[::-1]):
-            start = size - 1 - end
-            if longest[start] is None:  # the longest match comes first
-                longest[start] = token
+        # matches ending at one place come longest first; read backwards, the longest is what the dict keeps
+        longest = dict(reversed(list(self._ending.iter(text[::-1]))))
+        lengths, compatible = self._lengths, self._compatible
         out: list[int] = []
-        open_ends = [True] * (size + 1)  # ends from which no dead end is known
-        at, token = 0, longest[0]
+        dead: set[int] = set()  # positions from which the rest cannot be encoded
+        at, token = 0, longest[size - 1]
         while at < size:
             while token is not None:
-                end = at + len(self._text[token])
-                if open_ends[end] and (not out or self._compatible(out[-1], token)):
+                end = at + lengths[token]
+                if end not in dead and (not out or compatible[out[-1], token]):
                     break
                 token = self._shorter(token)
             if token is None:
-                open_ends[at] = False
+                dead.add(at)
                 token = out.pop()
-                at -= len(self._text[token])
+                at -= lengths[token]
             else:
                 out.append(token)
-                at, token = end, longest[end]
+                at, token = end, longest.get(size - 1 - end)
         return out
 
-    def _word(self, word: str) -> tuple[int, str, str]:
+    def _encode_word(self, word: str) -> tuple[int, str, str]:
         """Number of tokens, their ids as text, and the decoded text of one word between white space."""
-        found = self._words.get(word)
-        if found is None:
-            ids = [i for piece in _pieces(word) for i in self.encode_piece(piece)]
-            found = (len(ids), " ".join(map(str, ids)), self.decode(ids))
-            if len(self._words) >= _CACHED_WORDS:
-                self._words.clear()
-            self._words[word] = found
-        return found
+        ids = [i for piece in _pieces(word) for i in self._pieces[piece]]
+        names = self._names
+        return len(ids), " ".join([names[i] for i in ids]), self.decode(ids)
 
     def _encoded(self, text: str) -> list[tuple[int, str, str]]:
         parts = self._special.split(text) if self._special and any(s in text for s in self.special) else [text]
@@ -166,7 +185,7 @@ class WordBpe:
                 i = self.special[part]
                 out.append((1, str(i), self.decode([i])))
             else:
-                out.extend(w for w in map(self._word, _SPACE.split(part)) if w[0])
+                out.extend(w for w in map(self._words.__getitem__, _split(part)) if w[0])
         return out
 
     def encode(self, text: str) -> list[int]:
@@ -175,7 +194,7 @@ class WordBpe:
     def decode(self, ids: list[int]) -> str:
         """The tokens' spellings, joined by single spaces."""
         at = self._offsets
-        return b"".join([self._spelled[at[i] : at[i + 1]] for i in ids])[:-1].decode()
+        return "".join([self._spelled[at[i] : at[i + 1]] for i in ids])[:-1]
 
     def digest(self, text: str) -> tuple[int, str, str]:
         """Number of tokens, SHA-256 of the space-joined ids, SHA-256 of the decoded text."""
