@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from framebox.llm import bpe, mixing, simhash, toxicity
+from framebox.llm import bpe, mixing, personal_data, simhash, toxicity
 from framebox.session import work_dir
 from framebox.sources.tables import table_path
 
@@ -29,6 +29,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_bits=3)
 
 
+def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Replace addresses, numbers, keys and identifiers learned from their context by their kind."""
+    return personal_data.mask(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or thin out documents until each source has its target share of words."""
     return mixing.mixed_documents(docs, work_dir(spark, "mix"))
@@ -42,6 +47,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 STAGES = [
     ("toxicity", drop_toxic),
     ("near duplicates", drop_near_duplicates),
+    ("personal data", mask_personal_data),
     ("mixing", mix_sources),
     ("tokens", tokenize),
 ]

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framebox.llm import bpe, licenses, mixing, quality, simhash, toxicity
+from framebox.llm import bpe, licenses, mixing, ngrams, personal_data, quality, repeats, simhash, toxicity, vector_links
+from framebox.session import work_dir
 from framebox.sources.tables import table_path
 
 
@@ -49,3 +50,27 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score(docs, model).withColumn("held_out", toxicity.is_held_out()).withColumn(
         "predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0)).select(
         "doc_id", "held_out", "score", "predicted", "worst_start", "worst_end", "worst_score")
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate links and groups of all embedding vectors."""
+    return vector_links.near_duplicate_groups(_table(spark, root, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data: counts by kind, all spans, and a digest of the ones with a fixed format."""
+    return personal_data.summarize(personal_data.find(_table(spark, root, "documents")))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probabilities of every document under a model of six sevenths of them, chosen by a checksum of doc_id."""
+    docs = _table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = ngrams.train(docs.where(~held_out), work_dir(spark, "ngrams"))
+    return ngrams.score(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("bigint")})
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats 50 bytes of an earlier one, and a digest of the rest."""
+    cut = repeats.remove_repeats(_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
