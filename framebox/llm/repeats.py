@@ -30,7 +30,7 @@ from framebox.session import materialize
 
 _GRAM = 20
 _PIECE = 1 << 16  # suffixes hashed together
-_FLUSH = 1 << 21  # runs a task settles before it passes them on
+_FLUSH = 1 << 20  # runs a task settles before it passes them on
 _DOCS_PER_SHARD = 256
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -126,10 +126,20 @@ def _earlier(gram: np.ndarray, print_: np.ndarray, doc: np.ndarray) -> tuple[np.
     return order, least < d, kinds > 1
 
 
+def _small(numbers: np.ndarray) -> bytes:
+    """Integers in the narrowest type that holds them, behind that type's letter."""
+    kind = np.result_type(*(np.min_scalar_type(int(x)) for x in (numbers.min(initial=0), numbers.max(initial=0))))
+    kind = kind if kind.kind in "iu" else np.dtype(np.int64)
+    return kind.char.encode() + numbers.astype(kind).tobytes()
+
+
+def _wide(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed[1:], packed[:1].decode()).astype(np.int64)
+
+
 def _packed(at: np.ndarray, doc: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[bytes, bytes, bytes]:
-    """Documents, first suffixes and spans of some runs in document order, as differences, which compress well."""
-    return (np.diff(doc[at], prepend=0).tobytes(), np.diff(first[at].astype(np.int64), prepend=0).astype("<i4").tobytes(),
-            (last[at] - first[at]).astype("<u4").tobytes())
+    """Documents (as differences), first suffixes and spans of some runs."""
+    return _small(np.diff(doc[at], prepend=0)), _small(first[at]), _small(last[at] - first[at])
 
 
 def _dealt(found: list[tuple[int, np.ndarray]], shards: int) -> Iterator[pd.DataFrame]:
@@ -177,9 +187,9 @@ def _settle(dealt: DataFrame) -> DataFrame:
     """``doc_id, first, last, again``: suffixes with an earlier copy, and (``again``) runs to take apart."""
 
     def unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        sums = lambda c, kind: np.concatenate([np.zeros(0, np.int64), *(np.cumsum(np.frombuffer(x, kind), dtype=np.int64) for x in rows[c])])
-        doc, first = sums("docs", np.int64), sums("firsts", "<i4")
-        return doc, first, first + np.frombuffer(b"".join(rows["spans"]), "<u4")
+        whole = lambda c, use=lambda x: x: np.concatenate([np.zeros(0, np.int64), *(use(_wide(x)) for x in rows[c])])
+        first = whole("firsts")
+        return whole("docs", np.cumsum), first, first + whole("spans")
 
     def shard(group: pd.DataFrame) -> pd.DataFrame:
         parts = [(*unpacked(group[group["settled"]]), False)]
@@ -196,9 +206,13 @@ def _settle(dealt: DataFrame) -> DataFrame:
     return dealt.groupBy("shard").applyInPandas(shard, "doc_id bigint, first int, last int, again boolean")
 
 
+def _with_text(docs: DataFrame) -> DataFrame:
+    return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
+
+
 def repeated_suffixes(docs: DataFrame, length: int = 50) -> DataFrame:
     """``doc_id, first, last``: ranges of byte offsets at which ``length`` bytes start that also start in an earlier document."""
-    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
+    texts = _with_text(docs)
     shards = texts.count() // _DOCS_PER_SHARD + 1
     coarse = materialize(_settle(_deal(texts, shards, length)))
     wanted = coarse.where("again").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("wanted"))
@@ -241,5 +255,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 out.append((kept, len(raw), gone, spans))
         return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = docs.select("doc_id", "text").join(starts, "doc_id", "left")
+    # read just as the search reads them, so Spark shuffles the texts once for both
+    joined = _with_text(docs).join(starts, "doc_id", "left")
+    others = docs.where("doc_id IS NULL OR text IS NULL").select("doc_id", "text", F.lit(None).cast(starts.schema["starts"].dataType).alias("starts"))
+    joined = joined.unionByName(others)
     return joined.select("doc_id", cut("text", "starts").alias("c")).select("doc_id", "c.*")
