@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from framebox.session import materialize
 
 END, START = 1, 2  # what stands for the end of a text and the place before its first word
-_FLUSH = 1 << 22  # pairs a task adds up before it passes them on
+_FLUSH = 1 << 21  # pairs a task adds up before it passes them on
 _DOCS_PER_SHARD = 4096
 _BITS = np.uint64((1 << 48) - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -269,7 +269,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         for text in texts:
             part.append(token_ids(text or "", ids))
             held += len(part[-1])
-            if held >= _FLUSH // 4:
+            if held >= _FLUSH // 2:
                 out.append(scores())
                 part, held = [], 0
         return pd.concat([*out, scores()] if part else out) if len(texts) else pd.DataFrame(

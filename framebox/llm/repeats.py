@@ -113,7 +113,7 @@ def _earlier(gram: np.ndarray, print_: np.ndarray, doc: np.ndarray) -> tuple[np.
     """Bring equal runs together and find the earliest document of each.
 
     Returns the order, whether each run in it has an earlier document, and
-    whether its gram also occurs in a different run.
+    whether its gram also occurs in a different run and another document.
     """
     order = np.lexsort((print_, gram))
     g, p, d = gram[order], print_[order], doc[order]
@@ -122,19 +122,21 @@ def _earlier(gram: np.ndarray, print_: np.ndarray, doc: np.ndarray) -> tuple[np.
     heads = np.flatnonzero(new_run)
     least = np.repeat(np.minimum.reduceat(d, heads), np.diff([*heads, len(d)]))
     gram_heads = np.flatnonzero(new_gram)
-    kinds = np.repeat(np.add.reduceat(new_run.astype(np.int64), gram_heads), np.diff([*gram_heads, len(d)]))
-    return order, least < d, kinds > 1
+    shared = (np.add.reduceat(new_run.astype(np.int64), gram_heads) > 1) & (np.minimum.reduceat(d, gram_heads) < np.maximum.reduceat(d, gram_heads))
+    return order, least < d, np.repeat(shared, np.diff([*gram_heads, len(d)]))
 
 
 def _small(numbers: np.ndarray) -> bytes:
-    """Integers in the narrowest type that holds them, behind that type's letter."""
+    """Integers in the narrowest type that holds them, behind that type's letter; first bytes first, so zeros lie together."""
     kind = np.result_type(*(np.min_scalar_type(int(x)) for x in (numbers.min(initial=0), numbers.max(initial=0))))
     kind = kind if kind.kind in "iu" else np.dtype(np.int64)
-    return kind.char.encode() + numbers.astype(kind).tobytes()
+    return kind.char.encode() + numbers.astype(kind).view(np.uint8).reshape(-1, kind.itemsize).T.tobytes()
 
 
 def _wide(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed[1:], packed[:1].decode()).astype(np.int64)
+    kind = np.dtype(packed[:1].decode())
+    planes = np.frombuffer(packed[1:], np.uint8).reshape(kind.itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind)[:, 0].astype(np.int64)
 
 
 def _packed(at: np.ndarray, doc: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[bytes, bytes, bytes]:
@@ -157,9 +159,8 @@ def _dealt(found: list[tuple[int, np.ndarray]], shards: int) -> Iterator[pd.Data
     rest, shard = rest[(by := np.argsort(shard, kind="stable"))], shard[by]
     cuts = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1]]))
     for name, at in zip(shard[cuts].tolist(), np.split(rest, cuts[1:])):
-        six = lambda h: np.ascontiguousarray(h).view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
-        # four bytes of the gram and six of the fingerprint tell runs of a shard apart
-        packed.append((name, False, (gram[at] >> _U32).astype("<u4").tobytes(), six(print_[at]), *_packed(at, doc, first, last)))
+        # with more data come more shards, so 32 bits each of gram and fingerprint always tell a shard's runs apart
+        packed.append((name, False, (gram[at] >> _U32).astype("<u4").tobytes(), (print_[at] >> _U32).astype("<u4").tobytes(), *_packed(at, doc, first, last)))
     yield pd.DataFrame(packed, columns=_NAMES)
 
 
@@ -195,11 +196,9 @@ def _settle(dealt: DataFrame) -> DataFrame:
         parts = [(*unpacked(group[group["settled"]]), False)]
         open_ = group[~group["settled"]]
         if len(open_):
-            gram = np.frombuffer(b"".join(open_["grams"]), "<u4")
-            six = np.zeros((len(gram), 8), np.uint8)
-            six[:, :6] = np.frombuffer(b"".join(open_["prints"]), np.uint8).reshape(-1, 6)
+            gram, print_ = (np.frombuffer(b"".join(open_[c]), "<u4") for c in ("grams", "prints"))
             doc, first, last = unpacked(open_)
-            order, repeated, ambiguous = _earlier(gram, six.view("<u8")[:, 0], doc)
+            order, repeated, ambiguous = _earlier(gram, print_, doc)
             parts += [(doc[at], first[at], last[at], again) for at, again in ((order[repeated], False), (order[~repeated & ambiguous], True))]
         return pd.concat([pd.DataFrame({"doc_id": d, "first": f.astype(np.int32), "last": l.astype(np.int32), "again": again}) for d, f, l, again in parts])
 
