@@ -116,10 +116,10 @@ class WordBpe:
         self._names = [str(i) for i in range(len(spelled))]
         self._spelled, self._offsets = "".join(spelled), np.cumsum([0, *map(len, spelled)]).tolist()
         self._lengths = {i: len(t) for i, t in self._text.items()}
-        self._compatible = Recent(lambda pair: self._fits(*pair), 1 << 20)
-        self._shorter = lru_cache(1 << 17)(self._prefix)
+        self._compatible = Recent(lambda pair: self._fits(*pair))
+        self._shorter = lru_cache(1 << 16)(self._prefix)
         self._words = Recent(self._encode_word)
-        self._pieces = Recent(self.encode_piece, 1 << 20)
+        self._pieces = Recent(self.encode_piece)
 
     def _fits(self, left: int, right: int) -> bool:
         """Whether merging in rank order can leave these two tokens side by side.

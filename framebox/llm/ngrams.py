@@ -40,7 +40,7 @@ class _WordIds(dict):
     """48-bit ids by word, for the words that a task meets; bounded by starting over."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1 << 20:
+        if len(self) >= 1 << 19:
             self.clear()
         self[word] = made = (xxhash.xxh64_intdigest(word) & ((1 << 48) - 1)) | 4  # never END or START
         return made

@@ -14,9 +14,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,6 @@ _START = -6.0  # a sentence without known words is almost surely harmless
 Model = dict[str, float]  # weight by feature; the empty text holds the intercept
 
 
-@lru_cache(1 << 18)
 def word_features(word: str) -> tuple[str, ...]:
     """The word itself and its first four and five letters, which inflected forms share (marked with a dash)."""
     return (word, word[:4] + "-", word[:5] + "-")
@@ -39,7 +38,7 @@ def word_features(word: str) -> tuple[str, ...]:
 class WordWeights(dict):
     """Summed feature weights by word, filled as words occur; bounded by starting over."""
 
-    def __init__(self, model: Model, most: int = 1 << 20):
+    def __init__(self, model: Model, most: int = 1 << 18):
         super().__init__()
         self._model, self._most = model, most
 
@@ -59,30 +58,32 @@ def sentence_scores(text: str, weights: WordWeights, base: float) -> Iterator[tu
             yield m.start(), m.end(), 1 / (1 + math.exp(-min(max(logit, -30.0), 30.0)))
 
 
-def telling_features(words: list[set[str]], labels: np.ndarray, min_documents: int = 3, deviations: float = 3.0) -> list[str]:
-    """Features that toxic documents hold in clearly larger numbers than their share of all documents explains."""
-    seen: Counter[str] = Counter()
-    toxic: Counter[str] = Counter()
-    for held, y in zip(words, labels):
-        features = {f for w in held for f in word_features(w)}
-        seen.update(features)
-        if y:
-            toxic.update(features)
-    share = labels.mean() if len(labels) else 0.0
-    return sorted(f for f, n in toxic.items() if seen[f] >= min_documents and n - share * seen[f] >= deviations * (share * seen[f]) ** 0.5)
+def telling_features(held: list[np.ndarray], features: int, toxic: np.ndarray, min_documents: int = 3, deviations: float = 3.0) -> np.ndarray:
+    """Which features toxic documents hold in clearly larger numbers than their share of all documents explains."""
+    seen, bad = np.zeros(features), np.zeros(features)
+    for numbers, y in zip(held, toxic):
+        seen[numbers] += 1
+        bad[numbers] += y
+    expected = seen * (toxic.mean() if len(toxic) else 0.0)
+    return (bad > 0) & (seen >= min_documents) & (bad - expected >= deviations * np.sqrt(expected))
 
 
 def fit(texts: list[str], labels: list[int], epochs: int = 15, rate: float = 0.5) -> Model:
     """Weights that fit the noisy-or of sentence scores to the document labels, by AdaGrad over small batches."""
-    docs = [[set(_WORD.findall(s.lower())) for s in _SENTENCE.findall(t)] for t in texts]
     y = np.array(labels, float)
-    known = telling_features([set().union(*d) for d in docs], y)
-    number = {f: i for i, f in enumerate(known)}
-    ids = {w: found for w in set().union(*(s for d in docs for s in d)) if (found := [number[f] for f in word_features(w) if f in number])}
+    # words and features are numbered as they come, and sentences kept as tuples of word numbers, to save memory
+    words, names = defaultdict(count().__next__), defaultdict(count().__next__)
+    docs = [[tuple({words[w] for w in _WORD.findall(s.lower())}) for s in _SENTENCE.findall(t)] for t in texts]
+    of_word = [[names[f] for f in word_features(w)] for w in words]
+    held = [np.unique([f for w in set(chain(*d)) for f in of_word[w]]).astype(int) for d in docs]
+    telling = telling_features(held, len(names), y)
+    known = [name for name, told in zip(names, telling) if told]
+    place = (np.cumsum(telling) - 1).tolist()
+    of_word = [[place[f] for f in numbers if telling[f]] for numbers in of_word]
     # sentences as feature lists; a document's sentences without any telling feature are one empty list and their number
     bags, plain = [], []
     for d in docs:
-        told = [bag for s in d if (bag := [i for w in s if w in ids for i in ids[w]])]
+        told = [bag for s in d if (bag := [f for w in s for f in of_word[w]])]
         plain.append(sum(map(bool, d)) - len(told))
         bags.append([[], *told])
     plain = np.array(plain, float)
