@@ -5,14 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Annotation ingest times are written 'yyyy/MM/dd HH:mm:ss.SSS+00', always UTC.
-INGEST_TIME_FORMAT = "yyyy/MM/dd HH:mm:ss.SSS"
-
-
 def ingest_ts(text: Column) -> Column:
-    """The UTC ingest time as ``timestamp_ntz``; NULL when the text does not parse."""
-    body = F.regexp_extract(text, r"^(\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}\.\d{3})\+00$", 1)
-    return F.try_to_timestamp(F.when(body != "", body), F.lit(INGEST_TIME_FORMAT)).cast("timestamp_ntz")
+    """The ingest time, written ``yyyy/MM/dd HH:mm:ss.SSS+00`` (always UTC), as ``timestamp_ntz``; NULL when it does not parse."""
+    body = F.regexp_extract(text, r"^(\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}\.\d{3})\+00\z", 1)
+    # cast without a time zone, so the session's own zone never shifts the time
+    return F.when(body != "", F.replace(body, F.lit("/"), F.lit("-"))).try_cast("timestamp_ntz")
 
 
 def ingest_day(text: Column) -> Column:

@@ -185,7 +185,7 @@ def class_balance_by_split(frames: DataFrame, boxes: DataFrame, namespaces: Data
     """
     from framebox.operators.splits import MAX_LABEL_ROWS, label_rows
 
-    labels = broadcast_if_bounded(label_rows(namespaces.where(F.col("name") == namespace)).select("label"), MAX_LABEL_ROWS)
+    labels = broadcast_if_bounded(label_rows(namespaces.where(F.col("name") == namespace)).select("label").distinct(), MAX_LABEL_ROWS)
     in_split = frames.where(is_active(F.col("partitions"))).select(
         F.col("id").alias("frame_id"), tag_value(F.col("partitions"), namespace).alias("label")
     ).join(labels, "label")

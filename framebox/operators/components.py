@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from framebox.operators.spatial import DEFAULT_CELL, overlapping_pairs
 from framebox.session import materialize
 
-MAX_ROUNDS = 200
-
 
 def _both_ways(e: DataFrame) -> DataFrame:
     return e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -44,18 +42,15 @@ def _is_star_forest(e: DataFrame) -> bool:
     return e.groupBy("u").count().where(F.col("count") > 1).isEmpty()
 
 
-def component_roots(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def component_roots(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node that has an edge; ``root`` is the smallest node of its component.
 
     ``edges`` has columns ``u, v`` (undirected, self-loops ignored).
     """
     e = materialize(edges.where(F.col("u") != F.col("v")).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
-    for _ in range(max_rounds):
+    # every round brings nodes closer to their root until only stars are left
+    while not _is_star_forest(e):
         e = materialize(_small_star(_large_star(e)))
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     members = e.select(F.col("u").alias("node"), F.col("v").alias("root"))
     roots = e.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     return members.unionByName(roots)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from framebox.operators import box_stats, catalog, lookup, quality, segments, spatial, splits
 from framebox.sources import annotations as ann
 from framebox.sources import geojson
-from framebox.sources.tables import read_table
+from framebox.sources.tables import read_table, table_path
 
 # Query parameters: the image and class names the lookups use by default, the
 # point and window inside that image, and the dataset root of the file listing.
@@ -506,7 +506,8 @@ def segment_classifier_evaluation(spark, root) -> DataFrame:
 def _stream_input(spark, root):
     from framebox.streaming import annotations as stream
 
-    return stream.read_arrivals(spark, root, glob="annotations.parquet")
+    # a table may be one file or a folder of them; a stream reads either only if its path is a pattern
+    return stream.read_arrivals(spark, table_path(root, "annotations")[:-1] + "[t]")
 
 
 def stream_import_annotations(spark, root) -> DataFrame:

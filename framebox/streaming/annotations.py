@@ -20,23 +20,24 @@ streams; a long-running deployment uses a processing-time trigger instead.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framebox import schemas
 from framebox.functions.times import file_date, ingest_ts
+from framebox.operators.numbering import dense_number
 from framebox.sources import annotations as ann
 from framebox.sources.tables import conform
 
-# Box ids of one micro-batch live in their own block of the id space.
-BATCH_ID_SHIFT = 44
+# Boxes of one micro-batch are numbered without gaps in their own block of the id space.
+BATCH_ID_SHIFT = 40
 
 
-def read_arrivals(spark: SparkSession, landing: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of raw annotation rows from the Parquet files arriving in ``landing``."""
+def read_arrivals(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of raw annotation rows from the Parquet files arriving in ``landing`` (a folder, or a pattern)."""
     reader = spark.readStream.schema(schemas.ANNOTATIONS)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)
@@ -49,12 +50,21 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-QUARANTINE = schemas.ANNOTATIONS + ", reason string, row_id bigint"
+QUARANTINE = schemas.ANNOTATIONS + ", reason string"
 HOURLY_COUNTS = "window_start timestamp_ntz, type_id int, n_rows bigint"
 
 
 def _append_batch(df: DataFrame, path: str, ddl: str, batch_id: int) -> None:
-    conform(df, ddl).withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+    """Append one attempt at a batch; a batch replayed after a stop is a further attempt."""
+    tagged = conform(df, ddl).withColumn("batch", F.lit(batch_id).cast("bigint")).withColumn("attempt", F.lit(uuid.uuid4().hex))
+    tagged.write.mode("append").parquet(path)
+
+
+def _read_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The rows of one attempt at each batch, whole; an attempt is there with all its rows or not at all."""
+    rows = spark.read.schema(ddl + ", batch bigint, attempt string").parquet(path)
+    chosen = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return rows.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def import_stream(arrivals: DataFrame, frames: DataFrame, boxes_path: str, quarantine_path: str, checkpoint: str, prefix: str = ann.DEFAULT_PREFIX) -> None:
@@ -64,11 +74,10 @@ def import_stream(arrivals: DataFrame, frames: DataFrame, boxes_path: str, quara
         # parse and validate the batch once for both outputs
         rows = ann.checked(batch).persist()
         try:
-            boxes = ann.with_box_ids(
-                ann.boxes_from_checked(rows, frames, prefix), frames, base=F.lit(batch_id).cast("bigint") * F.lit(1 << BATCH_ID_SHIFT)
-            )
-            _append_batch(boxes, boxes_path, schemas.BOXES_ARRAY_FORM, batch_id)
-            rejected = ann.rejections_from_checked(rows, frames, prefix, keep_row_id=True)
+            boxes = ann.boxes_from_checked(rows, frames, prefix).withColumn("_all", F.lit(0))
+            first = F.lit(batch_id).cast("bigint") * F.lit(1 << BATCH_ID_SHIFT)
+            _append_batch(dense_number(boxes, "_all", "id", first), boxes_path, schemas.BOXES_ARRAY_FORM, batch_id)
+            rejected = ann.rejections_from_checked(rows, frames, prefix)
             _append_batch(rejected, quarantine_path, QUARANTINE, batch_id)
         finally:
             rows.unpersist()
@@ -117,14 +126,13 @@ def late_rows_stream(arrivals: DataFrame, out_path: str, checkpoint: str) -> Non
 
 
 def read_imported_boxes(spark: SparkSession, path: str) -> DataFrame:
-    """Boxes appended by :func:`import_stream`, each once (ids are reproduced when a batch is replayed)."""
-    return spark.read.schema(schemas.BOXES_ARRAY_FORM + ", batch bigint").parquet(path).dropDuplicates(["id"]).drop("batch")
+    """Boxes appended by :func:`import_stream`, each once even if a batch was replayed."""
+    return _read_batches(spark, path, schemas.BOXES_ARRAY_FORM).drop("batch")
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Rejected rows appended by :func:`import_stream`, each input row once."""
-    rows = spark.read.schema(QUARANTINE + ", batch bigint").parquet(path)
-    return rows.dropDuplicates(["batch", "row_id"]).drop("batch", "row_id")
+    return _read_batches(spark, path, QUARANTINE).drop("batch")
 
 
 def read_hourly_counts(spark: SparkSession, path: str) -> DataFrame:

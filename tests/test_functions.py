@@ -88,3 +88,28 @@ def test_split_text_uses_a_literal_separator(spark):
     df = spark.createDataFrame([("a.b|c.",)], "t string")
     r = df.select(arrays.split_text(F.col("t"), "."), arrays.split_text(F.col("t"), "|")).first()
     assert r[0] == ["a", "b|c", ""] and r[1] == ["a.b", "c."]
+
+
+def test_numbers_and_times_reject_trailing_newlines_and_ignore_the_session_zone(spark):
+    from framebox.functions.times import ingest_ts
+    from framebox.sources.annotations import int_bounds, parsed_type_id
+
+    rows = spark.createDataFrame([("73", "1,2,3,4", "2017/03/12 02:30:00.000+00"), ("73\n", "1,2,3,4\n", "2017/13/12 02:30:00.000+00")], "t string, b string, at string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        good, bad = rows.select(parsed_type_id(F.col("t")), int_bounds(F.col("b")), ingest_ts(F.col("at")).cast("string")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(good) == (73, [1, 2, 3, 4], "2017-03-12 02:30:00") and tuple(bad) == (None, None, None)
+
+
+def test_classifier_takes_any_class_ids(spark):
+    from framebox.operators.vectors import classify_segments, train_segment_classifier
+
+    # made-up vectors on two sides of a plane
+    rows = [(i, [1.0 if i % 2 else -1.0, i / 100], -1 if i % 2 else 100_000) for i in range(40)]
+    data = spark.createDataFrame(rows, "segment_id bigint, v array<double>, class_label int")
+    model = train_segment_classifier(data.select("segment_id", "v"), data.select("segment_id", "class_label"))
+    out = classify_segments(model, data.select("segment_id", "v"), data.select("segment_id", "class_label"))
+    assert out.where("predicted_label = class_label").count() == 40

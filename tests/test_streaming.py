@@ -99,3 +99,11 @@ def test_replayed_batch_appends_nothing_new(spark, scratch_dir):
     assert raw.count() > raw.select("id").distinct().count()  # the replay appended its rows again
     _same(stream.read_imported_boxes(spark, boxes).drop("id"), jobs.import_boxes(spark, ROOT).drop("id"))
     _same(stream.read_quarantine(spark, quarantine), jobs.quarantine_bad_annotations(spark, ROOT))
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, scratch_dir):
+    for name in ("annotations", "frames"):
+        read_table(spark, ROOT, name).repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (jobs.stream_dedupe_features, jobs.stream_late_annotations, jobs.stream_hourly_class_counts):
+        _same(job(spark, scratch_dir), job(spark, ROOT))
+    _same(jobs.stream_import_annotations(spark, scratch_dir).drop("id"), jobs.import_boxes(spark, ROOT).drop("id"))
