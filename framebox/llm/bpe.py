@@ -219,7 +219,8 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
         bpe = load(path)
-        return pd.Series([bpe.encode(t or "") for t in texts])
+        # arrays, as a batch's tokens would take ten times the room as Python integers
+        return pd.Series([np.array(bpe.encode(t or ""), np.int32) for t in texts], dtype=object)
 
     return docs.select("doc_id", ids("text").alias("ids"))
 
