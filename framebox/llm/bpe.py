@@ -17,6 +17,7 @@ import hashlib
 import json
 import re
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -34,6 +35,7 @@ _PIECES = regex.compile(_PATTERN)
 _NORMAL = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
 _SPLIT = pre_tokenizers.Split(Regex(_PATTERN), "removed", invert=True)
 _LATER = re.compile("[^\0-\u052f]")  # beyond Latin, Greek and Cyrillic, whose tables are complete
+_AT_ONCE = 256  # documents whose tokens are held together
 _SPACE = regex.compile(r"\s+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to str.split() alone
 
@@ -217,10 +219,12 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     """
 
     @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
+    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = load(path)
-        # arrays, as a batch's tokens would take ten times the room as Python integers
-        return pd.Series([np.array(bpe.encode(t or ""), np.int32) for t in texts], dtype=object)
+        for texts in batches:
+            for start in range(0, len(texts), _AT_ONCE):  # tokens take several times the room of their text
+                part = texts.iloc[start : start + _AT_ONCE]
+                yield pd.Series([np.array(bpe.encode(t or ""), np.int32) for t in part], dtype=object)
 
     return docs.select("doc_id", ids("text").alias("ids"))
 
