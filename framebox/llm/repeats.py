@@ -90,13 +90,23 @@ def runs(text: str, length: int) -> np.ndarray:
     return np.concatenate(out, axis=1) if out else np.zeros((4, 0), np.uint64)
 
 
-def suffixes(text: str, wanted: list[tuple[int, int]], length: int) -> np.ndarray:
-    """Single suffixes from ``first`` to ``last`` of each wanted range, as runs of one."""
-    marks = np.zeros(len(text.encode()) + 1, np.int64)
-    for first, last in wanted:
-        marks[first] += 1
-        marks[last + 1] -= 1
-    inside = np.cumsum(marks) > 0
+def _ranges():
+    """All ``first, last`` rows of a group as an array of numbers, an eighth the size of an array of structs."""
+    return F.collect_list(F.shiftleft(F.col("first").cast("bigint"), 32).bitwiseOR(F.col("last").cast("bigint")))
+
+
+def _marked(size: int, ranges: np.ndarray, more: int) -> np.ndarray:
+    """Which of ``size`` places lie in a range, each one longer by ``more``."""
+    ranges = np.asarray(ranges, np.int64)
+    first, end = ranges >> 32, (ranges & 0xFFFFFFFF) + 1 + more
+    inside = end <= size
+    marks = np.bincount(first[inside], minlength=size + 1) - np.bincount(end[inside], minlength=size + 1)
+    return np.cumsum(marks[:-1]) > 0
+
+
+def suffixes(text: str, wanted: np.ndarray, length: int) -> np.ndarray:
+    """Single suffixes of each wanted range, as runs of one."""
+    inside = _marked(len(text.encode()), wanted, 0)
     out = []
     for start, n, piece in _pieces(text, length):
         at = np.flatnonzero(inside[start : start + n])
@@ -172,7 +182,7 @@ def _deal(rows: DataFrame, shards: int, length: int) -> DataFrame:
         for batch in batches:
             wanted = batch["wanted"] if "wanted" in batch else [None] * len(batch)
             for doc, text, ranges in zip(batch["doc_id"], batch["text"], wanted):
-                made = runs(text, length) if ranges is None else suffixes(text, [(r["first"], r["last"]) for r in ranges], length)
+                made = runs(text, length) if ranges is None else suffixes(text, ranges, length)
                 found.append((doc, made))
                 held += made.shape[1]
                 if held >= _FLUSH:
@@ -214,20 +224,15 @@ def repeated_suffixes(docs: DataFrame, length: int = 50) -> DataFrame:
     texts = _with_text(docs)
     shards = texts.count() // _DOCS_PER_SHARD + 1
     coarse = materialize(_settle(_deal(texts, shards, length)))
-    wanted = coarse.where("again").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("wanted"))
+    wanted = coarse.where("again").groupBy("doc_id").agg(_ranges().alias("wanted"))
     fine = _settle(_deal(texts.join(wanted, "doc_id"), shards, length))
     return coarse.where("NOT again").drop("again").unionByName(fine.where("NOT again").drop("again"))
 
 
-def cut_repeats(text: str, starts: list[tuple[int, int]], length: int) -> tuple[bytes, int, int]:
+def cut_repeats(text: str, starts: np.ndarray, length: int) -> tuple[bytes, int, int]:
     """What is left of a text, how many bytes went, and in how many stretches."""
     raw = np.frombuffer(text.encode(), np.uint8)
-    marks = np.zeros(len(raw) + 1, np.int64)
-    for first, last in starts:
-        if last + length <= len(raw):
-            marks[first] += 1
-            marks[last + length] -= 1
-    gone = np.cumsum(marks[:-1]) > 0
+    gone = _marked(len(raw), starts, length - 1)
     return raw[~gone].tobytes(), int(gone.sum()), int((gone & ~np.concatenate([[False], gone[:-1]])).sum()) if len(raw) else 0
 
 
@@ -240,7 +245,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     document stay. Rows without doc_id are returned whole; rows that share a
     doc_id never shorten one another and must hold the same text.
     """
-    starts = repeated_suffixes(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
+    starts = repeated_suffixes(docs, length).groupBy("doc_id").agg(_ranges().alias("starts"))
 
     @F.pandas_udf("kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
     def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
@@ -250,7 +255,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             if found is None:
                 out.append((raw, len(raw), 0, 0))
             else:
-                kept, gone, spans = cut_repeats(text or "", [(s["first"], s["last"]) for s in found], length)
+                kept, gone, spans = cut_repeats(text or "", found, length)
                 out.append((kept, len(raw), gone, spans))
         return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
