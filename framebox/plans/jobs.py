@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from framebox.operators import box_stats, catalog, lookup, quality, segments, spatial, splits
 from framebox.sources import annotations as ann
 from framebox.sources import geojson
-from framebox.sources.tables import read_table, table_path
+from framebox.sources.tables import read_class_labels_csv, read_table, table_path
 
 # Query parameters: the image and class names the lookups use by default, the
 # point and window inside that image, and the dataset root of the file listing.
@@ -558,15 +558,17 @@ def stream_late_annotations(spark, root) -> DataFrame:
 # ---- entry point
 
 
-def bootstrap_dataset(spark, root, dataset_root: str = DATASET_ROOT) -> DataFrame:
+def bootstrap_dataset(spark, root, dataset_root: str = DATASET_ROOT, class_list: str | None = None) -> DataFrame:
     """Create missing tables, catalog and import only into empty tables, then report the split summary.
 
-    With filled tables under ``root`` nothing is written.
+    ``class_list`` is a CSV file of class ids and names for a new dataset. With
+    filled tables under ``root`` nothing is written.
     """
     from framebox.plans import pipelines
 
     listing, annotations = _t(spark, root, "image_listing", "annotations")
-    return pipelines.bootstrap(spark, root, listing, annotations, dataset_root)
+    labels = read_class_labels_csv(spark, class_list) if class_list else None
+    return pipelines.bootstrap(spark, root, listing, annotations, dataset_root, class_labels=labels)
 
 
 # ---- set-aside reports of the loads

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from framebox import schemas
 from framebox.operators import catalog, quality, segments, splits
 from framebox.sources import annotations as ann
-from framebox.sources.tables import append, create_table_if_absent, is_empty, read_table, table_path
+from framebox.sources.tables import append, conform, create_table_if_absent, is_empty, read_table, table_path
 
 CATALOG_TABLES = ("frames", "boxes", "class_labels", "namespaces")
+REJECTED_ANNOTATIONS = schemas.ANNOTATIONS + ", reason string"
 
 
 def create_missing_tables(spark: SparkSession, tables_root: str, names: Sequence[str] = CATALOG_TABLES) -> list[str]:
@@ -44,27 +45,52 @@ def load_catalog_if_empty(spark: SparkSession, tables_root: str, listing: DataFr
     return True
 
 
+def load_class_labels_if_empty(spark: SparkSession, tables_root: str, class_labels: DataFrame) -> bool:
+    """Fill the class list from ``class_labels`` (``id, label_name, label_name_long``), only when it is empty."""
+    path = table_path(tables_root, "class_labels")
+    if not is_empty(spark, path, schemas.CLASS_LABELS):
+        return False
+    append(class_labels, path, schemas.CLASS_LABELS)
+    return True
+
+
+def set_aside(spark: SparkSession, rejected: DataFrame, path: str, ddl: str) -> None:
+    """Append rejected rows that the table at ``path`` does not hold yet.
+
+    A load that stopped after this step can run again without repeating them.
+    """
+    create_table_if_absent(spark, path, ddl)
+    append(conform(rejected, ddl).exceptAll(spark.read.schema(ddl).parquet(path)), path, ddl)
+
+
 def import_boxes_if_empty(spark: SparkSession, tables_root: str, annotations: DataFrame, prefix: str = ann.DEFAULT_PREFIX) -> int | None:
     """Import annotations into ``boxes`` only when it is empty; returns the box count afterwards, None if skipped.
 
     The stored box table keeps bounds as a numeric struct and the footprint as
-    a polygon, so the geometry form of the import is written.
+    a polygon, so the geometry form of the import is written. Rows it cannot
+    use go to the table ``rejected_annotations`` with the reason. Boxes are
+    written last, so a load that stopped earlier starts over.
     """
     boxes_path = table_path(tables_root, "boxes")
     if not is_empty(spark, boxes_path, schemas.BOXES):
         return None
     frames = read_table(spark, tables_root, "frames")
+    rejected = ann.quarantine(annotations, frames, prefix, geometry_form=True)
+    set_aside(spark, rejected, table_path(tables_root, "rejected_annotations"), REJECTED_ANNOTATIONS)
     append(ann.import_box_geometries(annotations, frames, prefix), boxes_path, schemas.BOXES)
     return read_table(spark, tables_root, "boxes").count()
 
 
-def bootstrap(spark: SparkSession, tables_root: str, listing: DataFrame, annotations: DataFrame, dataset_root: str, prefix: str = ann.DEFAULT_PREFIX) -> DataFrame:
-    """Create missing tables, catalog if empty, import if empty, then report the split summary.
+def bootstrap(spark: SparkSession, tables_root: str, listing: DataFrame, annotations: DataFrame, dataset_root: str, prefix: str = ann.DEFAULT_PREFIX, class_labels: DataFrame | None = None) -> DataFrame:
+    """Create missing tables, fill catalog, class list and boxes where they are empty, then report the split summary.
 
-    A second run finds both tables filled and writes nothing.
+    Without ``class_labels`` the class list stays as it is. A second run finds
+    the tables filled and writes nothing.
     """
     create_missing_tables(spark, tables_root)
     load_catalog_if_empty(spark, tables_root, listing, dataset_root)
+    if class_labels is not None:
+        load_class_labels_if_empty(spark, tables_root, class_labels)
     import_boxes_if_empty(spark, tables_root, annotations, prefix)
     return splits.split_summary(read_table(spark, tables_root, "frames"), read_table(spark, tables_root, "namespaces"))
 
@@ -133,7 +159,7 @@ def import_annotations_if_empty(
     create_table_if_absent(spark, boxes_path, schemas.BOXES_ARRAY_FORM)
     if not is_empty(spark, boxes_path, schemas.BOXES_ARRAY_FORM):
         return None
-    append(ann.quarantine(annotations, frames, prefix), quarantine_path, schemas.ANNOTATIONS + ", reason string")
+    set_aside(spark, ann.quarantine(annotations, frames, prefix), quarantine_path, REJECTED_ANNOTATIONS)
     append(ann.import_boxes(annotations, frames, prefix), boxes_path, schemas.BOXES_ARRAY_FORM)
     return spark.read.schema(schemas.BOXES_ARRAY_FORM).parquet(boxes_path).count()
 
@@ -141,18 +167,19 @@ def import_annotations_if_empty(
 def import_geojson_uploads(spark: SparkSession, docs: DataFrame, frames: DataFrame, boxes_path: str, rejected_path: str, prefix: str = ann.DEFAULT_PREFIX) -> int:
     """Append features of uploaded collections to a box table with new ids; set unreadable files and rejected features aside.
 
-    New ids continue after the largest id already in the table. Returns the
-    number of rows imported.
+    New ids continue after the largest id already in the table. A feature
+    already imported for a frame is not imported again. Returns the number of
+    rows imported.
     """
     from framebox.sources import geojson
 
     ddl = "id bigint, doc_id bigint, feature_pos int, frame_id bigint, type_id int, cat_id string, bounds array<int>, footprint_wkt string"
     create_table_if_absent(spark, boxes_path, ddl)
     unreadable = geojson.unreadable_docs(docs).select("doc_id", F.lit(None).cast("int").alias("feature_pos"), F.lit(None).cast("string").alias("image_id"), F.lit("unreadable").alias("reason"))
-    append(unreadable.unionByName(geojson.rejected_features(docs)), rejected_path, "doc_id bigint, feature_pos int, image_id string, reason string")
+    set_aside(spark, unreadable.unionByName(geojson.rejected_features(docs)), rejected_path, "doc_id bigint, feature_pos int, image_id string, reason string")
     existing = spark.read.schema(ddl).parquet(boxes_path)
     start = existing.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
-    rows = geojson.import_geojson_docs(docs, frames, prefix)
+    rows = geojson.import_geojson_docs(docs, frames, prefix).join(existing, ["doc_id", "feature_pos", "frame_id"], "left_anti")
     numbered = catalog_numbering(rows, start)
     staged = numbered.cache()
     n = staged.count()

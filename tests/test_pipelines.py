@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from framebox.plans import pipelines
 from framebox.sources.tables import read_table
@@ -38,17 +39,34 @@ def test_bootstrap_on_filled_tables_writes_nothing(spark, scratch_dir):
 
 def test_bootstrap_from_nothing_then_rerun(spark, scratch_dir):
     listing, annotations = read_table(spark, SRC, "image_listing"), read_table(spark, SRC, "annotations")
-    first = sorted(map(tuple, pipelines.bootstrap(spark, scratch_dir, listing, annotations, ROOT).collect()))
+    labels = read_table(spark, SRC, "class_labels")
+    first = sorted(map(tuple, pipelines.bootstrap(spark, scratch_dir, listing, annotations, ROOT, class_labels=labels).collect()))
+    assert read_table(spark, scratch_dir, "class_labels").exceptAll(labels).isEmpty()
+    assert read_table(spark, scratch_dir, "class_labels").count() == labels.count()
     frames = read_table(spark, scratch_dir, "frames")
     assert frames.count() > 0 and frames.select("id").distinct().count() == frames.count()
     assert read_table(spark, scratch_dir, "boxes").count() > 0
     assert [r["name"] for r in read_table(spark, scratch_dir, "namespaces").collect()] == ["active"]
     assert first == [("active", False, 1, "active", frames.count(), frames.count(), "100.0%")]
     after_first = _files(scratch_dir)
-    second = sorted(map(tuple, pipelines.bootstrap(spark, scratch_dir, listing, annotations, ROOT).collect()))
+    second = sorted(map(tuple, pipelines.bootstrap(spark, scratch_dir, listing, annotations, ROOT, class_labels=labels).collect()))
     assert second == first and _files(scratch_dir) == after_first
 
 
+def test_interrupted_box_load_starts_over_without_repeating_rejections(spark, scratch_dir):
+    _copy_tables(spark, scratch_dir, ["frames"])
+    pipelines.create_missing_tables(spark, scratch_dir)
+    annotations = read_table(spark, SRC, "annotations")
+    frames = read_table(spark, SRC, "frames")
+    path = f"{scratch_dir}/rejected_annotations.parquet"
+    expected = pipelines.ann.quarantine(annotations, frames, geometry_form=True)
+    pipelines.set_aside(spark, expected, path, pipelines.REJECTED_ANNOTATIONS)  # a load that stopped here
+    assert pipelines.import_boxes_if_empty(spark, scratch_dir, annotations) > 0
+    stored = spark.read.parquet(path)
+    assert stored.count() == expected.count() > 0
+    assert {r[0] for r in stored.select("reason").distinct().collect()} >= {"bad_type_id", "bad_bounds"}
+
+
 def test_catalog_upsert_adds_nothing_on_rerun(spark, scratch_dir):
     _copy_tables(spark, scratch_dir, ["frames"])
     listing = read_table(spark, SRC, "image_listing")
@@ -90,11 +108,17 @@ def test_array_import_is_guarded_and_quarantines(spark, scratch_dir):
     assert spark.read.parquet(boxes).count() == n
 
 
-def test_geojson_upload_import_numbers_new_ids(spark, scratch_dir):
+def test_geojson_upload_import_numbers_new_ids_and_repeats_nothing(spark, scratch_dir):
     frames, docs = read_table(spark, SRC, "frames"), read_table(spark, SRC, "geojson_docs")
     boxes, rejected = f"{scratch_dir}/uploads", f"{scratch_dir}/rejected"
+    # the same files are later delivered again under other ids
+    again = docs.withColumn("doc_id", F.col("doc_id") + 1_000_000)
     n1 = pipelines.import_geojson_uploads(spark, docs, frames, boxes, rejected)
+    docs = docs.unionByName(again)
     n2 = pipelines.import_geojson_uploads(spark, docs, frames, boxes, rejected)
+    set_aside = spark.read.parquet(rejected).count()
+    assert n1 and n2 and pipelines.import_geojson_uploads(spark, docs, frames, boxes, rejected) == 0
+    assert spark.read.parquet(rejected).count() == set_aside
     ids = sorted(r[0] for r in spark.read.parquet(boxes).select("id").collect())
     assert ids == list(range(1, n1 + n2 + 1))
 

@@ -53,6 +53,25 @@ def test_collection_files_and_feature_lines(spark, scratch_dir):
     assert all(r["source_file"].endswith("batch_0.geojsonl") for r in raw)
 
 
+def test_repeated_members_and_odd_bodies(spark):
+    # made up for the test: members given twice, valid JSON that is no collection, and a truncated file
+    point = '{"type": "None", "type": "Point", "coordinates": [1.5, 2]}'
+    feature = '{"type": "Feature", "properties": {"image_id": "0.tif", "image_id": "1.tif", "type_id": 73}, "geometry": %s}'
+    bodies = [
+        '{"name": "a", "name": "b", "features": [%s, %s, null]}' % (feature % point, feature % '"Point"'),
+        "[1, 2]", "7", '{"features": {}}', '{"features": null}', "{}",
+        '{"features": [%s' % (feature % point), '{"features": [{"a": 1}, {"a"', "", None,
+    ]
+    docs = spark.createDataFrame([(i, f"{i}.json", b) for i, b in enumerate(bodies)], "doc_id bigint, file_name string, body string")
+    assert sorted(r["doc_id"] for r in geojson.unreadable_docs(docs).collect()) == [6, 7, 8, 9]
+    seen = geojson.validated_features(docs).orderBy("doc_id", "feature_pos").collect()
+    assert [(r["doc_id"], r["feature_pos"], r["image_id"], r["type_id"], r["footprint_wkt"], r["_reason"]) for r in seen] == [
+        (0, 0, "1.tif", 73, "POINT(1.5 2)", None),
+        (0, 1, "1.tif", 73, None, "bad_geometry"),
+        (0, 2, None, None, None, None),
+    ]
+
+
 def test_class_labels_csv(spark, scratch_dir):
     path = os.path.join(scratch_dir, "labels.csv")
     with open(path, "w") as fh:
