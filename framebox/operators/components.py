@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framebox.operators.spatial import DEFAULT_CELL, overlapping_pairs
+from framebox.operators.spatial import extents, overlapping_pairs
 from framebox.session import materialize
 
 
@@ -56,18 +56,32 @@ def component_roots(edges: DataFrame) -> DataFrame:
     return members.unionByName(roots)
 
 
-def overlap_groups(boxes: DataFrame, cell: int = DEFAULT_CELL, same_class: bool = False) -> DataFrame:
+def overlap_links(boxes: DataFrame, same_class: bool = False) -> DataFrame:
+    """Links ``u, v`` between box ids, enough to connect all boxes of a frame that overlap.
+
+    Boxes with the same extent are linked to the first of them only, and that
+    one stands for all when different extents are compared.
+    """
+    found = extents(boxes)
+    extent = ["frame_id", "l", "t", "r", "bt"]
+    if same_class:
+        found, extent = found.where("type_id IS NOT NULL"), [*extent, "type_id"]
+    firsts = found.groupBy(extent).agg(F.min("id").alias("id"))
+    copies = found.join(firsts.withColumnRenamed("id", "first"), extent).where("id > first").select(F.col("first").alias("u"), F.col("id").alias("v"))
+    pairs = overlapping_pairs(firsts)
+    if same_class:
+        pairs = pairs.where("a.type_id = b.type_id")
+    return copies.unionByName(pairs.select(F.col("a.id").alias("u"), F.col("b.id").alias("v")))
+
+
+def overlap_groups(boxes: DataFrame, same_class: bool = False) -> DataFrame:
     """Each box with the smallest box id of its cluster of transitively overlapping boxes, and the cluster size.
 
     Links join boxes of one frame whose normalised extents intersect with
     positive width and height; with ``same_class`` only boxes of one
     (non-NULL) class are linked. Boxes without links form their own group.
     """
-    pairs = overlapping_pairs(boxes, cell)
-    if same_class:
-        pairs = pairs.where(F.col("type_id_a") == F.col("type_id_b"))
-    links = pairs.select(F.col("id_a").alias("u"), F.col("id_b").alias("v"))
-    roots = component_roots(links)
+    roots = component_roots(overlap_links(boxes, same_class))
     grouped = boxes.select(F.col("id").alias("box_id")).join(
         roots.withColumnRenamed("node", "box_id"), "box_id", "left"
     ).select("box_id", F.coalesce("root", "box_id").alias("group_id"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framebox.operators.spatial import DEFAULT_CELL, points_in_boxes
+from framebox.operators.spatial import points_in_boxes
 
 SEGMENT_KEY = ["segment_id", "frame_id", "size_class"]
 
@@ -92,20 +92,20 @@ def segment_shape(pixels: DataFrame) -> DataFrame:
     )
 
 
-def centroid_box_matches(pixels: DataFrame, boxes: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
+def centroid_box_matches(pixels: DataFrame, boxes: DataFrame) -> DataFrame:
     """Every (segment, box of its frame strictly containing the centroid) pair."""
-    hits = points_in_boxes(centroids(pixels), boxes, "cx", "cy", cell)
+    hits = points_in_boxes(centroids(pixels), boxes, "cx", "cy")
     return hits.select("segment_id", "box_id", "type_id", "box_area")
 
 
-def label_centroids(cents: DataFrame, boxes: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
+def label_centroids(cents: DataFrame, boxes: DataFrame) -> DataFrame:
     """Adds ``class_label`` (class of the smallest containing box, ties to the lowest box id) and
     ``class_label_multiplicity`` (number of containing boxes, 0 on a miss).
 
     One left join of the segments to the box cells, then one aggregation per
-    segment: a segment in no box keeps a single row with no box, which counts 0.
+    segment: rows without a box, which keep segments in no box, count 0.
     """
-    hits = points_in_boxes(cents, boxes, "cx", "cy", cell, how="left")
+    hits = points_in_boxes(cents, boxes, "cx", "cy", how="left")
     # the ordering struct is never NULL, so a box with a NULL class can still be the smallest
     order = F.when(F.col("box_id").isNotNull(), F.struct("box_area", "box_id"))
     return hits.groupBy(*cents.columns).agg(
@@ -114,8 +114,8 @@ def label_centroids(cents: DataFrame, boxes: DataFrame, cell: int = DEFAULT_CELL
     )
 
 
-def label_segment_centroids(pixels: DataFrame, boxes: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
-    labelled = label_centroids(centroids(pixels), boxes, cell)
+def label_segment_centroids(pixels: DataFrame, boxes: DataFrame) -> DataFrame:
+    labelled = label_centroids(centroids(pixels), boxes)
     return labelled.select(
         "segment_id",
         "frame_id",
@@ -127,8 +127,8 @@ def label_segment_centroids(pixels: DataFrame, boxes: DataFrame, cell: int = DEF
     )
 
 
-def segment_label_distribution(pixels: DataFrame, boxes: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
-    labelled = label_centroids(centroids(pixels), boxes, cell)
+def segment_label_distribution(pixels: DataFrame, boxes: DataFrame) -> DataFrame:
+    labelled = label_centroids(centroids(pixels), boxes)
     return labelled.groupBy(F.col("class_label").cast("int").alias("class_label")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_segments"),
         F.count_if(F.col("class_label_multiplicity") > 1).cast("bigint").alias("n_multi"),
@@ -154,7 +154,7 @@ def attach_segment_features(pixels: DataFrame, features: DataFrame, model: str)
     )
 
 
-def build_segment_table(pixels, boxes, features, frames, model: str, cell: int = DEFAULT_CELL) -> DataFrame:
+def build_segment_table(pixels, boxes, features, frames, model: str) -> DataFrame:
     """Whole segment rows for segments of catalogued frames.
 
     Labels are attached before the feature vectors so the vectors stay out of
@@ -162,8 +162,8 @@ def build_segment_table(pixels, boxes, features, frames, model: str, cell: int =
     partition and the row's position, so a retried task reuses its own range.
     """
     known = frames.select(F.col("id").alias("frame_id")).distinct()
-    cents = centroids(pixels).join(known, "frame_id", "left_semi")
-    labelled = label_centroids(cents, boxes, cell)
+    cents = centroids(pixels.join(known, "frame_id", "left_semi"))
+    labelled = label_centroids(cents, boxes)
     with_vec = labelled.join(model_vectors(features, model), "segment_id", "left")
     return with_vec.select(
         F.monotonically_increasing_id().alias("id"),

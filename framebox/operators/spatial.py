@@ -1,16 +1,19 @@
-"""Spatial joins within frames on a grid of square pixel cells.
+"""Spatial joins within frames on square pixel cells of several sizes.
 
 Comparing every box of a frame with every other box (or every segment
 centroid) does not scale: one frame can hold a large share of all boxes.
-Instead each box is replicated to the grid cells its extent touches and the
-join key becomes ``(frame_id, cell_x, cell_y)``. A crowded frame then spreads
-over many keys, and only objects sharing a cell are compared.
-
-- A point lies in exactly one cell, so point-in-box matches are never
-  duplicated.
-- Two boxes may share several cells; a pair is kept only in the cell that
-  holds the top-left corner of their intersection (the reference-point rule),
-  so each pair is produced once.
+Instead each box is filed under cells about as large as itself. Cell sides are
+powers of four, and a box takes the smallest one that holds its longer side, so
+it touches four cells at most, however large it is. Small boxes in a dense spot
+take small cells and spread over many join keys.
+
+Whatever is compared with the boxes looks into the cells of every size in use:
+
+- A point lies in one cell of each size, and a box is filed under one size
+  only, so point-in-box matches are never duplicated.
+- Of two boxes the smaller one looks up the larger. They may share several
+  cells; a pair is kept only in the cell that holds the top-left corner of
+  their intersection (the reference-point rule), so each pair is produced once.
 """
 
 from __future__ import annotations
@@ -19,91 +22,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framebox.functions import geometry as G
-from framebox.session import broadcast_if_bounded
 
-DEFAULT_CELL = 128
-# Crowded frames get finer cells, down to this size, aiming at this many boxes per cell.
-MIN_CELL = 8
-BOXES_PER_CELL = 16
-# Frames needing a finer grid are broadcast to the join below this many rows.
-MAX_FINE_FRAMES = 1_000_000
+MAX_LEVEL = 31
+CELL = ["frame_id", "_level", "cell_x", "cell_y"]
 
 
-def _cell(v: Column, cell) -> Column:
-    size = cell if isinstance(cell, Column) else F.lit(float(cell))
-    return F.floor(v / size).cast("long")
+def _level(width: Column, height: Column) -> Column:
+    """The power of four that is the side of the cells for a box of this size."""
+    side = F.greatest(width, height, F.lit(1.0))
+    return F.least(F.ceil(F.log(4.0, side)), F.lit(MAX_LEVEL)).cast("int")
 
 
-def explode_cells(df: DataFrame, left: Column, top: Column, right: Column, bottom: Column, cell) -> DataFrame:
-    """Adds ``cell_x, cell_y`` and one row per grid cell touched by ``[left, right] x [top, bottom]``."""
-    return df.withColumn("cell_x", F.explode(F.sequence(_cell(left, cell), _cell(right, cell)))).withColumn(
-        "cell_y", F.explode(F.sequence(_cell(top, cell), _cell(bottom, cell)))
-    )
-
-
-def frame_cell_sizes(boxes: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
-    """``frame_id, cell_size`` for frames whose boxes are too dense for the base cell.
-
-    The cell side is the power of two that puts about ``BOXES_PER_CELL``
-    boxes in a cell of the frame's box extent, never below ``MIN_CELL``.
-    Counting per frame aggregates inside each task first, so a crowded frame
-    costs one row per task.
-    """
-    b = F.col("bounds")
-    stats = boxes.where(F.col("frame_id").isNotNull() & b.isNotNull()).groupBy("frame_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.max(F.greatest(b["x1"], b["x2"])) - F.min(F.least(b["x1"], b["x2"]))).alias("w"),
-        (F.max(F.greatest(b["y1"], b["y2"])) - F.min(F.least(b["y1"], b["y2"]))).alias("h"),
-    )
-    ideal = F.sqrt(F.greatest(F.col("w") * F.col("h"), F.lit(1.0)) * BOXES_PER_CELL / F.col("n"))
-    size = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(ideal, F.lit(float(MIN_CELL))))))
-    return stats.select("frame_id", size.alias("cell_size")).where(F.col("cell_size") < cell)
+def _cell(v: Column) -> Column:
+    return F.floor(v / F.pow(F.lit(4.0), F.col("_level"))).cast("long")
 
 
-def with_cell_size(df: DataFrame, sizes: DataFrame, cell: int) -> DataFrame:
-    """Adds ``_cs``: the frame's cell side, ``cell`` unless the frame is crowded."""
-    fine = broadcast_if_bounded(sizes, MAX_FINE_FRAMES)
-    return df.join(fine, "frame_id", "left").withColumn("_cs", F.coalesce("cell_size", F.lit(float(cell)))).drop("cell_size")
+def _levels_in_use(leveled: DataFrame) -> Column:
+    """All distinct levels of the boxes, at most ``MAX_LEVEL + 1``, as an array worked out once per query."""
+    return leveled.agg(F.collect_set("_level")).scalar()
 
 
-def _box_cells(boxes: DataFrame, sizes: DataFrame, cell: int) -> DataFrame:
-    b = F.col("bounds")
-    usable = boxes.where(F.col("frame_id").isNotNull() & (b["x1"] < b["x2"]) & (b["y1"] < b["y2"])).select(
-        "frame_id", F.col("id").alias("box_id"), "type_id", "bounds"
+def touched_cells(df: DataFrame, left: Column, top: Column, right: Column, bottom: Column) -> DataFrame:
+    """Adds ``cell_x, cell_y`` and one row per cell of side ``4 ** _level`` touched by ``[left, right] x [top, bottom]``."""
+    return df.withColumn("cell_x", F.explode(F.sequence(_cell(left), _cell(right)))).withColumn(
+        "cell_y", F.explode(F.sequence(_cell(top), _cell(bottom)))
     )
-    usable = with_cell_size(usable, sizes, cell)
-    return explode_cells(usable, b["x1"], b["y1"], b["x2"], b["y2"], F.col("_cs")).drop("_cs")
 
 
-def points_in_boxes(points: DataFrame, boxes: DataFrame, x: str, y: str, cell: int = DEFAULT_CELL, how: str = "inner") -> DataFrame:
+def points_in_boxes(points: DataFrame, boxes: DataFrame, x: str, y: str, how: str = "inner") -> DataFrame:
     """Pairs each point with every box of its frame that strictly contains it.
 
     ``points`` needs ``frame_id`` and the point columns; ``boxes`` needs
     ``id, frame_id, type_id, bounds``. Only boxes with ``x1 < x2`` and
     ``y1 < y2`` can contain a point under the strict rule, so others are
     dropped before the join. Returns the point's columns plus ``box_id,
-    type_id, box_area``. With ``how="left"`` a point in no box keeps one row
-    with NULL box columns.
+    type_id, box_area``. With ``how="left"`` no point is lost: rows with NULL
+    box columns come along, also beside a point's matches.
     """
-    sizes = frame_cell_sizes(boxes, cell)
-    box_cells = _box_cells(boxes, sizes, cell).alias("bx")
-    pts = with_cell_size(points, sizes, cell)
-    pts = pts.withColumn("cell_x", _cell(F.col(x), F.col("_cs"))).withColumn("cell_y", _cell(F.col(y), F.col("_cs"))).alias("pt")
-    on = (
-        (F.col("pt.frame_id") == F.col("bx.frame_id"))
-        & (F.col("pt.cell_x") == F.col("bx.cell_x"))
-        & (F.col("pt.cell_y") == F.col("bx.cell_y"))
-        & G.contains_point(F.col("bx.bounds"), F.col(f"pt.{x}"), F.col(f"pt.{y}"))
+    b = F.col("bounds")
+    usable = boxes.where(F.col("frame_id").isNotNull() & (b["x1"] < b["x2"]) & (b["y1"] < b["y2"])).select(
+        "frame_id", F.col("id").alias("box_id"), "type_id", "bounds", _level(b["x2"] - b["x1"], b["y2"] - b["y1"]).alias("_level")
     )
+    box_cells = touched_cells(usable, b["x1"], b["y1"], b["x2"], b["y2"]).alias("bx")
+    pts = points.withColumn("_level", F.explode_outer(_levels_in_use(usable)))
+    pts = pts.withColumn("cell_x", _cell(F.col(x))).withColumn("cell_y", _cell(F.col(y))).alias("pt")
+    on = G.contains_point(F.col("bx.bounds"), F.col(f"pt.{x}"), F.col(f"pt.{y}"))
+    for c in CELL:
+        on &= F.col(f"pt.{c}") == F.col(f"bx.{c}")
     hits = pts.join(box_cells, on, how)
     return hits.select(
         *[F.col(f"pt.{c}") for c in points.columns], "bx.box_id", "bx.type_id", G.box_area(F.col("bx.bounds")).alias("box_area")
     )
 
 
-def _normalised_boxes(boxes: DataFrame) -> DataFrame:
+def extents(boxes: DataFrame) -> DataFrame:
+    """``id, frame_id, type_id, l, t, r, bt``: normalised extents of the boxes that have an area and a frame."""
     b = F.col("bounds")
-    return boxes.where(F.col("frame_id").isNotNull() & b.isNotNull()).select(
+    return boxes.where(F.col("frame_id").isNotNull() & (b["x1"] != b["x2"]) & (b["y1"] != b["y2"])).select(
         F.col("id"),
         "frame_id",
         "type_id",
@@ -114,74 +89,68 @@ def _normalised_boxes(boxes: DataFrame) -> DataFrame:
     )
 
 
-def _side(df: DataFrame, tag: str) -> DataFrame:
-    return df.select("frame_id", "cell_x", "cell_y", *[F.col(c).alias(f"{c}_{tag}") for c in df.columns if c not in ("frame_id", "cell_x", "cell_y")])
+def _filed_and_looking(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each extent as struct ``big`` with its own level, and as struct ``small`` with every level in use from its own up."""
+    whole = F.struct(*found.columns)
+    leveled = found.withColumn("_level", _level(F.col("r") - F.col("l"), F.col("bt") - F.col("t")))
+    filed = leveled.select("frame_id", "_level", whole.alias("big"))
+    looking = leveled.withColumnRenamed("_level", "_own").select(
+        "frame_id", "_own", F.explode(_levels_in_use(leveled)).alias("_level"), whole.alias("small")).where("_level >= _own")
+    return filed, looking
+
 
+def _struct_cells(df: DataFrame, box: str) -> DataFrame:
+    b = F.col(box)
+    return touched_cells(df, b["l"], b["t"], b["r"], b["bt"])
 
-def overlapping_pairs(boxes: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
-    """Pairs ``id_a < id_b`` of boxes in one frame whose normalised extents intersect with positive width and height.
 
-    Returns ``frame_id, id_a, id_b`` plus both boxes' ``type_id, l, t, r, bt``
-    and the intersection ``iw, ih``.
+def overlapping_pairs(found: DataFrame) -> DataFrame:
+    """Pairs of ``extents`` in one frame that intersect with positive width and height.
+
+    Returns the two rows as structs ``a`` and ``b`` with ``a.id < b.id``, and
+    the intersection's ``iw, ih``.
     """
-    n = _normalised_boxes(boxes)
-    # a box with zero width or height can intersect nothing with positive area
-    n = n.where((F.col("l") < F.col("r")) & (F.col("t") < F.col("bt")))
-    n = with_cell_size(n, frame_cell_sizes(boxes, cell), cell)
-    cells = explode_cells(n, F.col("l"), F.col("t"), F.col("r"), F.col("bt"), F.col("_cs"))
-    a, b = _side(cells, "a"), _side(cells, "b")
-    j = a.join(b, ["frame_id", "cell_x", "cell_y"]).where(F.col("id_a") < F.col("id_b"))
-    il = F.greatest("l_a", "l_b")
-    it = F.greatest("t_a", "t_b")
-    iw = F.least("r_a", "r_b") - il
-    ih = F.least("bt_a", "bt_b") - it
-    j = j.where((iw > 0) & (ih > 0) & (_cell(il, F.col("_cs_a")) == F.col("cell_x")) & (_cell(it, F.col("_cs_a")) == F.col("cell_y")))
-    return j.withColumn("iw", iw).withColumn("ih", ih).drop("cell_x", "cell_y", "_cs_a", "_cs_b")
-
-
-def overlapping_box_pairs(boxes: DataFrame, threshold: float = 0.5, cell: int = DEFAULT_CELL) -> DataFrame:
+    filed, looking = _filed_and_looking(found)
+    j = _struct_cells(looking, "small").join(_struct_cells(filed, "big"), CELL)
+    p, q = F.col("small"), F.col("big")
+    left, top = F.greatest(p["l"], q["l"]), F.greatest(p["t"], q["t"])
+    iw, ih = F.least(p["r"], q["r"]) - left, F.least(p["bt"], q["bt"]) - top
+    once = (p["id"] < q["id"]) | ((p["id"] > q["id"]) & (F.col("_own") < F.col("_level")))
+    j = j.where(once & (iw > 0) & (ih > 0) & (_cell(left) == F.col("cell_x")) & (_cell(top) == F.col("cell_y")))
+    ordered = p["id"] < q["id"]
+    return j.select(F.when(ordered, p).otherwise(q).alias("a"), F.when(ordered, q).otherwise(p).alias("b"), iw.alias("iw"), ih.alias("ih"))
+
+
+def overlapping_box_pairs(boxes: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Pairs in one frame with intersection-over-union at least ``threshold`` (which must be positive)."""
     if threshold <= 0:
         raise ValueError("threshold must be positive; a zero threshold asks for every pair")
-    j = overlapping_pairs(boxes, cell)
-    area_a = (F.col("r_a") - F.col("l_a")) * (F.col("bt_a") - F.col("t_a"))
-    area_b = (F.col("r_b") - F.col("l_b")) * (F.col("bt_b") - F.col("t_b"))
+    a, b = F.col("a"), F.col("b")
+    area = lambda box: (box["r"] - box["l"]) * (box["bt"] - box["t"])
     inter = F.col("iw") * F.col("ih")
-    union = area_a + area_b - inter
-    iou = F.when(union > 0, inter / union).otherwise(F.lit(0.0))
-    same = F.coalesce(F.col("type_id_a") == F.col("type_id_b"), F.lit(False))
-    return (
-        j.withColumn("iou", iou)
-        .where(F.col("iou") >= F.lit(threshold))
-        .select(F.col("id_a").alias("box_a"), F.col("id_b").alias("box_b"), "frame_id", "iou", same.alias("same_class"))
-    )
+    same = F.coalesce(a["type_id"] == b["type_id"], F.lit(False))
+    pairs = overlapping_pairs(extents(boxes)).withColumn("iou", inter / (area(a) + area(b) - inter))
+    return pairs.where(F.col("iou") >= F.lit(threshold)).select(
+        a["id"].alias("box_a"), b["id"].alias("box_b"), a["frame_id"].alias("frame_id"), "iou", same.alias("same_class"))
 
 
-def nested_box_pairs(boxes: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
+def nested_box_pairs(boxes: DataFrame) -> DataFrame:
     """(outer, inner) pairs of one frame with the inner box strictly inside the outer one.
 
     Only boxes with ``x1 < x2`` and ``y1 < y2`` as stored take part. The pair
     is found in the cell holding the inner box's top-left corner.
     """
-    bc = F.col("bounds")
-    proper = boxes.where(F.col("frame_id").isNotNull() & (bc["x1"] < bc["x2"]) & (bc["y1"] < bc["y2"])).select(
-        "id", "frame_id", "type_id", bc["x1"].alias("l"), bc["y1"].alias("t"), bc["x2"].alias("r"), bc["y2"].alias("bt")
-    )
-    proper = with_cell_size(proper, frame_cell_sizes(boxes, cell), cell)
-    outer = _side(explode_cells(proper, F.col("l"), F.col("t"), F.col("r"), F.col("bt"), F.col("_cs")), "o")
-    inner = proper.withColumn("cell_x", _cell(F.col("l"), F.col("_cs"))).withColumn("cell_y", _cell(F.col("t"), F.col("_cs")))
-    inner = _side(inner, "i")
-    j = outer.join(inner, ["frame_id", "cell_x", "cell_y"]).where(
-        (F.col("id_o") != F.col("id_i"))
-        & (F.col("l_o") < F.col("l_i"))
-        & (F.col("r_i") < F.col("r_o"))
-        & (F.col("t_o") < F.col("t_i"))
-        & (F.col("bt_i") < F.col("bt_o"))
+    stored = F.col("bounds")
+    filed, looking = _filed_and_looking(extents(boxes.where((stored["x1"] < stored["x2"]) & (stored["y1"] < stored["y2"]))))
+    i, o = F.col("small"), F.col("big")
+    inner = looking.withColumn("cell_x", _cell(i["l"])).withColumn("cell_y", _cell(i["t"]))
+    j = inner.join(_struct_cells(filed, "big"), CELL).where(
+        (o["id"] != i["id"]) & (o["l"] < i["l"]) & (i["r"] < o["r"]) & (o["t"] < i["t"]) & (i["bt"] < o["bt"])
     )
     return j.select(
-        F.col("id_o").alias("outer_id"),
-        F.col("id_i").alias("inner_id"),
+        o["id"].alias("outer_id"),
+        i["id"].alias("inner_id"),
         "frame_id",
-        F.col("type_id_o").alias("outer_type_id"),
-        F.col("type_id_i").alias("inner_type_id"),
+        o["type_id"].alias("outer_type_id"),
+        i["type_id"].alias("inner_type_id"),
     )

@@ -56,6 +56,5 @@ def test_sample_limits_each_class_before_the_shuffle(spark):
 @pytest.mark.parametrize("name", ["label_segment_centroids", "overlapping_box_pairs", "nested_box_pairs"])
 def test_spatial_jobs_join_on_grid_cells(spark, name):
     plan = _formatted(getattr(jobs, name)(spark, ROOT))
-    # the frame-only joins attach per-frame cell sizes; the spatial join itself keys on frame and cell
     keys = [line for line in plan.splitlines() if line.startswith("Left keys")]
     assert any("frame_id" in k and "cell_x" in k and "cell_y" in k for k in keys), keys
