@@ -19,6 +19,7 @@ large group of copies leaves a task once. The work is then dealt out by hash.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -137,21 +138,31 @@ def _earlier(gram: np.ndarray, print_: np.ndarray, doc: np.ndarray) -> tuple[np.
 
 
 def _small(numbers: np.ndarray) -> bytes:
-    """Integers in the narrowest type that holds them, behind that type's letter; first bytes first, so zeros lie together."""
+    """Integers in the narrowest type that holds them, behind that type's letter; first bytes first, so zeros lie together.
+
+    Most of these numbers are small, and entropy coding takes a third of their bytes away.
+    """
     kind = np.result_type(*(np.min_scalar_type(int(x)) for x in (numbers.min(initial=0), numbers.max(initial=0))))
     kind = kind if kind.kind in "iu" else np.dtype(np.int64)
-    return kind.char.encode() + numbers.astype(kind).view(np.uint8).reshape(-1, kind.itemsize).T.tobytes()
+    return kind.char.encode() + zlib.compress(numbers.astype(kind).view(np.uint8).reshape(-1, kind.itemsize).T.tobytes(), 1)
 
 
 def _wide(packed: bytes) -> np.ndarray:
     kind = np.dtype(packed[:1].decode())
-    planes = np.frombuffer(packed[1:], np.uint8).reshape(kind.itemsize, -1)
+    planes = np.frombuffer(zlib.decompress(packed[1:]), np.uint8).reshape(kind.itemsize, -1)
     return np.ascontiguousarray(planes.T).view(kind)[:, 0].astype(np.int64)
 
 
-def _packed(at: np.ndarray, doc: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[bytes, bytes, bytes]:
+def _packed(doc: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Documents (as differences), first suffixes and spans of some runs."""
-    return _small(np.diff(doc[at], prepend=0)), _small(first[at]), _small(last[at] - first[at])
+    return _small(np.diff(doc, prepend=0)), _small(first), _small(last - first)
+
+
+def _joined(doc: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs in text order, with those that follow one another without a gap made one."""
+    new = np.ones(len(doc) + 1, bool)
+    new[1:-1] = (doc[1:] != doc[:-1]) | (first[1:] != last[:-1] + 1)
+    return doc[new[:-1]], first[new[:-1]], last[new[1:]]
 
 
 def _dealt(found: list[tuple[int, np.ndarray]], shards: int) -> Iterator[pd.DataFrame]:
@@ -163,14 +174,14 @@ def _dealt(found: list[tuple[int, np.ndarray]], shards: int) -> Iterator[pd.Data
     order, repeated, _ = _earlier(gram, print_, doc)
     old = np.sort(order[repeated])
     own = int(doc[0]) % shards  # settled runs only pass through a shard; any will do
-    packed = [(own, True, b"", b"", *_packed(old, doc, first, last))]
+    packed = [(own, True, b"", b"", *_packed(*_joined(doc[old], first[old], last[old])))]
     rest = np.sort(order[~repeated])
     shard = gram[rest] % np.uint64(shards)
     rest, shard = rest[(by := np.argsort(shard, kind="stable"))], shard[by]
     cuts = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1]]))
     for name, at in zip(shard[cuts].tolist(), np.split(rest, cuts[1:])):
         # with more data come more shards, so 32 bits each of gram and fingerprint always tell a shard's runs apart
-        packed.append((name, False, (gram[at] >> _U32).astype("<u4").tobytes(), (print_[at] >> _U32).astype("<u4").tobytes(), *_packed(at, doc, first, last)))
+        packed.append((name, False, (gram[at] >> _U32).astype("<u4").tobytes(), (print_[at] >> _U32).astype("<u4").tobytes(), *_packed(doc[at], first[at], last[at])))
     yield pd.DataFrame(packed, columns=_NAMES)
 
 
