@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framebox.session import materialize
+from framebox.session import work_dir
 
 _GRAM = 20
 _PIECE = 1 << 16  # suffixes hashed together
@@ -234,7 +234,10 @@ def repeated_suffixes(docs: DataFrame, length: int = 50) -> DataFrame:
     """``doc_id, first, last``: ranges of byte offsets at which ``length`` bytes start that also start in an earlier document."""
     texts = _with_text(docs)
     shards = texts.count() // _DOCS_PER_SHARD + 1
-    coarse = materialize(_settle(_deal(texts, shards, length)))
+    # a table in the shared folder takes a fraction of a checkpoint's room
+    spark, path = docs.sparkSession, work_dir(docs.sparkSession, "repeats")
+    _settle(_deal(texts, shards, length)).write.parquet(path)
+    coarse = spark.read.parquet(path)
     wanted = coarse.where("again").groupBy("doc_id").agg(_ranges().alias("wanted"))
     fine = _settle(_deal(texts.join(wanted, "doc_id"), shards, length))
     return coarse.where("NOT again").drop("again").unionByName(fine.where("NOT again").drop("again"))
