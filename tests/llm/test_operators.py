@@ -147,6 +147,23 @@ def test_vector_links_match_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in (len(x), len(x) + 1, 900, 901, 902))
 
 
+def test_vector_links_are_found_in_a_crowd(spark):
+    rng = np.random.default_rng(3)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    centre = unit(rng.normal(size=(1, 64)))
+    spread = unit(rng.normal(size=(8000, 64)))
+    crowd = unit(np.sqrt(0.8) * centre + np.sqrt(0.2) * unit(rng.normal(size=(4000, 64))))
+    x = np.concatenate([spread, crowd])
+    # partners at a cosine of 0.91, those of the crowd inside it
+    at = np.concatenate([np.arange(300), np.arange(8000, 8900)])
+    away = np.where(at[:, None] < 8000, rng.normal(size=(len(at), 64)), crowd[rng.integers(0, 4000, len(at))])
+    away = unit(away - (away * x[at]).sum(1, keepdims=True) * x[at])
+    x = np.concatenate([x, 0.91 * x[at] + np.sqrt(1 - 0.91**2) * away])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    group = {r.vec_id: r.component_id for r in vector_links.near_duplicate_groups(rows).collect()}
+    assert np.mean([group[a] == group[12000 + i] for i, a in enumerate(at)]) >= 0.97
+
+
 def _spans(text):
     out = []
     for kind, pattern in (("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
