@@ -1,22 +1,26 @@
-"""Word-pair language model with interpolated modified Kneser-Ney smoothing, for scoring texts.
+"""N-gram language model with interpolated modified Kneser-Ney smoothing, for scoring texts.
 
-Spark counts the pairs; each task adds up its own texts first and deals the
-sums out by the pair's first word. What comes together is stored as sorted hash
+Spark counts the n-grams; each task adds up its own texts first and deals the
+sums out by a hash of all words of an n-gram, so that a frequent word does not
+fill one task. From the n-grams of one length follow those one word shorter:
+how many words come before each, and how often what comes after it. They are
+dealt out and stored in the same way, down to single words, as sorted hash
 arrays in a shared folder. Scoring tasks map those files into memory, so all
-tasks of a machine share one copy in its page cache, and look words up by
+tasks of a machine share one copy in its page cache, and look n-grams up by
 binary search.
 
-A word is known by 48 bits of its hash. The count of a word after another is
+A word is known by 48 bits of its hash. The count of a word after others is
 discounted by an amount that depends on the count, and the discounted mass goes
-to the word's continuation probability: the share of all distinct pairs that it
-ends. Its own discount goes to all words alike, with one place for unseen ones.
+to its probability after one word less. There, and down to single words, an
+n-gram counts once for each word that comes before it. The discount of single
+words goes to all words alike, with one place for unseen ones.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from urllib.parse import urlparse
@@ -27,12 +31,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framebox.session import materialize
-
-END, START = 1, 2  # what stands for the end of a text and the place before its first word
-_FLUSH = 1 << 21  # pairs a task adds up before it passes them on
-_DOCS_PER_SHARD = 4096
-_BITS = np.uint64((1 << 48) - 1)
+END, START = 1, 2  # what stands for the end of a text and the places before its first word
+ORDER = 2
+# what is known of an n-gram: its count (of words before it, if shorter than the longest), how often it occurs,
+# and of the n-grams that continue it the sum of their counts and how many counts are 1, 2 and more
+_COUNT, _OCCURS, _TOTAL, _SPREAD = 0, 1, 2, slice(3, 6)
+_FLUSH = 1 << 21  # n-grams a task adds up before it passes them on
+_DOCS_PER_SHARD = 2048
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -54,41 +59,34 @@ def token_ids(text: str, ids: _WordIds) -> np.ndarray:
     return out
 
 
-def _pairs(tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The word before each token, the tokens, and the number of each token's text."""
-    after = np.concatenate(tokens)
+def _grams(tokens: list[np.ndarray], order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The ``order - 1`` words before each token and the tokens, as columns, and the number of each token's text."""
+    last = np.concatenate(tokens)
     sizes = np.array([len(t) for t in tokens])
-    before = np.roll(after, 1)
-    before[np.cumsum(sizes) - sizes] = START
-    return before, after, np.repeat(np.arange(len(tokens)), sizes)
-
-
-def _summed(keys: list[np.ndarray], values: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Distinct rows of ``keys`` in order, with the sums of each of ``values``."""
-    order = np.lexsort(keys[::-1])
-    keys = [k[order] for k in keys]
-    new = np.concatenate([[True], np.logical_or.reduce([k[1:] != k[:-1] for k in keys])])
-    heads = np.flatnonzero(new)
-    return [k[heads] for k in keys], [np.add.reduceat(v[order], heads) for v in values]
-
+    place = np.arange(len(last)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    before = [np.where(place >= back, np.roll(last, back), np.uint64(START)) for back in range(order - 1, 0, -1)]
+    return [*before, last], np.repeat(np.arange(len(tokens)), sizes)
 
-def _six(words: np.ndarray) -> bytes:
-    return np.ascontiguousarray(words, "<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
 
+def _key(words: list[np.ndarray]) -> np.ndarray:
+    """64-bit hashes of n-grams given as columns of words."""
+    key = np.zeros(len(words[0]), np.uint64)
+    for word in words:
+        key = (key ^ word) * _MIX
+        key ^= key >> np.uint64(29)
+    return key
 
-def _words(packed: pd.Series) -> np.ndarray:
-    six = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, 6)
-    out = np.zeros((len(six), 8), np.uint8)
-    out[:, :6] = six
-    return out.view("<u8")[:, 0]
 
+def _summed(words: list[np.ndarray], values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Keys of the distinct n-grams in order, their words, and the sums of their rows of ``values``."""
+    order = np.argsort(key := _key(words))
+    key = key[order]
+    heads = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else order
+    return key[heads], [w[order[heads]] for w in words], np.add.reduceat(values[order], heads, axis=0) if len(key) else values
 
-def _numbers(packed: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(packed), "<i8")
 
-
-def _by_shard(word: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    shard = word % np.uint64(shards)
+def _by_shard(key: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    shard = key % np.uint64(shards)
     order = np.argsort(shard, kind="stable")
     cuts = np.flatnonzero(np.diff(shard[order])) + 1
     for at in np.split(order, cuts):
@@ -96,11 +94,24 @@ def _by_shard(word: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]
             yield int(shard[at[0]]), at
 
 
+def _packed(words: list[np.ndarray], values: np.ndarray, shards: int) -> list[tuple[int, bytes, bytes]]:
+    """The distinct n-grams with their sums as rows ``shard, words, stats``."""
+    key, words, values = _summed(words, values)
+    six = np.stack(words, axis=1).astype("<u8").view(np.uint8).reshape(len(key), len(words), 8)[:, :, :6]
+    return [(shard, six[at].tobytes(), values[at].tobytes()) for shard, at in _by_shard(key, shards)]
+
+
+def _unpacked(group: pd.DataFrame, length: int, width: int) -> tuple[list[np.ndarray], np.ndarray]:
+    six = np.frombuffer(b"".join(group["words"]), np.uint8).reshape(-1, length, 6)
+    out = np.zeros((len(six), length, 8), np.uint8)
+    out[:, :, :6] = six
+    return list(out.view("<u8")[:, :, 0].T), np.frombuffer(b"".join(group["stats"]), np.int64).reshape(-1, width)
+
+
 def _save(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
     """Write arrays under their final names in one step each, so a repeated task replaces whole files."""
+    os.makedirs(folder, exist_ok=True)
     for part, array in arrays.items():
-        if part not in ("key", "before"):
-            array = array.astype(np.min_scalar_type(int(array.max(initial=0))))
         draft = f"{folder}/{name}-{part}.{uuid.uuid4().hex}"
         with open(draft, "wb") as f:
             np.save(f, array)
@@ -130,81 +141,81 @@ class Model:
 
     folder: str
     shards: int
-    pair_kinds: tuple[int, ...]
-    word_kinds: tuple[int, ...]
+    order: int
+    kinds: tuple[tuple[int, ...], ...]  # how many counts are 1, 2, 3 and 4, by length of the n-gram
     pairs: int  # distinct pairs
     words: int  # distinct tokens
     tokens: int
 
 
 @lru_cache(4096)
-def _mapped(folder: str, name: str, parts: tuple[str, ...]) -> list[np.ndarray] | None:
-    if not os.path.exists(f"{folder}/{name}-{parts[-1]}.npy"):
-        return None  # no training text had a word of this shard
-    return [np.load(f"{folder}/{name}-{p}.npy", mmap_mode="r") for p in parts]
-
-
-def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
-
+def _mapped(folder: str, name: str) -> list[np.ndarray] | None:
+    if not os.path.exists(f"{folder}/{name}-large.npy"):
+        return None  # no training text had an n-gram of this shard
+    return [np.load(f"{folder}/{name}-{part}.npy", mmap_mode="r") for part in ("key", "small", "large_at", "large")]
+
+
+def _stats(model: Model, words: list[np.ndarray]) -> np.ndarray:
+    """What the model knows of n-grams given as columns of words; zeros for unseen ones."""
+    key = _key(words)
+    out = np.zeros((len(key), 1 if len(words) == model.order else 6), np.int64)
+    for shard, at in _by_shard(key, model.shards):
+        if arrays := _mapped(model.folder, f"{len(words)}-{shard}"):
+            keys, small, large_at, large = arrays
+            at = at[np.argsort(key[at])]  # neighbouring searches touch the same pages
+            row = np.minimum(np.searchsorted(keys, key[at]), len(keys) - 1)
+            hit = keys[row] == key[at]
+            at, row = at[hit], row[hit]
+            values = small[row].astype(np.int64)
+            over = (values == 255).any(axis=1)
+            values[over] = large[np.searchsorted(large_at, row[over])]
+            out[at] = values
+    return out
 
-def _pair_key(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    mixed = before * _MIX
-    return (mixed ^ (mixed >> np.uint64(29)) ^ after) * _MIX
 
+def score_tokens(model: Model, words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """How often each token occurs in the training texts, and its log10 probability after the words before it.
 
-def score_tokens(model: Model, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each token occurs in the training texts, and its log10 probability after the word before it."""
-    n = len(after)
-    count, endings = np.zeros(n, np.int64), np.zeros(n, np.int64)
-    for shard, at in _by_shard(after, model.shards):
-        if arrays := _mapped(model.folder, f"words-{shard}", ("key", "count", "endings")):
-            row, hit = _found(arrays[0], after[at])
-            count[at], endings[at] = np.where(hit, arrays[1][row], 0), np.where(hit, arrays[2][row], 0)
-    off = discounts(list(model.word_kinds))
-    ones, twos = model.word_kinds[:2]
+    ``words`` has a column for each of the ``model.order - 1`` words before the tokens, and the tokens.
+    """
+    known = _stats(model, words[-1:])
+    off = discounts(list(model.kinds[0]))
+    ones, twos = model.kinds[0][:2]
     spare = off[1] * ones + off[2] * twos + off[3] * (model.words - ones - twos)
     share = 1.0 / (model.words + 1)
-    p = (endings - off[np.minimum(endings, 3)] + spare * share) / model.pairs if model.pairs else np.full(n, share)
-    off = discounts(list(model.pair_kinds))
-    for shard, at in _by_shard(before, model.shards):
-        arrays = _mapped(model.folder, f"pairs-{shard}", ("key", "count", "large_at", "large", "before", "total", "spread"))
-        if not arrays:
-            continue
-        key, small, large_at, large, words, total, spread = arrays
-        row, seen = _found(words, before[at])
-        at, row = at[seen], row[seen]
-        pair, hit = _found(key, _pair_key(before[at], after[at]))
-        times = np.where(hit, small[pair], 0).astype(np.int64)
-        over = times == 255
-        times[over] = large[np.searchsorted(large_at, pair[over])]
-        p[at] = (times - off[np.minimum(times, 3)] + (spread[row] @ off[1:]) * p[at]) / total[row]
-    return count, np.log10(p)
-
-
-def train(docs: DataFrame, folder: str) -> Model:
-    """Count the texts of ``docs`` (``text``) and store the model in ``folder``.
-
-    ``folder`` is a new folder that all workers reach as a mounted path, given
-    as such or as a ``file:`` URI. Every shard's file holds the pairs that
-    start with its share of all words.
+    count = known[:, _COUNT]
+    p = (count - off[np.minimum(count, 3)] + spare * share) / model.pairs if model.pairs else np.full(len(count), share)
+    for length in range(2, model.order + 1):
+        before = _stats(model, words[-length:-1])
+        count = _stats(model, words[-length:])[:, _COUNT]
+        off = discounts(list(model.kinds[length - 1]))
+        total = before[:, _TOTAL]
+        p = np.where(total > 0, (count - off[np.minimum(count, 3)] + before[:, _SPREAD] @ off[1:] * p) / np.maximum(total, 1), p)
+    return known[:, _OCCURS], np.log10(p)
+
+
+def train(docs: DataFrame, folder: str, order: int = ORDER) -> Model:
+    """Count the n-grams of up to ``order`` words (at least 2) in ``docs`` (``text``) and store the model in ``folder``.
+
+    ``folder`` is a new folder that the driver and all workers reach as a
+    mounted path, given as such or as a ``file:`` URI.
     """
+    if order < 2:
+        raise ValueError("the order must be at least 2")
     where = urlparse(folder)
     if where.scheme not in ("", "file"):
         raise ValueError("the model's folder must be a path that every worker has mounted")
     folder = where.path
     texts = docs.where("text IS NOT NULL").select("text").unionByName(docs.where("text IS NULL").select(F.lit("").alias("text")))
     shards = docs.count() // _DOCS_PER_SHARD + 1
+    columns = ["shard", "words", "stats"]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, tokens, held = _WordIds(), [], 0
 
         def passed_on() -> pd.DataFrame:
-            before, after, _ = _pairs(tokens)
-            (before, after), (times,) = _summed([before, after], [np.ones(len(after), np.int64)])
-            rows = [(s, _six(before[at]), _six(after[at]), times[at].tobytes()) for s, at in _by_shard(before, shards)]
-            return pd.DataFrame(rows, columns=["shard", "before", "after", "times"])
+            words, _ = _grams(tokens, order)
+            return pd.DataFrame(_packed(words, np.ones((len(words[0]), 1), np.int64), shards), columns=columns)
 
         for batch in batches:
             for text in batch["text"]:
@@ -216,32 +227,37 @@ def train(docs: DataFrame, folder: str) -> Model:
         if tokens:
             yield passed_on()
 
-    def store_pairs(group: pd.DataFrame) -> pd.DataFrame:
-        (before, after), (times,) = _summed([_words(group["before"]), _words(group["after"])], [_numbers(group["times"])])
-        order = np.argsort(key := _pair_key(before, after))
-        many = np.flatnonzero(times[order] >= 255)
-        (first,), stats = _summed([before], [times, *((times == 1).astype(np.int64), (times == 2).astype(np.int64), (times > 2).astype(np.int64))])
-        os.makedirs(folder, exist_ok=True)
-        _save(folder, f"pairs-{group['shard'].iloc[0]}", {
-            "key": key[order], "count": np.minimum(times[order], 255).astype(np.uint8), "large_at": many, "large": times[order][many],
-            "before": first, "total": stats[0], "spread": np.stack(stats[1:], axis=1)})
-        (word,), (endings, total) = _summed([after], [np.ones(len(after), np.int64), times])
-        rows = [(s, _six(word[at]), endings[at].tobytes(), total[at].tobytes(), [0] * 4) for s, at in _by_shard(word, shards)]
-        rows[0] = (*rows[0][:4], _kinds(times))
-        return pd.DataFrame(rows, columns=["shard", "word", "endings", "total", "kinds"])
-
-    def store_words(group: pd.DataFrame) -> pd.DataFrame:
-        (word,), (endings, total) = _summed([_words(group["word"])], [_numbers(group["endings"]), _numbers(group["total"])])
-        _save(folder, f"words-{group['shard'].iloc[0]}", {"key": word, "endings": endings, "count": total})
-        return pd.DataFrame([(_kinds(endings), int(endings.sum()), len(word), int(total.sum()))], columns=["kinds", "pairs", "words", "tokens"])
-
-    counted = texts.mapInPandas(count, "shard bigint, before binary, after binary, times binary")
-    paired = materialize(counted.groupBy("shard").applyInPandas(
-        store_pairs, "shard bigint, word binary, endings binary, total binary, kinds array<bigint>"))
-    stored = paired.groupBy("shard").applyInPandas(store_words, "kinds array<bigint>, pairs bigint, words bigint, tokens bigint")
-    sums = [F.coalesce(F.sum(F.col("kinds")[k]), F.lit(0)) for k in range(4)]
-    totals = stored.agg(*sums, *(F.coalesce(F.sum(c), F.lit(0)) for c in ("pairs", "words", "tokens"))).first()
-    return Model(folder, shards, tuple(paired.agg(*sums).first()), tuple(totals[:4]), *totals[4:])
+    def storing(length: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+        def store(group: pd.DataFrame) -> pd.DataFrame:
+            key, words, stats = _summed(*_unpacked(group, length, 1 if length == order else 6))
+            large = np.flatnonzero((stats >= 255).any(axis=1))
+            times = stats[:, _COUNT]
+            occurs = times if length == order else stats[:, _OCCURS]
+            _save(folder, f"{length}-{group['shard'].iloc[0]}", {
+                "key": key, "small": np.minimum(stats, 255).astype(np.uint8), "large_at": large, "large": stats[large],
+                "sums": np.array([*_kinds(times), times.sum(), (times > 0).sum(), occurs.sum()])})
+            if length == 1:
+                return pd.DataFrame([], columns=columns)
+            seen = times > 0  # the places before a text are no n-gram of their own
+            words, times, occurs = [w[seen] for w in words], times[seen], occurs[seen]
+            none = np.zeros_like(times)
+            first = np.stack([none, none, times, times == 1, times == 2, times > 2], axis=1)
+            last = np.stack([none + 1, occurs, none, none, none, none], axis=1)
+            shorter = [np.concatenate(both) for both in zip(words[:-1], words[1:])]
+            return pd.DataFrame(_packed(shorter, np.concatenate([first, last]), shards), columns=columns)
+
+        return store
+
+    rows = texts.mapInPandas(count, "shard bigint, words binary, stats binary")
+    for length in range(order, 0, -1):
+        rows = rows.groupBy("shard").applyInPandas(storing(length), "shard bigint, words binary, stats binary")
+    rows.foreach(lambda row: None)  # all tasks store their files and return nothing
+    sums = np.zeros((order, 7), np.int64)
+    for length in range(order):
+        for shard in range(shards):
+            if os.path.exists(path := f"{folder}/{length + 1}-{shard}-sums.npy"):
+                sums[length] += np.load(path)
+    return Model(folder, shards, order, tuple(tuple(map(int, s[:4])) for s in sums), *map(int, sums[0, 4:]))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -258,8 +274,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         ids, out, part, held = _WordIds(), [], [], 0
 
         def scores() -> pd.DataFrame:
-            before, after, text = _pairs(part)
-            count, log_p = score_tokens(model, before, after)
+            words, text = _grams(part, model.order)
+            count, log_p = score_tokens(model, words)
             base = np.log10((count + 1) / (model.tokens + model.words + 1))
             total = lambda x: np.bincount(text, x, len(part))
             n, found = total(np.ones(len(text))), total(log_p)

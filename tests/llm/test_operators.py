@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 import random
@@ -230,20 +231,30 @@ def test_encoding_equals_the_tokenizers_library(spark):
     assert [r.text for r in bpe.decode(encoded, WORD_BPE).orderBy("doc_id").collect()] == [own.decode(own.encode(t)) for t in texts[:50]]
 
 
-def test_language_model_is_a_distribution_and_prefers_its_language(spark, scratch_dir):
+@pytest.mark.parametrize("order", [2, 3])
+def test_language_model_is_a_distribution_and_prefers_its_language(spark, scratch_dir, order):
     texts = invented(8, 400, words=80)
-    model = ngrams.train(table(spark, texts), f"{scratch_dir}/model")
+    model = ngrams.train(table(spark, texts), f"{scratch_dir}/model", order)
     words = sorted({w for t in texts for w in t.split()})
     ids = ngrams._WordIds()
     every = np.array([*(ids[w.encode()] for w in words), ngrams.END, 999 << 2], np.uint64)
     for before in (ngrams.START, int(every[0]), int(every[5]), 12345):
-        _, log_p = ngrams.score_tokens(model, np.full(len(every), before, np.uint64), every)
-        assert (10**log_p).sum() == pytest.approx(1)
+        for first in (ngrams.START, int(every[3])):
+            context = [np.full(len(every), w, np.uint64) for w in (first, before)]
+            _, log_p = ngrams.score_tokens(model, [*context[3 - order:], every])
+            assert (10**log_p).sum() == pytest.approx(1)
     assert model.tokens == sum(len(t.split()) + 1 for t in texts) and model.words == len(words) + 1
     known, new = (ngrams.score(table(spark, t), model).agg(F.avg("perplexity")).first()[0] for t in (texts[:50], invented(9, 50)))
     assert known < new
 
 
+def test_followers_of_a_frequent_word_are_spread_over_shards(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ngrams, "_DOCS_PER_SHARD", 10)
+    model = ngrams.train(table(spark, [" ".join(f"the w{i}x{j}" for j in range(100)) for i in range(95)]), f"{scratch_dir}/model")
+    sizes = [len(np.load(p)) for p in glob.glob(f"{model.folder}/{model.order}-*-key.npy")]
+    assert len(sizes) == 10 and max(sizes) < 1.2 * np.mean(sizes)
+
+
 def test_toxic_sentences_are_learned_from_document_labels(spark):
     rng = random.Random(6)
     clean = invented(11, 1200)
