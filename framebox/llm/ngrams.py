@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 END, START = 1, 2  # what stands for the end of a text and the places before its first word
-ORDER = 2
+ORDER = 3
 # what is known of an n-gram: its count (of words before it, if shorter than the longest), how often it occurs,
 # and of the n-grams that continue it the sum of their counts and how many counts are 1, 2 and more
 _COUNT, _OCCURS, _TOTAL, _SPREAD = 0, 1, 2, slice(3, 6)

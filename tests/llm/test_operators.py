@@ -248,6 +248,12 @@ def test_language_model_is_a_distribution_and_prefers_its_language(spark, scratc
     assert known < new
 
 
+def test_language_model_sees_two_words_back(spark, scratch_dir):
+    model = ngrams.train(table(spark, ["a x p", "b x q"] * 20), f"{scratch_dir}/model")
+    seen, swapped = (r.score for r in ngrams.score(table(spark, ["a x p", "a x q"]), model).orderBy("doc_id").collect())
+    assert seen > swapped + 0.1
+
+
 def test_followers_of_a_frequent_word_are_spread_over_shards(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(ngrams, "_DOCS_PER_SHARD", 10)
     model = ngrams.train(table(spark, [" ".join(f"the w{i}x{j}" for j in range(100)) for i in range(95)]), f"{scratch_dir}/model")
