@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group linked by SimHash."""
-    return simhash.drop_near_duplicates(docs, shingle_words=3, max_bits=3)
+    return simhash.drop_near_duplicates(docs, work_dir(spark, "documents"), shingle_words=3, max_bits=3)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -109,12 +109,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest doc_id, with all its columns.
+def drop_near_duplicates(docs: DataFrame, table: str, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """Keep one row of each near-duplicate group, the first by doc_id, with all its columns.
 
-    Rows repeating that doc_id are reduced to one; a group in which no row has
-    a doc_id keeps none.
+    Rows without doc_id come last, and rows with the same doc_id in any order.
+    ``table`` is a new path in a shared folder, where the numbered documents
+    are kept while they are compared.
     """
-    groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle_words, max_bits)
-    heads = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    docs.withColumn("_row_no", F.monotonically_increasing_id()).write.parquet(table)
+    stored = docs.sparkSession.read.parquet(table)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row_no")
+    groups = near_duplicate_groups(stored.select(place.alias("doc_id"), "text"), shingle_words, max_bits)
+    heads = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id._row_no")
+    return stored.join(heads, "_row_no", "left_semi").select(docs.columns)

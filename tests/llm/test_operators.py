@@ -127,10 +127,17 @@ def test_close_fingerprints_match_all_pairs(spark, max_bits):
     assert {tuple(r) for r in found.collect()} == want
 
 
-def test_one_document_of_each_near_duplicate_group_stays(spark, odd_docs):
-    kept = simhash.drop_near_duplicates(odd_docs)
+def test_one_document_of_each_near_duplicate_group_stays(spark, odd_docs, scratch_dir):
+    kept = simhash.drop_near_duplicates(odd_docs, f"{scratch_dir}/numbered")
     assert kept.columns == odd_docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 6, 7]
+    assert Counter(r.doc_id for r in kept.collect()) == Counter([1, 3, 6, 7, None])
+
+
+def test_different_documents_with_one_id_stay(spark, scratch_dir):
+    texts = invented(14, 3, most=200)
+    docs = spark.createDataFrame([(5, texts[0]), (5, texts[1]), (5, texts[1]), (None, texts[2]), (None, texts[2])], "doc_id bigint, text string")
+    kept = simhash.drop_near_duplicates(docs, f"{scratch_dir}/numbered").collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
 
 
 def test_vector_links_match_all_pairs(spark):
