@@ -1,12 +1,13 @@
 """Personal data in documents: fixed formats, and identifiers learned from their context.
 
 Addresses, card and phone numbers have formats of their own. Other identifiers
-are found by bootstrapping. The seeds are the strings with a known format. The
+are found by bootstrapping. The seeds are all strings with a known format. The
 two words before a seed are a pattern; a pattern is trusted by the share of its
 distinct instances that are trusted, and an instance by its best pattern. A few
 rounds of this over the graph of patterns and instances leave patterns that
-nearly always introduce identifiers, and whatever else they introduce is
-taken as one.
+introduce identifiers. Everything that follows these is then looked up, plain
+words too; patterns that still nearly always introduce identifiers stay, and
+whatever else they introduce is taken as one.
 
 Everything here is built from Spark's own functions.
 """
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framebox.session import materialize
+from framebox.session import broadcast_if_bounded, materialize
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 # A match starts where a run of its first characters starts, or where the last match ended; without this,
@@ -34,12 +35,16 @@ KEY = r"(?<![0-9A-Za-z])(?=[a-f]*+[0-9])(?=[0-9]*+[a-f])[0-9a-f]{32,}+(?![0-9A-Z
 KINDS = (*FORMATS, "key", "context")
 # two words, then a word of five or more characters with a digit
 CONTEXT = r"(?<!\S)[^\s0-9]{1,40}+\s++[^\s0-9]{1,40}+\s++(?=[^\s0-9]*+[0-9])\S{5,200}"
+# the two words before the end of a text
+_HEAD = r"(?<!\S)([^\s0-9]{1,40}+\s++[^\s0-9]{1,40}+)\s++[\"'(<\[]*+$"
+# a word, and further ones that hold only digits and what is written between them
+_FOLLOWING = r"\S{1,200}+(?:\s[().+-]*+[0-9][0-9().+-]*+(?!\S))*+"
 _SPAN = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """All matches of a pattern, from the left and without overlap, as structs of ``found, start, end`` (characters)."""
-    found = F.regexp_extract_all(text, F.lit(pattern), 0)
+    found = F.regexp_extract_all(text, pattern if isinstance(pattern, Column) else F.lit(pattern), 0)
     gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap).cast("bigint"))
     empty = F.array().cast("array<struct<found:string,start:bigint,end:bigint>>")
     start = F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("out"))
@@ -98,15 +103,61 @@ def contexts(text: Column) -> Column:
         F.array().cast("array<struct<pattern:string,instance:string,start:bigint,end:bigint>>"))
 
 
+def seeds(text: Column, fixed: Column) -> Column:
+    """The spans of fixed formats that follow two words: structs of ``pattern, instance, start, end``."""
+    def told(s: Column) -> Column:
+        start = s["start"].cast("int")
+        before = text.substr(F.greatest(start - 200, F.lit(0)) + 1, F.least(start, F.lit(200)))
+        head = F.regexp_extract(before, _HEAD, 1)
+        return F.struct(F.lower(F.regexp_replace(head, r"\s+", " ")).alias("pattern"), text.substr(start + 1, (s["end"] - s["start"]).cast("int")).alias("instance"),
+                        s["start"].alias("start"), s["end"].alias("end"))
+
+    return F.filter(F.transform(fixed, told), lambda c: c["pattern"] != "")
+
+
+def _overlaps(fixed: str, c: Column) -> Column:
+    return F.exists(fixed, lambda s: (s["start"] < c["end"]) & (s["end"] > c["start"]))
+
+
+def introduced(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Whatever follows ``patterns`` in ``docs`` (``doc_id, text_hash, text, fixed``), as ``doc_id, text_hash, pattern, instance, start, end, seed``."""
+    words = F.split(F.lower("text"), r"\s+")
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+    held = docs.select(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"), F.explode(F.array_distinct(pairs)).alias("pattern")).join(
+        broadcast_if_bounded(patterns, 1 << 20), "pattern").distinct()
+    found = docs.join(held, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")))
+    # lower-cased words hold no \\E, which would end the quotation
+    pattern = F.concat(F.lit(r"(?iu)(?<!\S)\Q"), F.array_join(F.split("pattern", " "), r"\E\s++\Q"), F.lit(r"\E\s++" + _FOLLOWING))
+
+    def told(m: Column) -> Column:
+        rest = F.regexp_extract(F.regexp_replace(m["found"], r"^\S+\s+\S+\s+", ""), r"(?s)[\p{L}\p{N}+].*$", 0)
+        core = F.regexp_extract(rest, r"(?s)^.*[\p{L}\p{N}]", 0)
+        start = m["end"] - F.length(rest)
+        return F.struct(core.alias("instance"), start.alias("start"), (start + F.length(core)).alias("end"))
+
+    return found.select("doc_id", "text_hash", "fixed", "pattern", F.explode(F.transform(matches(F.col("text"), pattern), told)).alias("c")).where(
+        "c.instance != ''").select("doc_id", "text_hash", "pattern", "c.*", _overlaps("fixed", F.col("c")).alias("seed"))
+
+
 def trusted_patterns(seen: DataFrame, rounds: int = 3, min_share: float = 0.8, min_instances: int = 5) -> DataFrame:
-    """Patterns that nearly always introduce identifiers, from ``pattern, instance, seed`` rows."""
-    edges = materialize(seen.groupBy("pattern", "instance").agg(F.max(F.col("seed").cast("double")).alias("seed")))
-    trust = edges.groupBy("instance").agg(F.max("seed").alias("trust"))
-    for _ in range(rounds):
-        shares = edges.join(trust, "instance").groupBy("pattern").agg(
-            F.avg("trust").alias("share"), F.count("*").alias("instances")).where(F.col("instances") >= min_instances)
-        trust = materialize(edges.join(shares, "pattern", "left").groupBy("instance").agg(
-            F.greatest(F.max("seed"), F.max(F.coalesce("share", F.lit(0.0)))).alias("trust")))
+    """Patterns that nearly always introduce identifiers, from ``pattern, instance, seed`` rows.
+
+    A pattern is not judged by the trust that its instances have from itself.
+    """
+    edges = seen.groupBy("pattern", "instance").agg(F.max(F.col("seed").cast("double")).alias("seed"))
+    known = edges.groupBy("instance").agg(F.max("seed").alias("seed"))
+    edges = materialize(edges.select("pattern", "instance").join(known, "instance"))
+    trusted = edges.withColumn("trust", F.col("seed"))
+    for turn in range(rounds):
+        shares = materialize(trusted.groupBy("pattern").agg(F.avg("trust").alias("share"), F.count("*").alias("instances")).where(F.col("instances") >= min_instances))
+        if turn == rounds - 1 or shares.isEmpty():
+            break
+        scored = edges.join(shares.select("pattern", "share"), "pattern", "left").withColumn("share", F.coalesce("share", F.lit(0.0)))
+        best = scored.groupBy("instance").agg(F.max(F.struct("share", "pattern")).alias("best"))
+        ranked = scored.join(best, "instance")
+        second = ranked.where(F.col("pattern") != F.col("best.pattern")).groupBy("instance").agg(F.max("share").alias("second"))
+        other = F.when(F.col("pattern") != F.col("best.pattern"), F.col("best.share")).otherwise(F.coalesce("second", F.lit(0.0)))
+        trusted = ranked.join(second, "instance", "left").select("pattern", "instance", F.greatest("seed", other).alias("trust"))
     return shares.where(F.col("share") >= min_share).select("pattern")
 
 
@@ -119,10 +170,22 @@ def find(docs: DataFrame) -> DataFrame:
     characters, ordered by kind as in ``KINDS`` and by start.
     """
     text = F.coalesce("text", F.lit(""))
-    read = materialize(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fixed_format_spans(text).alias("fixed"), contexts(text).alias("contexts")))
-    near = read.where(F.size("contexts") > 0).select("doc_id", "text_hash", "fixed", F.explode("contexts").alias("c")).select(
-        "doc_id", "text_hash", "c.*", F.exists("fixed", lambda s: (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start"))).alias("seed"))
-    learned = near.where("NOT seed").join(trusted_patterns(near), "pattern").groupBy("doc_id", "text_hash").agg(
+    read = materialize(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"), fixed_format_spans(text).alias("fixed")).select(
+        "doc_id", "text_hash", "fixed", seeds(F.col("text"), F.col("fixed")).alias("seeds"),
+        F.filter(contexts(F.col("text")), lambda c: ~_overlaps("fixed", c)).alias("contexts")))
+    edges = read.select(F.explode("seeds").alias("c"), F.lit(True).alias("seed")).unionByName(
+        read.select(F.explode("contexts").alias("c"), F.lit(False).alias("seed"))).select("c.pattern", "c.instance", "seed")
+    likely = materialize(trusted_patterns(edges))
+    spans = read.select(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"), "fixed").dropDuplicates(["of", "hash"])
+    texts = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"), "text").join(
+        spans, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash"))).drop("of", "hash")
+    if likely.isEmpty():
+        near = introduced(texts.limit(0), likely)
+    else:
+        near = materialize(introduced(texts, likely))
+        edges = edges.join(likely, "pattern", "left_anti").unionByName(near.select("pattern", "instance", "seed"))
+        likely = likely.join(trusted_patterns(edges), "pattern", "left_semi")
+    learned = near.where("NOT seed").join(likely, "pattern").groupBy("doc_id", "text_hash").agg(
         F.array_sort(F.collect_set(F.struct(F.lit("context").alias("kind"), "start", "end"))).alias("learned"))
     same = learned.withColumnsRenamed({"doc_id": "of", "text_hash": "hash"})
     return read.join(same, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")), "left").select(

@@ -205,6 +205,16 @@ def test_patterns_learned_from_known_identifiers_find_new_ones(spark):
     assert masked[29] == "Later the member number [context] was seen" and masked[0] == "Today the member number [ip] was seen"
 
 
+def test_patterns_are_learned_from_spaced_numbers_and_find_names(spark):
+    # made-up phone numbers and user names; "talked about" introduces plain words as often as numbers
+    known = [f"You can reach me under +1 (017) 555-77{i} or later we talked about +1 (018) 555-77{i}" for i in range(10, 40)]
+    plain = [f"Then they talked about {w}" for w in ("rain", "wind", "snow", "sun", "fog", "hail", "heat", "frost", "storms", "clouds")]
+    docs = table(spark, [*known, "Please reach Me  under jane_doe, thanks", *plain])
+    masked = {r.doc_id: r.text for r in personal_data.mask(docs).collect()}
+    assert masked[30] == "Please reach Me  under [context], thanks"
+    assert [masked[i] for i in range(31, 41)] == plain
+
+
 @pytest.mark.parametrize("text, steps", [
     ("mit", ["mit"]), ("mit or apache-2.0 and x", ["mit", "apache-2.0", "x", "and", "or"]), ("(a or b) with c", ["a", "b", "or", "c", "with"]),
     ("a and", None), ("(a", None), ("or a", None), ("", None), ("mit some prose", ["mit"])])
