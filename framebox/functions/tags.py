@@ -48,10 +48,15 @@ def tag_equals(tags: Column, key, value) -> Column:
     return F.coalesce(tag_value(tags, key) == _lit(value), F.lit(False))
 
 
+def remove_tag(tags: Column, key) -> Column:
+    """All entries but the one under ``key``; NULL tags stay NULL."""
+    return F.map_filter(tags, lambda k, _: k != _lit(key))
+
+
 def set_tag(tags: Column, key, value) -> Column:
     """Set one entry, replacing an old value and keeping all others; NULL tags stay NULL."""
     k, v = _lit(key), _lit(value)
-    merged = F.map_concat(F.map_filter(tags, lambda mk, _: mk != k), F.create_map(k, v))
+    merged = F.map_concat(remove_tag(tags, k), F.create_map(k, v))
     return F.when(tags.isNotNull(), merged)
 
 

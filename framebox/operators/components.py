@@ -47,7 +47,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     ``edges`` has columns ``u, v`` (undirected, self-loops ignored).
     """
-    e = materialize(edges.where(F.col("u") != F.col("v")).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
+    e = materialize(edges.where(F.col("u") != F.col("v")).select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
     # every round brings nodes closer to their root until only stars are left
     while not _is_star_forest(e):
         e = materialize(_small_star(_large_star(e)))

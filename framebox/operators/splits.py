@@ -225,6 +225,52 @@ def set_frame_tag(frames: DataFrame, select_key: str, select_value: str, key: st
     return frames.withColumn("partitions", F.when(chosen, T.set_tag(p, key, value)).otherwise(p))
 
 
+def _label_tags(namespaces: DataFrame, namespace: str):
+    """The labels of a tag-encoded namespace that a frame carries as keys; None if there is no such namespace."""
+    tag_encoded = ~F.coalesce(F.col("impl_version") == 2, F.lit(False))
+    found = namespaces.where((F.col("name") == namespace) & tag_encoded).select("labels").first()
+    if found is None:
+        return None
+    labels = F.array(*[F.lit(label) for label in dict.fromkeys(found["labels"]) if label is not None]).cast("array<string>")
+    return F.filter(labels, lambda label: F.map_contains_key("partitions", label))
+
+
+def convert_to_enum(frames: DataFrame, namespaces: DataFrame, namespace: str) -> DataFrame:
+    """Frames with ``namespace`` stored as one entry ``{namespace: label}`` instead of a key per label.
+
+    Frames with no label or several get no entry, and lose an old one. The label
+    keys stay, because other namespaces may use them. Nothing changes if the
+    namespace is not registered or an enum already.
+    """
+    carried = _label_tags(namespaces, namespace)
+    if carried is None:
+        return frames
+    p = F.col("partitions")
+    return frames.withColumn("partitions", F.when(F.size(carried) == 1, T.set_tag(p, namespace, carried[0])).otherwise(T.remove_tag(p, namespace)))
+
+
+def frames_with_several_labels(frames: DataFrame, namespaces: DataFrame, namespace: str) -> DataFrame:
+    """``frame_id, image, labels`` of frames that carry more than one label of a tag-encoded namespace."""
+    carried = _label_tags(namespaces, namespace)
+    labels = F.lit(None).cast("array<string>") if carried is None else carried
+    return frames.select(F.col("id").alias("frame_id"), "image", labels.alias("labels")).where(F.size("labels") > 1)
+
+
+def tag_table(frames: DataFrame) -> DataFrame:
+    """``tag_key, tag_value, frame_id, image``: one row per tag of every frame."""
+    return frames.select(F.explode("partitions").alias("tag_key", "tag_value"), F.col("id").alias("frame_id"), "image")
+
+
+def frames_with_tag(tag_rows: DataFrame, key: str, value: str | None = None) -> DataFrame:
+    """``frame_id, image`` of frames that carry a tag key, or a value under it.
+
+    On the stored ``frame_tags`` table both tests reach the Parquet reader,
+    which skips the files and row groups that hold other tags.
+    """
+    rows = tag_rows.where(F.col("tag_key") == key)
+    return (rows if value is None else rows.where(F.col("tag_value") == value)).select("frame_id", "image")
+
+
 def fold_letter(seed: int, name: str, frame_id, k: int):
     """A letter of ``A``.. for ``k`` folds, from a seeded hash of the frame id.
 

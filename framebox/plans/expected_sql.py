@@ -518,3 +518,89 @@ SELECT segment_id, a AS cov_11, b AS cov_12, d AS cov_22, l1 AS eigenvalue_1, l2
        CASE WHEN l1 = 0 THEN 0.0 ELSE sqrt(greatest(1 - l2 / l1, 0)) END AS eccentricity
 FROM e
 """
+
+
+_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+
+
+def footprint_boxes(rows: str, frames: str, keys: str) -> str:
+    """Boxes in geometry form from the usable rows of ``rows``, one per frame of ``frames`` with the row's image."""
+    return f"""
+WITH v AS (SELECT *, TRY_CAST(geometry AS JSON) AS g,
+                  CASE WHEN regexp_matches(trim(type_id), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(type_id) AS INTEGER) END AS class,
+                  regexp_matches(bounds_imcoords, '^ *{_DECIMAL} *, *{_DECIMAL} *, *{_DECIMAL} *, *{_DECIMAL} *$') AS four,
+                  list_transform(string_split(bounds_imcoords, ','), lambda x: TRY_CAST(trim(x) AS DOUBLE)) AS b
+           FROM {rows}),
+p AS (SELECT *, g ->> '$.type' AS gtype, TRY_CAST(g -> '$.coordinates' AS DOUBLE[][][]) AS rings FROM v)
+SELECT {keys}, p.class AS type_id, cat_id,
+       CASE WHEN four THEN {{'x1': b[1], 'y1': b[2], 'x2': b[3], 'y2': b[4]}} END AS bounds,
+       CASE WHEN gtype = 'Polygon' THEN {{'type': gtype, 'coordinates': rings}} END AS footprint
+FROM p JOIN {frames} f ON f.image = 'train_images/' || p.image_id
+WHERE (p.type_id IS NULL OR p.class IS NOT NULL) AND (bounds_imcoords IS NULL OR four)
+  AND (geometry IS NULL OR (gtype = 'Polygon' AND rings IS NOT NULL))
+"""
+
+
+REFRESH_CURRENT_BOXES = footprint_boxes(f"""
+  (SELECT DISTINCT * FROM annotations
+   QUALIFY feature_id IS NULL OR rank() OVER (
+     PARTITION BY feature_id
+     ORDER BY TRY_CAST(CASE WHEN ends_with(ingest_time, '+00') THEN replace(replace(ingest_time, '+00', ''), '/', '-') END AS TIMESTAMP) DESC NULLS LAST) = 1)
+""", "frames", "feature_id, f.id AS frame_id")
+
+RETIRE_MISSING_IMAGES = f"""
+SELECT id, image, class_label, ptr,
+  CASE WHEN partitions IS NOT NULL AND id IN (
+              SELECT frame_id FROM ({_PARTS}) WHERE 'file:/data/imagery/' || image_part NOT IN (SELECT path FROM image_listing))
+       THEN map_from_entries(list_filter(map_entries(partitions), lambda e: e.key <> 'active')) ELSE partitions END AS partitions
+FROM frames
+"""
+
+CONVERT_NAMESPACE_TO_ENUM = """
+WITH ns AS (SELECT labels FROM namespaces WHERE name = 'split' AND impl_version IS DISTINCT FROM 2),
+f AS (SELECT frames.*, ns.labels IS NOT NULL AS convert,
+             list_filter(list_distinct(ns.labels), lambda l: list_contains(map_keys(partitions), l)) AS carried
+      FROM frames LEFT JOIN ns ON true)
+SELECT id, image, class_label, ptr,
+  CASE WHEN partitions IS NULL OR NOT convert THEN partitions
+       ELSE map_from_entries(list_concat(
+              list_filter(map_entries(partitions), lambda e: e.key <> 'split'),
+              CASE WHEN len(carried) = 1 THEN [{'key': 'split', 'value': carried[1]}] ELSE [] END)) END AS partitions
+FROM f
+"""
+
+CLUSTER_TAGS_FOR_LOOKUP = """
+SELECT e.key AS tag_key, e.value AS tag_value, id AS frame_id, image
+FROM (SELECT id, image, unnest(map_entries(partitions)) AS e FROM frames)
+"""
+
+GEOLOCATE_SEGMENTS = """
+WITH b AS (SELECT frame_id, bounds AS b, flatten(footprint.coordinates) AS p FROM boxes
+           WHERE frame_id IS NOT NULL AND bounds.x1 IS NOT NULL AND bounds.y1 IS NOT NULL AND bounds.x2 IS NOT NULL
+             AND bounds.y2 IS NOT NULL AND len(flatten(footprint.coordinates)) > 0),
+e AS (SELECT frame_id, b, list_transform(p, lambda q: q[1]) AS lon, list_transform(p, lambda q: q[2]) AS lat FROM b),
+c AS (SELECT frame_id, least(b.x1, b.x2) AS x, list_min(lon) AS lon, least(b.y1, b.y2) AS y, list_max(lat) AS lat FROM e
+      UNION ALL SELECT frame_id, greatest(b.x1, b.x2), list_max(lon), greatest(b.y1, b.y2), list_min(lat) FROM e),
+f AS (SELECT frame_id, count(*) // 2 AS n, avg(x) AS mx, avg(lon) AS mlon, avg(y) AS my, avg(lat) AS mlat,
+             CASE WHEN min(x) < max(x) THEN regr_slope(lon, x) END AS sx, CASE WHEN min(y) < max(y) THEN regr_slope(lat, y) END AS sy
+      FROM c GROUP BY frame_id)
+SELECT s.id, s.frame_id, CAST(coalesce(n, 0) AS BIGINT) AS n_boxes,
+       mlon + sx * (centroid_abs_x - mx) AS lon, mlat + sy * (centroid_abs_y - my) AS lat
+FROM segment_inference s LEFT JOIN f ON f.frame_id = s.frame_id
+"""
+
+SUSPECT_SEGMENT_LABELS = """
+WITH s AS (SELECT id, frame_id, centroid_abs_x AS x, centroid_abs_y AS y, CAST(dcnn_feature AS DOUBLE[]) AS v FROM segment_inference
+           WHERE dcnn_name = 'convnet_c' AND len(dcnn_feature) = 32
+             AND len(list_filter(dcnn_feature, lambda e: e IS NOT NULL AND isfinite(e))) = 32),
+l AS (SELECT s.id, s.frame_id, s.v, b.type_id AS class FROM s JOIN boxes b ON b.frame_id = s.frame_id
+        AND bounds.x1 < x AND x < bounds.x2 AND bounds.y1 < y AND y < bounds.y2
+      QUALIFY row_number() OVER (PARTITION BY s.id ORDER BY (bounds.x2 - bounds.x1) * (bounds.y2 - bounds.y1), b.id) = 1),
+k AS (SELECT * FROM l WHERE class IS NOT NULL),
+m AS (SELECT class, list(m ORDER BY i) AS centre
+      FROM (SELECT class, i, avg(v[i]) AS m FROM k, generate_series(1, 32) AS g(i) GROUP BY class, i) GROUP BY class),
+d AS (SELECT k.id, k.frame_id, k.class, m.class AS other, list_distance(k.v, m.centre) AS d FROM k, m),
+n AS (SELECT id, frame_id, class, arg_min(other, (d, other)) AS nearest_class, min(d) AS nearest_distance,
+             min(d) FILTER (WHERE other = class) AS own_distance FROM d GROUP BY id, frame_id, class)
+SELECT id, frame_id, class AS class_label, nearest_class, own_distance, nearest_distance FROM n WHERE nearest_distance < own_distance
+"""

@@ -1,8 +1,10 @@
 """Query jobs: each takes ``(spark, root)``, reads the stored tables under ``root`` and returns a DataFrame.
 
 Parameters default to the values below; every job also accepts them as
-keyword arguments. Jobs only read; the writing pipelines live in
-``framebox.plans.pipelines``.
+keyword arguments. Jobs never change the tables under ``root``. Those that
+refresh or rewrite tables run the pipeline of that name from
+``framebox.plans.pipelines`` on a dataset of their own, below the checkpoint
+folder, which starts from the tables under ``root`` without copying them.
 """
 
 from __future__ import annotations
@@ -10,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framebox.operators import box_stats, catalog, lookup, quality, segments, spatial, splits
+from framebox.operators import box_stats, catalog, lookup, quality, segments, spatial, splits, stored_segments
+from framebox.session import work_dir
 from framebox.sources import annotations as ann
-from framebox.sources import geojson
-from framebox.sources.tables import read_class_labels_csv, read_table, table_path
+from framebox.sources import collection_files, geojson
+from framebox.sources.tables import attach, read_class_labels_csv, read_table, table_path
 
 # Query parameters: the image and class names the lookups use by default, the
 # point and window inside that image, and the dataset root of the file listing.
@@ -24,6 +27,7 @@ WINDOW = (500, 800, 1100, 1400)  # x from, x to, y from, y to
 DATASET_ROOT = "file:/data/imagery/"
 MODEL = "convnet_a"
 FOLD_NAMESPACE = "fold"
+STORED_MODEL = "convnet_c"  # the feature model of the stored segments
 
 
 def _t(spark: SparkSession, root: str, *names: str):
@@ -592,3 +596,82 @@ def segments_outside_catalog(spark, root) -> DataFrame:
 def import_reconciliation(spark, root, prefix: str = ann.DEFAULT_PREFIX) -> DataFrame:
     """Per delivered annotation file: rows, usable rows, boxes produced and rejected rows by reason."""
     return ann.import_reconciliation(*_t(spark, root, "annotations", "frames"), prefix)
+
+
+# ---- refreshes and rewrites, on a dataset that starts from the tables under root
+
+
+def _own_dataset(spark, root, *names: str) -> str:
+    own = work_dir(spark, "dataset")
+    attach(spark, own, root, names)
+    return own
+
+
+def refresh_dataset(spark, root, dataset_root: str = DATASET_ROOT, prefix: str = ann.DEFAULT_PREFIX) -> DataFrame:
+    """Catalog newly listed images and import the annotations waiting for them; returns the new boxes."""
+    from framebox.plans import pipelines
+
+    own = _own_dataset(spark, root, "frames", "boxes")
+    boxes = pipelines.refresh_dataset(spark, own, *_t(spark, root, "image_listing", "annotations"), dataset_root, prefix)
+    return boxes.select("image", "frame_id", "type_id", "cat_id", "bounds", "footprint")
+
+
+def refresh_current_boxes(spark, root, prefix: str = ann.DEFAULT_PREFIX) -> DataFrame:
+    """The box table rebuilt from the current version of every delivered feature."""
+    from framebox.plans import pipelines
+
+    boxes = pipelines.refresh_current_boxes(spark, _own_dataset(spark, root, "frames"), _t(spark, root, "annotations"), prefix)
+    return boxes.select("feature_id", "frame_id", "type_id", "cat_id", "bounds", "footprint")
+
+
+def export_annotations(spark, root) -> DataFrame:
+    """Boxes of catalogued frames as written to FeatureCollection files, one row each."""
+    from framebox.plans import pipelines
+
+    pipelines.export_annotations(spark, root, work_dir(spark, "export"))
+    return collection_files.exported_boxes(*_t(spark, root, "boxes", "frames"))
+
+
+def assign_scene_folds(spark, root, k: int = 5, name: str = "scene_fold", seed: int = 7) -> DataFrame:
+    """Cross-validation folds that never part images of one file or satellite scene."""
+    from framebox.plans import pipelines
+
+    return pipelines.assign_scene_folds(spark, _own_dataset(spark, root, "frames", "boxes", "namespaces"), k, name, seed)
+
+
+def convert_namespace_to_enum(spark, root, namespace: str = "split") -> DataFrame:
+    """Frames after a namespace changed from one tag key per label to a single enum entry."""
+    from framebox.plans import pipelines
+
+    own = _own_dataset(spark, root, "frames", "namespaces")
+    pipelines.convert_namespace_to_enum(spark, own, namespace)
+    return _t(spark, own, "frames")
+
+
+def retire_missing_images(spark, root, dataset_root: str = DATASET_ROOT) -> DataFrame:
+    """Frames after those with a file missing from the listing were taken out of use."""
+    from framebox.plans import pipelines
+
+    own = _own_dataset(spark, root, "frames")
+    pipelines.retire_missing_images(spark, own, _t(spark, root, "image_listing"), dataset_root)
+    return _t(spark, own, "frames")
+
+
+def cluster_tags_for_lookup(spark, root) -> DataFrame:
+    """All frame tags as rows, stored in an order that lets lookups by key or value read few files."""
+    from framebox.plans import pipelines
+
+    return pipelines.cluster_tags(spark, _own_dataset(spark, root, "frames"))
+
+
+# ---- stored segments
+
+
+def geolocate_segments(spark, root) -> DataFrame:
+    """Longitude and latitude of every stored segment, from the boxes of its image."""
+    return stored_segments.geolocate(*_t(spark, root, "segment_inference", "boxes"))
+
+
+def suspect_segment_labels(spark, root, model: str = STORED_MODEL) -> DataFrame:
+    """Stored segments whose feature vector looks more like another class than like that of the box around them."""
+    return stored_segments.suspect_labels(*_t(spark, root, "segment_inference", "boxes"), model)

@@ -1,9 +1,9 @@
-"""Writing pipelines: table creation, guarded loads, snapshots and the bootstrap entry point.
+"""Writing pipelines: table creation, guarded loads, refreshes, snapshots and the bootstrap entry point.
 
-A table is a Parquet folder under a tables root. Tables have no transactions,
-so every load is guarded by an emptiness check, writes go to paths the same
-plan does not read, and changed tables are written as new snapshots next to
-the old ones rather than overwritten in place.
+Loads write new folders, check the declared column rules on them and publish
+all tables they change in one step (see ``framebox.sources.tables``). A load
+that stops earlier changes nothing and simply runs again. Changed copies meant
+for other places are written as snapshots, never over existing data.
 """
 
 from __future__ import annotations
@@ -15,12 +15,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framebox import schemas
-from framebox.operators import catalog, quality, segments, splits
+from framebox.functions import tags as T
+from framebox.operators import catalog, quality, scenes, segments, splits
+from framebox.operators.numbering import dense_number, number_in_order
+from framebox.session import stored
 from framebox.sources import annotations as ann
-from framebox.sources.tables import append, conform, create_table_if_absent, is_empty, read_table, table_path
+from framebox.sources import collection_files, geojson
+from framebox.sources.tables import (
+    append, conform, create_table_if_absent, is_empty, publish, read_staged, read_table, stage, table_path,
+)
 
 CATALOG_TABLES = ("frames", "boxes", "class_labels", "namespaces")
-REJECTED_ANNOTATIONS = schemas.ANNOTATIONS + ", reason string"
+REJECTED_ANNOTATIONS = schemas.REJECTED_ANNOTATIONS
+
+
+def load(spark: SparkSession, tables_root: str, tables: dict[str, DataFrame], replace: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Add rows to several tables in one step, or make them the whole table for names in ``replace``.
+
+    Broken column rules raise :class:`ValidationError` before anything is
+    published. Returns the rows as stored, with any further columns they had.
+    """
+    folders = {name: stage(tables_root, name, df) for name, df in tables.items()}
+    rows = {name: read_staged(spark, tables_root, folder) for name, folder in folders.items()}
+    if any(rule[0] in rows for rule in quality.COLUMN_RULES):
+        require_valid_columns(rows)
+    publish(spark, tables_root, folders, replace)
+    return rows
 
 
 def create_missing_tables(spark: SparkSession, tables_root: str, names: Sequence[str] = CATALOG_TABLES) -> list[str]:
@@ -29,28 +49,23 @@ def create_missing_tables(spark: SparkSession, tables_root: str, names: Sequence
 
 
 def load_catalog_if_empty(spark: SparkSession, tables_root: str, listing: DataFrame, dataset_root: str, now: dt.datetime | None = None) -> bool:
-    """First catalog load: frames from the listing and the ``active`` namespace, only when ``frames`` is empty.
-
-    The registry row is written before the frames, so a crash between the two
-    leaves an empty catalog that the next run loads again.
-    """
-    frames_path = table_path(tables_root, "frames")
-    if not is_empty(spark, frames_path, schemas.FRAMES):
+    """First catalog load: frames from the listing and the ``active`` namespace, only when ``frames`` is empty."""
+    if not read_table(spark, tables_root, "frames").isEmpty():
         return False
+    tables = {"frames": catalog.build_catalog(listing, dataset_root)}
     registry = read_table(spark, tables_root, "namespaces")
     if registry.where(F.col("name") == "active").isEmpty():
         new = splits.register_namespace(registry, "active", ["active"], True, None, created_on=now)
-        append(new.where(F.col("name") == "active"), table_path(tables_root, "namespaces"), schemas.NAMESPACES)
-    append(catalog.build_catalog(listing, dataset_root), frames_path, schemas.FRAMES)
+        tables["namespaces"] = new.where(F.col("name") == "active")
+    load(spark, tables_root, tables)
     return True
 
 
 def load_class_labels_if_empty(spark: SparkSession, tables_root: str, class_labels: DataFrame) -> bool:
     """Fill the class list from ``class_labels`` (``id, label_name, label_name_long``), only when it is empty."""
-    path = table_path(tables_root, "class_labels")
-    if not is_empty(spark, path, schemas.CLASS_LABELS):
+    if not read_table(spark, tables_root, "class_labels").isEmpty():
         return False
-    append(class_labels, path, schemas.CLASS_LABELS)
+    load(spark, tables_root, {"class_labels": class_labels})
     return True
 
 
@@ -71,13 +86,12 @@ def import_boxes_if_empty(spark: SparkSession, tables_root: str, annotations: Da
     use go to the table ``rejected_annotations`` with the reason. Boxes are
     written last, so a load that stopped earlier starts over.
     """
-    boxes_path = table_path(tables_root, "boxes")
-    if not is_empty(spark, boxes_path, schemas.BOXES):
+    if not read_table(spark, tables_root, "boxes").isEmpty():
         return None
     frames = read_table(spark, tables_root, "frames")
     rejected = ann.quarantine(annotations, frames, prefix, geometry_form=True)
     set_aside(spark, rejected, table_path(tables_root, "rejected_annotations"), REJECTED_ANNOTATIONS)
-    append(ann.import_box_geometries(annotations, frames, prefix), boxes_path, schemas.BOXES)
+    load(spark, tables_root, {"boxes": ann.import_box_geometries(annotations, frames, prefix)})
     return read_table(spark, tables_root, "boxes").count()
 
 
@@ -102,16 +116,117 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 
 def append_new_frames(spark: SparkSession, tables_root: str, listing: DataFrame, dataset_root: str) -> int:
     """Upsert the catalog with uncovered listed files; returns the number of frames appended."""
-    frames = read_table(spark, tables_root, "frames")
-    new = catalog.catalog_new_images(frames, listing, dataset_root)
+    new = catalog.catalog_new_images(read_table(spark, tables_root, "frames"), listing, dataset_root)
     staged = new.cache()
     n = staged.count()
     if n:
-        append(staged, table_path(tables_root, "frames"), schemas.FRAMES)
+        load(spark, tables_root, {"frames": staged})
     staged.unpersist()
     return n
 
 
+def _next_box_id(spark: SparkSession, tables_root: str) -> int:
+    return read_table(spark, tables_root, "boxes").agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
+
+
+def refresh_dataset(spark: SparkSession, tables_root: str, listing: DataFrame, annotations: DataFrame, dataset_root: str, prefix: str = ann.DEFAULT_PREFIX) -> DataFrame:
+    """Catalog newly listed images and import the annotations that were waiting for them.
+
+    New frames, their boxes and the rejected rows appear together, so a run that
+    stopped anywhere can be repeated, and a repeated run finds nothing to do.
+    Only rows of new images are parsed. Returns the new boxes with their ``image``.
+    """
+    frames = stage(tables_root, "frames", catalog.catalog_new_images(read_table(spark, tables_root, "frames"), listing, dataset_root))
+    new = read_staged(spark, tables_root, frames)
+    image = F.concat(F.lit(prefix), F.col("image_id"))
+    images = ann.broadcast_if_bounded(new.select("image"), ann.MAX_BROADCAST_FRAMES)
+    waiting = annotations.withColumn("image", image).join(images, "image", "left_semi")
+    rows = stored(ann.validated(waiting, geometry_form=True), "checked")
+    boxes = catalog_numbering(ann.footprint_boxes(rows, new, prefix, "image"), _next_box_id(spark, tables_root))
+    folders = {"boxes": stage(tables_root, "boxes", boxes), "rejected_annotations": stage(tables_root, "rejected_annotations", ann.invalid_rows(rows))}
+    added = read_staged(spark, tables_root, folders["boxes"])
+    require_valid_columns({"frames": new, "boxes": added})
+    publish(spark, tables_root, folders | {"frames": frames})
+    return added
+
+
+def refresh_current_boxes(spark: SparkSession, tables_root: str, annotations: DataFrame, prefix: str = ann.DEFAULT_PREFIX) -> DataFrame:
+    """Replace the box table by the current version of every delivered feature.
+
+    The table and the rejected rows switch in one step. Ids follow the order of
+    the rows' values, so a second run over the same deliveries gives every box
+    the same id. Returns the boxes with their ``feature_id``.
+    """
+    rows = stored(ann.validated(ann.current_versions(annotations), geometry_form=True), "checked")
+    boxes = ann.footprint_boxes(rows, read_table(spark, tables_root, "frames"), prefix, "feature_id")
+    tables = {"boxes": number_in_order(boxes, boxes.columns, "id", 1), "rejected_annotations": ann.invalid_rows(rows)}
+    return load(spark, tables_root, tables, replace=list(tables))["boxes"]
+
+
+def import_collection_file(spark: SparkSession, tables_root: str, path: str, prefix: str = ann.DEFAULT_PREFIX) -> DataFrame:
+    """Add the features of FeatureCollection files of any size to the box table, and set rejected ones aside.
+
+    Returns the new boxes with their ``feature_id``. A file that is cut off
+    raises ``ValueError`` and changes nothing.
+    """
+    rows = stored(ann.validated(collection_files.read_features(spark, path), geometry_form=True), "checked")
+    boxes = ann.footprint_boxes(rows, read_table(spark, tables_root, "frames"), prefix, "feature_id")
+    boxes = catalog_numbering(boxes, _next_box_id(spark, tables_root))
+    return load(spark, tables_root, {"boxes": boxes, "rejected_annotations": ann.invalid_rows(rows)})["boxes"]
+
+
+def export_annotations(spark: SparkSession, tables_root: str, folder: str) -> DataFrame:
+    """Write the boxes of catalogued frames as FeatureCollection files; returns the boxes left out for lack of a frame."""
+    frames, boxes = read_table(spark, tables_root, "frames"), read_table(spark, tables_root, "boxes")
+    rows = collection_files.exported_boxes(boxes, frames)
+    collection_files.write_collections(rows.withColumnRenamed("box_id", "feature_id").drop("frame_id"), folder)
+    return boxes.join(frames.select(F.col("id").alias("frame_id")), "frame_id", "left_anti").select(boxes.columns)
+
+
+def assign_scene_folds(spark: SparkSession, tables_root: str, k: int, name: str, seed: int) -> DataFrame:
+    """Tag every frame with a fold that keeps images of one scene together, and register the namespace ``name``.
+
+    Both tables switch in one step; a name already registered raises
+    ``ValueError`` first. Returns ``frame_id, group_id, fold``.
+    """
+    registry = splits.register_namespace(read_table(spark, tables_root, "namespaces"), name, splits.fold_labels(k), True, 2)
+    frames = read_table(spark, tables_root, "frames")
+    folds = scenes.scene_folds(frames, read_table(spark, tables_root, "boxes"), k, seed)
+    tagged = frames.join(folds.withColumnRenamed("frame_id", "id"), "id")
+    tagged = tagged.withColumn("partitions", T.set_tag(F.col("partitions"), name, F.col("fold")))
+    tables = {"frames": tagged, "namespaces": registry}
+    return load(spark, tables_root, tables, replace=list(tables))["frames"].select(F.col("id").alias("frame_id"), "group_id", "fold")
+
+
+def convert_namespace_to_enum(spark: SparkSession, tables_root: str, namespace: str) -> DataFrame:
+    """Switch a namespace from the tag to the enum encoding, in frame tags and registry at once.
+
+    Returns the frames that carry several of its labels and so are left without
+    one. Nothing changes if the namespace is unknown or an enum already.
+    """
+    frames, registry = read_table(spark, tables_root, "frames"), read_table(spark, tables_root, "namespaces")
+    version = F.when(F.col("name") == namespace, 2).otherwise(F.col("impl_version"))
+    several = splits.frames_with_several_labels(frames, registry, namespace)
+    tables = {"frames": splits.convert_to_enum(frames, registry, namespace), "namespaces": registry.withColumn("impl_version", version)}
+    load(spark, tables_root, tables, replace=list(tables))
+    return several
+
+
+def retire_missing_images(spark: SparkSession, tables_root: str, listing: DataFrame, dataset_root: str) -> DataFrame:
+    """Take frames out of use if one of their image files is not listed; returns the frames retired by this run."""
+    frames = read_table(spark, tables_root, "frames")
+    kept = load(spark, tables_root, {"frames": catalog.retire_missing(frames, listing, dataset_root)}, replace=["frames"])["frames"]
+    inactive = kept.where(~T.is_active(F.col("partitions"))).select("id")
+    return frames.where(T.is_active(F.col("partitions"))).join(inactive, "id", "left_semi")
+
+
+def cluster_tags(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Write the table ``frame_tags`` anew: all tags, sorted so that a lookup by key or value reads few files."""
+    tags = splits.tag_table(read_table(spark, tables_root, "frames"))
+    ordered = quality.clustered_layout(tags, ["tag_key", "tag_value", "frame_id"])
+    return load(spark, tables_root, {"frame_tags": ordered}, replace=["frame_tags"])["frame_tags"]
+
+
 def register_namespace(spark: SparkSession, tables_root: str, snapshot_path: str, name: str, labels: Sequence[str], summary: bool, impl_version: int | None, reference: str | None = None) -> None:
     """Write the registry with one more namespace as a new snapshot; a repeated name fails before writing."""
     current = read_table(spark, tables_root, "namespaces")
@@ -171,8 +286,6 @@ def import_geojson_uploads(spark: SparkSession, docs: DataFrame, frames: DataFra
     already imported for a frame is not imported again. Returns the number of
     rows imported.
     """
-    from framebox.sources import geojson
-
     ddl = "id bigint, doc_id bigint, feature_pos int, frame_id bigint, type_id int, cat_id string, bounds array<int>, footprint_wkt string"
     create_table_if_absent(spark, boxes_path, ddl)
     unreadable = geojson.unreadable_docs(docs).select("doc_id", F.lit(None).cast("int").alias("feature_pos"), F.lit(None).cast("string").alias("image_id"), F.lit("unreadable").alias("reason"))
@@ -190,8 +303,6 @@ def import_geojson_uploads(spark: SparkSession, docs: DataFrame, frames: DataFra
 
 def catalog_numbering(df: DataFrame, start) -> DataFrame:
     """Gap-free ``id`` from ``start`` over rows of ``df`` (one bucket)."""
-    from framebox.operators.numbering import dense_number
-
     return dense_number(df.withColumn("_bucket", F.lit(0)), "_bucket", "id", start).drop("_bucket")
 
 

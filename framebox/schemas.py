@@ -21,6 +21,12 @@ ANNOTATIONS = (
 GEOJSON_DOCS = "doc_id bigint, file_name string, body string"
 SEGMENT_PIXELS = "frame_id bigint, size_class int, segment_id bigint, x int, y int"
 SEGMENT_FEATURES = "frame_id bigint, size_class int, segment_id bigint, dcnn_name string, feature array<float>"
+SEGMENT_INFERENCE = (
+    "id bigint, frame_id bigint, size_class int, area float, centroid_abs_x int, centroid_abs_y int, "
+    "dcnn_name string, dcnn_feature array<float>"
+)
+FRAME_TAGS = "tag_key string, tag_value string, frame_id bigint, image string"
+REJECTED_ANNOTATIONS = ANNOTATIONS + ", reason string"
 
 # Boxes in array form, as the annotation import writes them.
 BOXES_ARRAY_FORM = "id bigint, frame_id bigint, type_id int, cat_id string, bounds array<int>, footprint_wkt string"
@@ -41,6 +47,9 @@ TABLES = {
     "geojson_docs": GEOJSON_DOCS,
     "segment_pixels": SEGMENT_PIXELS,
     "segment_features": SEGMENT_FEATURES,
+    "segment_inference": SEGMENT_INFERENCE,
+    "frame_tags": FRAME_TAGS,
+    "rejected_annotations": REJECTED_ANNOTATIONS,
 }
 
 ANNOTATION_COLUMNS = [c.split()[0] for c in ANNOTATIONS.split(", ")]

@@ -61,6 +61,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as a Parquet table below the checkpoint root and read back.
+
+    For large intermediate rows that several steps read, each only some columns of.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
 

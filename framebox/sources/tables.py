@@ -1,29 +1,102 @@
 """Readers and writers for the stored tables.
 
-Every table is one Parquet dataset named ``<root>/<name>.parquet``. Reads use
-the declared schema, so a scan never infers types and column pruning and
-filter pushdown reach the Parquet reader.
+A table is the Parquet dataset ``<root>/<name>.parquet``, until a load is
+published under ``root``. From then on the journal ``<root>/journal.parquet``
+says which folders make up each table. A load writes its rows to new folders
+first and then appends one journal row, a single file, so several tables change
+in one step: readers see all of a load or nothing of it, and a load that
+crashed leaves only folders that no journal row names. One writer at a time is
+assumed.
+
+Reads use the declared schema, so a scan never infers types and column pruning
+and filter pushdown reach the Parquet reader.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framebox import schemas
 
+JOURNAL = "version bigint, tables map<string,array<string>>"
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def _journal_row(spark: SparkSession, root: str) -> tuple[int, dict[str, list[str]]]:
+    path = table_path(root, "journal")
+    if not table_exists(spark, path):
+        return 0, {}
+    last = spark.read.schema(JOURNAL).parquet(path).orderBy(F.desc("version")).first()
+    return (last["version"], last["tables"]) if last else (0, {})
+
+
+def _located(root: str, folder: str) -> str:
+    """Folders below ``root`` are stored relative to it, so that a dataset can be moved."""
+    return folder if folder.startswith("/") or ":" in folder else f"{root.rstrip('/')}/{folder}"
+
+
+def table_folders(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The folders that make up a table now."""
+    folders = _journal_row(spark, root)[1].get(name)
+    return [_located(root, f) for f in folders] if folders else [table_path(root, name)]
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one stored table with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    return spark.read.schema(schemas.TABLES[name]).parquet(*table_folders(spark, root, name))
+
+
+def stage(root: str, name: str, df: DataFrame) -> str:
+    """Write rows for a table to a new folder that no reader sees yet; returns its name for :func:`publish`.
+
+    Missing columns become NULL. Columns that the table does not declare are
+    kept in the folder, where readers of the table ignore them.
+    """
+    folder = f"loads/{name}-{uuid.uuid4().hex}"
+    extra = [c for c in df.columns if c not in column_names(df.sparkSession, schemas.TABLES[name])]
+    conform(df, schemas.TABLES[name], extra).write.parquet(f"{root.rstrip('/')}/{folder}")
+    return folder
+
+
+def read_staged(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    return spark.read.parquet(_located(root, folder))
+
+
+def publish(spark: SparkSession, root: str, folders: dict[str, str], replace: Collection[str] = ()) -> None:
+    """Make staged folders part of their tables, all in one step.
+
+    Tables named in ``replace`` then consist of the new folder alone; the old
+    folders stay on disk for readers that still use them.
+    """
+    version, tables = _journal_row(spark, root)
+    for name, folder in folders.items():
+        old = tables.get(name) or ([f"{name}.parquet"] if table_exists(spark, table_path(root, name)) else [])
+        tables[name] = [folder] if name in replace else [*old, folder]
+    spark.createDataFrame([(version + 1, tables)], JOURNAL).coalesce(1).write.mode("append").parquet(table_path(root, "journal"))
+
+
+def attach(spark: SparkSession, root: str, source: str, names: Collection[str]) -> None:
+    """Start a dataset under ``root`` from the tables of another one, without copying them.
+
+    Later loads under ``root`` leave ``source`` as it is.
+    """
+    tables = {n: table_folders(spark, source, n) for n in names}
+    spark.createDataFrame([(1, tables)], JOURNAL).coalesce(1).write.parquet(table_path(root, "journal"))
+
+
+def column_names(spark: SparkSession, ddl: str) -> list[str]:
+    return spark.createDataFrame([], ddl).columns
 
 
-def conform(df: DataFrame, ddl: str) -> DataFrame:
-    """Align ``df`` to a table schema: missing columns become NULL, others are cast."""
+def conform(df: DataFrame, ddl: str, extra: Collection[str] = ()) -> DataFrame:
+    """Align ``df`` to a table schema: missing columns become NULL, others are cast; ``extra`` columns follow unchanged."""
     spark = df.sparkSession
     target = spark.createDataFrame([], ddl).schema
     cols = []
@@ -32,7 +105,7 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *extra)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "frames", "boxes", "class_labels", "namespaces", "image_listing", "annotations",
-    "geojson_docs", "segment_pixels", "segment_features",
+    "geojson_docs", "segment_pixels", "segment_features", "segment_inference",
 ]
 
 
@@ -91,6 +91,13 @@ def sort_key(row):
     return tuple((x is None, repr(x)) for x in row)
 
 
+def same(a, b) -> bool:
+    """Equal, or floats that rounding has put one unit of the ninth digit apart."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(same, a, b))
+    return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1.01e-8))
+
+
 def assert_same_rows(df, root, sql, ordered=False):
     srows = spark_rows(df)
     cols, drows = duck_rows(root, sql, df.schema)
@@ -99,4 +106,4 @@ def assert_same_rows(df, root, sql, ordered=False):
         srows, drows = sorted(srows, key=sort_key), sorted(drows, key=sort_key)
     assert len(srows) == len(drows), f"{len(srows)} spark rows vs {len(drows)} duckdb rows"
     for a, b in zip(srows, drows):
-        assert a == b, f"spark {a}\nduckdb {b}"
+        assert same(a, b), f"spark {a}\nduckdb {b}"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from framebox.functions import arrays, tags
 from framebox.operators import catalog
-from framebox.sources import geojson
+from framebox.sources import annotations, geojson
 from framebox.sources.tables import read_class_labels_csv
 
 FEATURE = {
@@ -61,9 +61,11 @@ def test_repeated_members_and_odd_bodies(spark):
         '{"name": "a", "name": "b", "features": [%s, %s, null]}' % (feature % point, feature % '"Point"'),
         "[1, 2]", "7", '{"features": {}}', '{"features": null}', "{}",
         '{"features": [%s' % (feature % point), '{"features": [{"a": 1}, {"a"', "", None,
+        # two collections in one file, as a careless concatenation leaves them
+        '{"features": [%s]}{"features": []}' % (feature % point), '{"features": [%s]}, {"features": []}' % (feature % point),
     ]
     docs = spark.createDataFrame([(i, f"{i}.json", b) for i, b in enumerate(bodies)], "doc_id bigint, file_name string, body string")
-    assert sorted(r["doc_id"] for r in geojson.unreadable_docs(docs).collect()) == [6, 7, 8, 9]
+    assert sorted(r["doc_id"] for r in geojson.unreadable_docs(docs).collect()) == [6, 7, 8, 9, 10, 11]
     seen = geojson.validated_features(docs).orderBy("doc_id", "feature_pos").collect()
     assert [(r["doc_id"], r["feature_pos"], r["image_id"], r["type_id"], r["footprint_wkt"], r["_reason"]) for r in seen] == [
         (0, 0, "1.tif", 73, "POINT(1.5 2)", None),
@@ -72,6 +74,16 @@ def test_repeated_members_and_odd_bodies(spark):
     ]
 
 
+def test_geometry_followed_by_other_text_is_rejected(spark):
+    # made up for the test: the same polygon alone, and with text after it
+    polygon = json.dumps(FEATURE["geometry"])
+    rows = spark.createDataFrame([(1, polygon), (2, polygon + " x"), (3, polygon + "," + polygon), (4, polygon + polygon)], "feature_id bigint, geometry string")
+    rows = rows.select("*", *[F.lit(None).cast("string").alias(c) for c in ("type_id", "bounds_imcoords")])
+    for geometry_form in (False, True):
+        checked = annotations.validated(rows, geometry_form=geometry_form).orderBy("feature_id").collect()
+        assert [r["_reason"] for r in checked] == [None, "bad_geometry", "bad_geometry", "bad_geometry"]
+
+
 def test_class_labels_csv(spark, scratch_dir):
     path = os.path.join(scratch_dir, "labels.csv")
     with open(path, "w") as fh:
