@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framebox.llm import bpe, licenses, mixing, ngrams, personal_data, quality, repeats, simhash, toxicity, vector_links
+from framebox.llm import bpe, licenses, mixing, ngrams, personal_data, quality, repeats, secret_scan, simhash, toxicity, vector_links
 from framebox.session import work_dir
 from framebox.sources.tables import table_path
 
@@ -74,3 +74,8 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats 50 bytes of an earlier one, and a digest of the rest."""
     cut = repeats.remove_repeats(_table(spark, root, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds passwords, keys or tokens: counts by known form, a digest of these, and all spans."""
+    return secret_scan.summarize(secret_scan.find_secrets(_table(spark, root, "documents")))
