@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framebox.llm import bpe, licenses, mixing, ngrams, personal_data, quality, repeats, secret_scan, simhash, toxicity, vector_links
+from framebox.llm import bpe, licenses, mixing, ngrams, personal_data, quality, repeats, secret_scan, simhash, token_alignment, toxicity, vector_links
 from framebox.session import work_dir
 from framebox.sources.tables import table_path
 
@@ -79,3 +79,10 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Where every document holds passwords, keys or tokens: counts by known form, a digest of these, and all spans."""
     return secret_scan.summarize(secret_scan.find_secrets(_table(spark, root, "documents")))
+
+
+def token_alignment_counts(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document; ``tokenizers`` is their folder, by default TOKENIZER_DIR."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    paths = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align(_table(spark, root, "documents"), *paths)
