@@ -172,6 +172,11 @@ def is_held_out(doc_id: str = "doc_id", folds: int = 5):
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> Model:
-    """Fit the model to the labelled documents that are not held out (``labels`` has ``doc_id, toxic``)."""
+    """Fit the model to the labelled documents that are not held out (``labels`` has ``doc_id, toxic``).
+
+    Of more than ``max_documents`` labels, the ones with the smallest hashes
+    are used. They are chosen before any text is read.
+    """
     known = labels.where("toxic IS NOT NULL").where(~is_held_out()).select("doc_id", "toxic")
-    return train(docs.select("doc_id", "text").join(known, "doc_id"), max_documents)
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_documents)
+    return train(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), max_documents)
