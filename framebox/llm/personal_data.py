@@ -32,6 +32,8 @@ FORMATS = {
 _SIGNS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 # long hexadecimal strings, the format of access keys
 KEY = r"(?<![0-9A-Za-z])(?=[a-f]*+[0-9])(?=[0-9]*+[a-f])[0-9a-f]{32,}+(?![0-9A-Za-z])"
+# Texts that hold a pattern, or spans learned from one, are broadcast up to this many rows (some 20 MB)
+MAX_BROADCAST_ROWS = 200_000
 KINDS = (*FORMATS, "key", "context")
 # two words, then a word of five or more characters with a digit
 CONTEXT = r"(?<!\S)[^\s0-9]{1,40}+\s++[^\s0-9]{1,40}+\s++(?=[^\s0-9]*+[0-9])\S{5,200}"
@@ -119,12 +121,33 @@ def _overlaps(fixed: str, c: Column) -> Column:
     return F.exists(fixed, lambda s: (s["start"] < c["end"]) & (s["end"] > c["start"]))
 
 
-def introduced(docs: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Whatever follows ``patterns`` in ``docs`` (``doc_id, text_hash, text, fixed``), as ``doc_id, text_hash, pattern, instance, start, end, seed``."""
+def _pairs(words: Column) -> Column:
+    return F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+
+
+def telling_patterns(docs: DataFrame, edges: DataFrame, likely: DataFrame, min_share: float = 0.4) -> DataFrame:
+    """Those of the ``likely`` patterns whose distinct next words in all ``docs`` are identifiers in ``min_share`` of cases.
+
+    Ordinary word pairs that happen to precede an identifier now and then drop
+    out here, before texts are searched for what exactly follows. Only pairs and
+    hashes of words leave the texts.
+    """
     words = F.split(F.lower("text"), r"\s+")
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
-    held = docs.select(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"), F.explode(F.array_distinct(pairs)).alias("pattern")).join(
+    follows = F.zip_with(_pairs(words), F.slice(words, 3, F.size(words)), lambda p, w: F.struct(p.alias("pattern"), F.xxhash64(w).alias("next")))
+    near = docs.select(F.explode(follows).alias("f")).select("f.*").join(broadcast_if_bounded(likely, 1 << 20), "pattern")
+    followers = near.distinct().groupBy("pattern").agg(F.count(F.lit(1)).alias("followers"))
+    identifiers = edges.distinct().groupBy("pattern").agg(F.count_distinct("instance").alias("identifiers"))
+    return followers.join(identifiers, "pattern").where(F.col("identifiers") >= min_share * F.col("followers")).select("pattern")
+
+
+def introduced(docs: DataFrame, fixed: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Whatever follows ``patterns`` in ``docs`` (``doc_id, text_hash, text``), as ``doc_id, text_hash, pattern, instance, start, end, seed``.
+
+    ``fixed`` has the spans of known formats as ``of, hash, fixed``.
+    """
+    held = docs.select(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"), F.explode(F.array_distinct(_pairs(F.split(F.lower("text"), r"\s+")))).alias("pattern")).join(
         broadcast_if_bounded(patterns, 1 << 20), "pattern").distinct()
+    held = broadcast_if_bounded(materialize(held), MAX_BROADCAST_ROWS)
     found = docs.join(held, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")))
     # lower-cased words hold no \\E, which would end the quotation
     pattern = F.concat(F.lit(r"(?iu)(?<!\S)\Q"), F.array_join(F.split("pattern", " "), r"\E\s++\Q"), F.lit(r"\E\s++" + _FOLLOWING))
@@ -135,8 +158,9 @@ def introduced(docs: DataFrame, patterns: DataFrame) -> DataFrame:
         start = m["end"] - F.length(rest)
         return F.struct(core.alias("instance"), start.alias("start"), (start + F.length(core)).alias("end"))
 
-    return found.select("doc_id", "text_hash", "fixed", "pattern", F.explode(F.transform(matches(F.col("text"), pattern), told)).alias("c")).where(
-        "c.instance != ''").select("doc_id", "text_hash", "pattern", "c.*", _overlaps("fixed", F.col("c")).alias("seed"))
+    near = found.select("doc_id", "text_hash", "pattern", F.explode(F.transform(matches(F.col("text"), pattern), told)).alias("c")).where("c.instance != ''")
+    return near.join(fixed, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash"))).select(
+        "doc_id", "text_hash", "pattern", "c.*", _overlaps("fixed", F.col("c")).alias("seed"))
 
 
 def trusted_patterns(seen: DataFrame, rounds: int = 3, min_share: float = 0.8, min_instances: int = 5) -> DataFrame:
@@ -161,34 +185,53 @@ def trusted_patterns(seen: DataFrame, rounds: int = 3, min_share: float = 0.8, m
     return shares.where(F.col("share") >= min_share).select("pattern")
 
 
-def find(docs: DataFrame) -> DataFrame:
-    """Spans of personal data in every row of ``docs`` (``doc_id, text``).
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
-    Returns ``doc_id``, ``text_hash``, ``base`` (spans of the fixed formats
-    email, ip, card and phone) and ``spans`` (these, access keys, and what
-    trusted patterns introduce), each an array of ``kind, start, end`` in
-    characters, ordered by kind as in ``KINDS`` and by start.
-    """
+
+def _known_formats(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, fixed`` of every row, with the ``seeds`` and ``contexts`` to learn from."""
     text = F.coalesce("text", F.lit(""))
-    read = materialize(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"), fixed_format_spans(text).alias("fixed")).select(
+    return materialize(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"), fixed_format_spans(text).alias("fixed")).select(
         "doc_id", "text_hash", "fixed", seeds(F.col("text"), F.col("fixed")).alias("seeds"),
         F.filter(contexts(F.col("text")), lambda c: ~_overlaps("fixed", c)).alias("contexts")))
+
+
+def learned_spans(docs: DataFrame, read: DataFrame) -> DataFrame:
+    """What trusted patterns introduce beyond the known formats: ``of, hash, learned``, one row per text that holds any.
+
+    ``read`` is the result of :func:`_known_formats`. Texts are searched once for
+    the patterns that remain, and never shuffled unless very many hold one.
+    """
     edges = read.select(F.explode("seeds").alias("c"), F.lit(True).alias("seed")).unionByName(
         read.select(F.explode("contexts").alias("c"), F.lit(False).alias("seed"))).select("c.pattern", "c.instance", "seed")
+    texts = _texts(docs)
     likely = materialize(trusted_patterns(edges))
-    spans = read.select(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"), "fixed").dropDuplicates(["of", "hash"])
-    texts = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"), "text").join(
-        spans, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash"))).drop("of", "hash")
+    if not likely.isEmpty():
+        likely = materialize(telling_patterns(texts, edges, likely))
+    fixed = read.select(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"), "fixed").where("hash IS NOT NULL").dropDuplicates(["of", "hash"])
     if likely.isEmpty():
-        near = introduced(texts.limit(0), likely)
+        near = introduced(texts.limit(0), fixed, likely)
     else:
-        near = materialize(introduced(texts, likely))
+        near = materialize(introduced(texts, fixed, likely))
         edges = edges.join(likely, "pattern", "left_anti").unionByName(near.select("pattern", "instance", "seed"))
         likely = likely.join(trusted_patterns(edges), "pattern", "left_semi")
-    learned = near.where("NOT seed").join(likely, "pattern").groupBy("doc_id", "text_hash").agg(
+    return near.where("NOT seed").join(likely, "pattern").groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash")).agg(
         F.array_sort(F.collect_set(F.struct(F.lit("context").alias("kind"), "start", "end"))).alias("learned"))
-    same = learned.withColumnsRenamed({"doc_id": "of", "text_hash": "hash"})
-    return read.join(same, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")), "left").select(
+
+
+def find(docs: DataFrame) -> DataFrame:
+    """Spans of personal data in every row of ``docs`` (``doc_id, text``).
+
+    Returns ``doc_id``, ``text_hash``, ``base`` (spans of the fixed formats
+    email, ip, card and phone) and ``spans`` (these, access keys, and what
+    trusted patterns introduce), each an array of ``kind, start, end`` in
+    characters, ordered by kind as in ``KINDS`` and by start. A NULL or empty
+    text has no spans.
+    """
+    read = _known_formats(docs)
+    learned = broadcast_if_bounded(materialize(learned_spans(docs, read)), MAX_BROADCAST_ROWS)
+    return read.join(learned, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")), "left").select(
         "doc_id", "text_hash", F.filter("fixed", lambda s: s["kind"] != "key").alias("base"),
         F.concat("fixed", F.coalesce("learned", F.array().cast(_SPAN))).alias("spans"))
 
@@ -202,11 +245,18 @@ def summarize(found: DataFrame) -> DataFrame:
 
 
 def mask(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, each span of personal data in ``text`` replaced by its kind in square brackets."""
-    found = find(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("_of"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-    found = found.dropDuplicates(["_of", "_hash"])
-    text = F.col("text")
-    ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    """``docs`` with all its columns, each span of personal data in ``text`` replaced by its kind in square brackets.
+
+    NULL and empty texts stay as they are. The known formats are found again in
+    the rows at hand, and only learned spans are joined to them.
+    """
+    learned = broadcast_if_bounded(materialize(learned_spans(docs, _known_formats(docs))), MAX_BROADCAST_ROWS)
+    # one column of structs keeps helper names apart from those of the documents
+    rows = docs.select(F.struct("*").alias("row"))
+    text = F.col("row.text")
+    rows = rows.join(learned, F.col("row.doc_id").eqNullSafe(F.col("of")) & (F.xxhash64(text) == F.col("hash")), "left")
+    rows = rows.select("row", F.concat(fixed_format_spans(text), F.coalesce("learned", F.array().cast(_SPAN))).alias("spans"))
+    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("out"))
 
     def step(done: Column, s: Column) -> Column:
@@ -215,5 +265,5 @@ def mask(docs: DataFrame) -> DataFrame:
         return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(s["start"] >= done["at"], fresh).otherwise(done["out"]).alias("out"))
 
     masked = F.aggregate(ordered, start, step, lambda done: F.concat(F.array_join(done["out"], ""), text.substr((done["at"] + 1).cast("int"), F.length(text))))
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("_of")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(masked)).select(docs.columns)
+    masked = F.when(F.size("spans") > 0, masked).otherwise(text)
+    return rows.select(*[masked.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
