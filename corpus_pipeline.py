@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group linked by SimHash."""
-    return simhash.drop_near_duplicates(docs, work_dir(spark, "documents"), shingle_words=3, max_bits=3)
+    return simhash.drop_near_duplicates(docs, shingle_words=3, max_bits=3)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -36,12 +36,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or thin out documents until each source has its target share of words."""
-    return mixing.mixed_documents(docs, work_dir(spark, "mix"))
+    return mixing.mixed_documents(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Encode every document with the tokenizer in TOKENIZER_DIR."""
-    return bpe.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Encode every document with the tokenizer in TOKENIZER_DIR, and decode the tokens to the text that a model sees."""
+    return bpe.encode_and_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [

@@ -240,6 +240,20 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
     return encoded.select("doc_id", text("ids").alias("text"))
 
 
+def encode_and_decode(docs: DataFrame, path: str) -> DataFrame:
+    """``doc_id, ids, text`` for every row of ``docs`` (``doc_id, text``): the tokens, and the text decoded from them."""
+
+    @F.pandas_udf("ids array<int>, text string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = load(path)
+        for texts in batches:
+            for start in range(0, len(texts), _AT_ONCE):
+                ids = [bpe.encode(t or "") for t in texts.iloc[start : start + _AT_ONCE]]
+                yield pd.DataFrame({"ids": [np.array(i, np.int32) for i in ids], "text": [bpe.decode(i) for i in ids]})
+
+    return docs.select("doc_id", both("text").alias("b")).select("doc_id", "b.*")
+
+
 def round_trip(docs: DataFrame, path: str) -> DataFrame:
     """Encode every text and decode it again, keeping only digests: ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from framebox.llm.rows import file_place
 from framebox.session import materialize
 
 SPACE = r"[ \t-\r]+"
@@ -131,16 +132,17 @@ def taken_words(docs: DataFrame, **options) -> DataFrame:
     """How much of every document the mix takes.
 
     ``docs`` has ``doc_id, text, source``; further options are those of
-    ``mix``. Returns ``doc_id, source, size, source_size, target, taken`` for
-    every row, repeated rows included; ``taken`` counts repeats. Empty texts
-    have size 0 and are never taken.
+    ``mix``. Returns ``doc_id, source, size, source_size, target, taken, slot``
+    for every row, repeated rows included; ``taken`` counts repeats and
+    ``slot`` is the document's first place in the mix. Empty texts have size 0
+    and are never taken.
     """
     sized = materialize(docs.select("doc_id", "source", count_words("text").alias("size")).withColumn("row_no", F.monotonically_increasing_id()))
     targets, pieces = mix(sized, **options)
-    taken = pieces.groupBy("row_no").agg(F.sum("n_words").alias("taken"))
+    taken = pieces.groupBy("row_no").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("slot"))
     by_source = targets.select(F.col("source").alias("of"), "source_size", "target")
     return sized.join(taken, "row_no", "left").join(by_source, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "slot")
 
 
 def first_words(text: Column, n: Column) -> Column:
@@ -150,17 +152,18 @@ def first_words(text: Column, n: Column) -> Column:
     return F.regexp_replace(F.left(body, F.length(body) - F.length(rest)), SPACE + "$", "")
 
 
-def mixed_documents(docs: DataFrame, table: str, **options) -> DataFrame:
-    """The mix as documents, with all columns of ``docs``: one row for each time a document is taken.
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The mix as documents, with all columns of ``docs``: one row for each time a document is taken, in the order of the slots.
 
-    ``table`` is a new path in a shared folder, where the numbered documents
-    are kept while the mix is drawn. A document cut at its source's quota ends
-    there with the last word taken.
+    ``docs`` is read from files (``spark.read``), and its rows are told apart by
+    their place in these. A document cut at its source's quota ends there with
+    the last word taken.
     """
-    numbered = docs.withColumn("_row_no", F.monotonically_increasing_id()).withColumn("_size", count_words("text"))
-    numbered.write.parquet(table)
-    stored = docs.sparkSession.read.parquet(table)
-    _, pieces = mix(stored.select(F.col("_row_no").alias("row_no"), "doc_id", "source", F.col("_size").alias("size")), **options)
-    copies = pieces.groupBy("row_no", "repeat").agg(F.sum("n_words").alias("_words")).select(F.col("row_no").alias("_row_no"), "_words")
-    text = F.when(F.col("_words") < F.col("_size"), first_words(F.col("text"), F.col("_words").cast("int"))).otherwise(F.col("text"))
-    return stored.join(copies, "_row_no").withColumn("text", text).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), file_place().alias("row_no"))
+    sized = materialize(rows.select("row_no", "doc.doc_id", "doc.source", count_words("doc.text").alias("size")))
+    _, pieces = mix(sized, **options)
+    copies = pieces.groupBy("row_no", "repeat").agg(F.sum("n_words").alias("words"), F.min("slot").alias("slot"))
+    copies = copies.join(sized.select("row_no", "size"), "row_no")
+    text = F.when(F.col("words") < F.col("size"), first_words(F.col("doc.text"), F.col("words").cast("int"))).otherwise(F.col("doc.text"))
+    mixed = rows.join(copies, "row_no").repartitionByRange("slot", "row_no").sortWithinPartitions("slot", "row_no")
+    return mixed.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -18,7 +18,7 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix of all sources with weights 5, 2, 1 takes from every document."""
-    return mixing.taken_words(_table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mixing.taken_words(_table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "slot")
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:

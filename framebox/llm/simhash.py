@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framebox.llm.rows import file_place
 from framebox.operators.components import component_roots
 from framebox.session import materialize
 
@@ -109,16 +110,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, table: str, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Keep one row of each near-duplicate group, the first by doc_id, with all its columns.
 
-    Rows without doc_id come last, and rows with the same doc_id in any order.
-    ``table`` is a new path in a shared folder, where the numbered documents
-    are kept while they are compared.
+    ``docs`` is read from files (``spark.read``), and its rows are told apart by
+    their place in these. Rows without doc_id come last, and rows with the same
+    doc_id in the order of the files.
     """
-    docs.withColumn("_row_no", F.monotonically_increasing_id()).write.parquet(table)
-    stored = docs.sparkSession.read.parquet(table)
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row_no")
-    groups = near_duplicate_groups(stored.select(place.alias("doc_id"), "text"), shingle_words, max_bits)
-    heads = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id._row_no")
-    return stored.join(heads, "_row_no", "left_semi").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), file_place().alias("place"))
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "place")
+    groups = near_duplicate_groups(rows.select(key.alias("doc_id"), "doc.text"), shingle_words, max_bits)
+    heads = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.place")
+    return rows.join(heads, "place", "left_semi").select("doc.*")

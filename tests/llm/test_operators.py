@@ -58,6 +58,12 @@ def test_odd_and_empty_tables(spark, odd_docs, no_docs, scratch_dir, name):
     assert operators(spark, f"{scratch_dir}/none")[name](no_docs).count() == 0
 
 
+def written(docs, folder):
+    """``docs`` as a stored table."""
+    docs.write.parquet(f"{folder}/docs")
+    return docs.sparkSession.read.parquet(f"{folder}/docs")
+
+
 def test_mix_reaches_targets_within_limits(spark):
     texts = ["w " * n for n in (500, 40, 30, 900, 0, 7, 300, 20, 60, 10, 1, 2)]
     rows = mixing.taken_words(table(spark, texts), block_words=16).collect()
@@ -90,9 +96,12 @@ def test_schedule_keeps_proportions_in_every_stretch(spark):
 
 def test_mixed_documents_repeat_and_cut_texts(spark, scratch_dir):
     docs = table(spark, ["a b c d", " e  f\tg ", "h " * 40, "i j"])
-    mixed = mixing.mixed_documents(docs, f"{scratch_dir}/numbered")
+    mixed = mixing.mixed_documents(written(docs, scratch_dir), block_words=16)
     assert mixed.columns == docs.columns
-    taken = {r.doc_id: r.taken for r in mixing.taken_words(docs).collect()}
+    planned = mixing.taken_words(docs, block_words=16).collect()
+    taken = {r.doc_id: r.taken for r in planned}
+    order = list(dict.fromkeys(r.doc_id for r in mixed.collect()))  # by first appearance
+    assert order == [r.doc_id for r in sorted(planned, key=lambda r: r.slot if r.taken else 1e9) if r.taken]
     words = mixed.groupBy("doc_id").agg(F.sum(mixing.count_words("text")).alias("n"))
     assert {r.doc_id: r.n for r in words.collect()} == {i: n for i, n in taken.items() if n}
 
@@ -128,7 +137,7 @@ def test_close_fingerprints_match_all_pairs(spark, max_bits):
 
 
 def test_one_document_of_each_near_duplicate_group_stays(spark, odd_docs, scratch_dir):
-    kept = simhash.drop_near_duplicates(odd_docs, f"{scratch_dir}/numbered")
+    kept = simhash.drop_near_duplicates(written(odd_docs, scratch_dir))
     assert kept.columns == odd_docs.columns
     assert Counter(r.doc_id for r in kept.collect()) == Counter([1, 3, 6, 7, None])
 
@@ -136,7 +145,7 @@ def test_one_document_of_each_near_duplicate_group_stays(spark, odd_docs, scratc
 def test_different_documents_with_one_id_stay(spark, scratch_dir):
     texts = invented(14, 3, most=200)
     docs = spark.createDataFrame([(5, texts[0]), (5, texts[1]), (5, texts[1]), (None, texts[2]), (None, texts[2])], "doc_id bigint, text string")
-    kept = simhash.drop_near_duplicates(docs, f"{scratch_dir}/numbered").collect()
+    kept = simhash.drop_near_duplicates(written(docs, scratch_dir)).collect()
     assert sorted(r.text for r in kept) == sorted(texts)
 
 
@@ -278,6 +287,24 @@ def test_followers_of_a_frequent_word_are_spread_over_shards(spark, scratch_dir,
     assert len(sizes) == 10 and max(sizes) < 1.2 * np.mean(sizes)
 
 
+def test_only_toxic_documents_go(spark):
+    # made up for the test: a word that only toxic documents hold
+    rows = [(i, ("blargface you. " if i % 5 == 1 else "") + t, "kept") for i, t in enumerate(invented(4, 200, most=60))]
+    docs = spark.createDataFrame([*rows, (900, None, "kept"), (901, "", "kept")], "doc_id bigint, text string, score string")
+    model = toxicity.train_on_labels(docs, spark.createDataFrame([(i, 1, int(i % 5 == 1)) for i in range(200)], LABELS))
+    kept = toxicity.keep_harmless(docs, model)
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {i for i in range(200) if i % 5 != 1} | {900, 901}
+
+
+def test_decoded_text_comes_with_the_tokens(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = table(spark, ["Some Words, here", "", "é 字"])
+    both = bpe.encode_and_decode(docs, path)
+    assert both.select("doc_id", "ids").exceptAll(bpe.encode(docs, path)).isEmpty()
+    assert both.select("doc_id", "text").exceptAll(bpe.decode(bpe.encode(docs, path), path)).isEmpty()
+
+
 def test_toxic_sentences_are_learned_from_document_labels(spark):
     rng = random.Random(6)
     clean = invented(11, 1200)
