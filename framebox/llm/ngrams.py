@@ -9,7 +9,9 @@ arrays in a shared folder. Scoring tasks map those files into memory, so all
 tasks of a machine share one copy in its page cache, and look n-grams up by
 binary search.
 
-A word is known by 48 bits of its hash. The count of a word after others is
+A word is known by 47 bits of its hash, or by a short number if it is among
+the most frequent ones of a sample; the numbers only save space, and every
+n-gram of every text is counted. The count of a word after others is
 discounted by an amount that depends on the count, and the discounted mass goes
 to its probability after one word less. There, and down to single words, an
 n-gram counts once for each word that comes before it. The discount of single
@@ -28,6 +30,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,17 +40,29 @@ ORDER = 3
 # and of the n-grams that continue it the sum of their counts and how many counts are 1, 2 and more
 _COUNT, _OCCURS, _TOTAL, _SPREAD = 0, 1, 2, slice(3, 6)
 _FLUSH = 1 << 21  # n-grams a task adds up before it passes them on
-_DOCS_PER_SHARD = 2048
+_BYTES_PER_SHARD = 8 << 20  # of training text
+_SAMPLE_DOCS, _NUMBERED = 4096, 1 << 16  # texts that frequent words are taken from, and how many words get numbers
+_COLUMNS = ["shard", "n", "grams", "length", "sums"]
+_ROWS = "shard bigint, n bigint, grams binary, length int, sums array<bigint>"
+_PARTS = ("starts", "rest", "code", "table", "large_at", "large")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _WordIds(dict):
-    """48-bit ids by word, for the words that a task meets; bounded by starting over."""
+    """Ids by word, for the words that a task meets; bounded by starting over.
+
+    ``numbers`` has the short ids of frequent words by their hashes.
+    """
+
+    def __init__(self, numbers: dict[int, int] | None = None):
+        super().__init__()
+        self.numbers = numbers or {}
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= 1 << 19:
             self.clear()
-        self[word] = made = (xxhash.xxh64_intdigest(word) & ((1 << 48) - 1)) | 4  # never END or START
+        hashed = xxhash.xxh64_intdigest(word) >> 17 | 1 << 47  # beyond all numbers
+        self[word] = made = self.numbers.get(hashed, hashed)
         return made
 
 
@@ -94,18 +109,70 @@ def _by_shard(key: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
             yield int(shard[at[0]]), at
 
 
-def _packed(words: list[np.ndarray], values: np.ndarray, shards: int) -> list[tuple[int, bytes, bytes]]:
-    """The distinct n-grams with their sums as rows ``shard, words, stats``."""
+def _packed(words: list[np.ndarray], values: np.ndarray, shards: int) -> pd.DataFrame:
+    """The distinct n-grams with their sums, a row for each shard.
+
+    In order of their first words, and byte by byte, they compress to a third.
+    """
     key, words, values = _summed(words, values)
-    six = np.stack(words, axis=1).astype("<u8").view(np.uint8).reshape(len(key), len(words), 8)[:, :, :6]
-    return [(shard, six[at].tobytes(), values[at].tobytes()) for shard, at in _by_shard(key, shards)]
+    rows = []
+    for shard, at in _by_shard(key, shards):
+        at = at[np.argsort(words[0][at], kind="stable")]
+        columns = np.stack([np.diff(words[0][at], prepend=np.uint64(0)), *(w[at] for w in words[1:]), *values[at].T.astype(np.uint64)])
+        planes = columns.astype("<u8").view(np.uint8).reshape(len(columns), len(at), 8).transpose(0, 2, 1)
+        rows.append((shard, len(at), zstandard.compress(planes.tobytes(), 1), 0, None))
+    return pd.DataFrame(rows, columns=_COLUMNS)
 
 
 def _unpacked(group: pd.DataFrame, length: int, width: int) -> tuple[list[np.ndarray], np.ndarray]:
-    six = np.frombuffer(b"".join(group["words"]), np.uint8).reshape(-1, length, 6)
-    out = np.zeros((len(six), length, 8), np.uint8)
-    out[:, :, :6] = six
-    return list(out.view("<u8")[:, :, 0].T), np.frombuffer(b"".join(group["stats"]), np.int64).reshape(-1, width)
+    parts = [np.zeros((length + width, 0), np.uint64)]
+    for n, grams in zip(group["n"], group["grams"]):
+        if n:
+            planes = np.frombuffer(zstandard.decompress(grams), np.uint8).reshape(-1, 8, n)
+            columns = planes.transpose(0, 2, 1).copy().view("<u8")[:, :, 0]
+            columns[0] = np.cumsum(columns[0], dtype=np.uint64)
+            parts.append(columns)
+    columns = np.concatenate(parts, axis=1)
+    return list(columns[:length]), columns[length:].T.astype(np.int64)
+
+
+def _sorted_keys(key: np.ndarray) -> dict[str, np.ndarray]:
+    """Sorted hashes in half their space: where those with the same leading bits start, and the 32 bits after these."""
+    bits = max(1, (len(key) // 16).bit_length())
+    starts = np.searchsorted(key >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    return {"starts": starts.astype(np.uint32), "rest": (key << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)}
+
+
+def _rows_of(key: np.ndarray, starts: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the hashes ``key`` are stored, and in which rows, by binary search among those with the same leading bits."""
+    if not len(rest):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    bits = (len(starts) - 1).bit_length() - 1
+    lead, want = (key >> np.uint64(64 - bits)).astype(np.int64), (key << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
+    low, end = starts[lead].astype(np.int64), starts[lead + 1].astype(np.int64)
+    high = end
+    for _ in range(int((end - low).max(initial=0)).bit_length()):
+        middle = (low + high) >> 1
+        right = (low < high) & (rest[np.minimum(middle, len(rest) - 1)] < want)
+        low, high = np.where(right, middle + 1, low), np.where(right, high, middle)
+    found = np.flatnonzero((low < end) & (rest[np.minimum(low, len(rest) - 1)] == want))
+    return found, low[found]
+
+
+def _short_stats(stats: np.ndarray) -> dict[str, np.ndarray]:
+    """Rows of numbers as one byte each, the place among the 255 most common rows; the others in full."""
+    eight = np.zeros((len(stats), 8), np.uint8)
+    eight[:, :stats.shape[1]] = np.minimum(stats, 255)
+    kinds, kind, times = np.unique(eight.view("<u8")[:, 0], return_inverse=True, return_counts=True)
+    common = np.argsort(-times, kind="stable")[:255]
+    code = np.full(len(kinds), 255, np.uint8)
+    code[common] = np.arange(len(common))
+    code = code[kind]
+    code[(stats >= 255).any(axis=1)] = 255
+    large = np.flatnonzero(code == 255)
+    table = np.zeros((256, stats.shape[1]), np.int64)
+    table[:len(common)] = kinds[common].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :stats.shape[1]]
+    return {"code": code, "table": table, "large_at": large, "large": stats[large]}
 
 
 def _save(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
@@ -143,16 +210,16 @@ class Model:
     shards: int
     order: int
     kinds: tuple[tuple[int, ...], ...]  # how many counts are 1, 2, 3 and 4, by length of the n-gram
+    numbers: dict[int, int]  # short ids of frequent words
     pairs: int  # distinct pairs
     words: int  # distinct tokens
     tokens: int
 
 
 @lru_cache(4096)
-def _mapped(folder: str, name: str) -> list[np.ndarray] | None:
-    if not os.path.exists(f"{folder}/{name}-large.npy"):
-        return None  # no training text had an n-gram of this shard
-    return [np.load(f"{folder}/{name}-{part}.npy", mmap_mode="r") for part in ("key", "small", "large_at", "large")]
+def _mapped(folder: str, name: str) -> list[np.ndarray]:
+    """The arrays of a shard. All shards have files, so a missing one is an error and not a shard without n-grams."""
+    return [np.load(f"{folder}/{name}-{part}.npy", mmap_mode="r") for part in _PARTS]
 
 
 def _stats(model: Model, words: list[np.ndarray]) -> np.ndarray:
@@ -160,16 +227,14 @@ def _stats(model: Model, words: list[np.ndarray]) -> np.ndarray:
     key = _key(words)
     out = np.zeros((len(key), 1 if len(words) == model.order else 6), np.int64)
     for shard, at in _by_shard(key, model.shards):
-        if arrays := _mapped(model.folder, f"{len(words)}-{shard}"):
-            keys, small, large_at, large = arrays
-            at = at[np.argsort(key[at])]  # neighbouring searches touch the same pages
-            row = np.minimum(np.searchsorted(keys, key[at]), len(keys) - 1)
-            hit = keys[row] == key[at]
-            at, row = at[hit], row[hit]
-            values = small[row].astype(np.int64)
-            over = (values == 255).any(axis=1)
-            values[over] = large[np.searchsorted(large_at, row[over])]
-            out[at] = values
+        starts, rest, code, table, large_at, large = _mapped(model.folder, f"{len(words)}-{shard}")
+        at = at[np.argsort(key[at])]  # neighbouring searches touch the same pages
+        found, row = _rows_of(key[at], starts, rest)
+        codes = code[row]
+        values = table[codes]
+        over = codes == 255
+        values[over] = large[np.searchsorted(large_at, row[over])]
+        out[at[found]] = values
     return out
 
 
@@ -194,6 +259,19 @@ def score_tokens(model: Model, words: list[np.ndarray]) -> tuple[np.ndarray, np.
     return known[:, _OCCURS], np.log10(p)
 
 
+def _frequent_words(texts: DataFrame) -> dict[int, int]:
+    """Numbers for the most frequent words of ``texts``, by their hashes."""
+    def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids = _WordIds()
+        for batch in batches:
+            for text in batch["text"]:
+                yield pd.DataFrame({"word": token_ids(text, ids)[:-1].astype(np.int64)})
+
+    counts = texts.mapInPandas(hashes, "word bigint").groupBy("word").count()
+    top = counts.orderBy(F.desc("count"), "word").limit(_NUMBERED).collect()
+    return {r.word: number for number, r in enumerate(top, START + 1)}
+
+
 def train(docs: DataFrame, folder: str, order: int = ORDER) -> Model:
     """Count the n-grams of up to ``order`` words (at least 2) in ``docs`` (``text``) and store the model in ``folder``.
 
@@ -207,15 +285,16 @@ def train(docs: DataFrame, folder: str, order: int = ORDER) -> Model:
         raise ValueError("the model's folder must be a path that every worker has mounted")
     folder = where.path
     texts = docs.where("text IS NOT NULL").select("text").unionByName(docs.where("text IS NULL").select(F.lit("").alias("text")))
-    shards = docs.count() // _DOCS_PER_SHARD + 1
-    columns = ["shard", "words", "stats"]
+    size, n = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count("*")).first()
+    shards = size // _BYTES_PER_SHARD + 1
+    numbers = _frequent_words(texts.sample(min(1.0, _SAMPLE_DOCS / max(n, 1)), seed=1))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, tokens, held = _WordIds(), [], 0
+        ids, tokens, held = _WordIds(numbers), [], 0
 
         def passed_on() -> pd.DataFrame:
             words, _ = _grams(tokens, order)
-            return pd.DataFrame(_packed(words, np.ones((len(words[0]), 1), np.int64), shards), columns=columns)
+            return _packed(words, np.ones((len(words[0]), 1), np.int64), shards)
 
         for batch in batches:
             for text in batch["text"]:
@@ -230,34 +309,30 @@ def train(docs: DataFrame, folder: str, order: int = ORDER) -> Model:
     def storing(length: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         def store(group: pd.DataFrame) -> pd.DataFrame:
             key, words, stats = _summed(*_unpacked(group, length, 1 if length == order else 6))
-            large = np.flatnonzero((stats >= 255).any(axis=1))
             times = stats[:, _COUNT]
             occurs = times if length == order else stats[:, _OCCURS]
-            _save(folder, f"{length}-{group['shard'].iloc[0]}", {
-                "key": key, "small": np.minimum(stats, 255).astype(np.uint8), "large_at": large, "large": stats[large],
-                "sums": np.array([*_kinds(times), times.sum(), (times > 0).sum(), occurs.sum()])})
+            shard = group["shard"].iloc[0]
+            _save(folder, f"{length}-{shard}", _sorted_keys(key) | _short_stats(stats))
+            sums = [*_kinds(times), int(times.sum()), int((times > 0).sum()), int(occurs.sum())]
+            told = pd.concat([group[group["length"] > 0], pd.DataFrame([(shard, 0, None, length, sums)], columns=_COLUMNS)])
             if length == 1:
-                return pd.DataFrame([], columns=columns)
+                return told
             seen = times > 0  # the places before a text are no n-gram of their own
             words, times, occurs = [w[seen] for w in words], times[seen], occurs[seen]
             none = np.zeros_like(times)
             first = np.stack([none, none, times, times == 1, times == 2, times > 2], axis=1)
             last = np.stack([none + 1, occurs, none, none, none, none], axis=1)
             shorter = [np.concatenate(both) for both in zip(words[:-1], words[1:])]
-            return pd.DataFrame(_packed(shorter, np.concatenate([first, last]), shards), columns=columns)
+            return pd.concat([told, _packed(shorter, np.concatenate([first, last]), shards)])
 
         return store
 
-    rows = texts.mapInPandas(count, "shard bigint, words binary, stats binary")
+    every = docs.sparkSession.range(shards).selectExpr("id", "0L", "CAST(NULL AS BINARY)", "0", "CAST(NULL AS ARRAY<BIGINT>)")
+    rows = texts.mapInPandas(count, _ROWS).union(every)
     for length in range(order, 0, -1):
-        rows = rows.groupBy("shard").applyInPandas(storing(length), "shard bigint, words binary, stats binary")
-    rows.foreach(lambda row: None)  # all tasks store their files and return nothing
-    sums = np.zeros((order, 7), np.int64)
-    for length in range(order):
-        for shard in range(shards):
-            if os.path.exists(path := f"{folder}/{length + 1}-{shard}-sums.npy"):
-                sums[length] += np.load(path)
-    return Model(folder, shards, order, tuple(tuple(map(int, s[:4])) for s in sums), *map(int, sums[0, 4:]))
+        rows = rows.groupBy("shard").applyInPandas(storing(length), _ROWS)
+    found = rows.groupBy("length").agg(*(F.sum(F.col("sums")[i]) for i in range(7))).orderBy("length").collect()
+    return Model(folder, shards, order, tuple(tuple(r[1:5]) for r in found), numbers, *found[0][5:])
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -271,7 +346,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     @F.pandas_udf("n_tokens bigint, n_known bigint, base_score double, score double, perplexity double")
     def scored(texts: pd.Series) -> pd.DataFrame:
-        ids, out, part, held = _WordIds(), [], [], 0
+        ids, out, part, held = _WordIds(model.numbers), [], [], 0
 
         def scores() -> pd.DataFrame:
             words, text = _grams(part, model.order)

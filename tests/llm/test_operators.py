@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import glob
 import math
 import os
@@ -262,8 +263,8 @@ def test_language_model_is_a_distribution_and_prefers_its_language(spark, scratc
     texts = invented(8, 400, words=80)
     model = ngrams.train(table(spark, texts), f"{scratch_dir}/model", order)
     words = sorted({w for t in texts for w in t.split()})
-    ids = ngrams._WordIds()
-    every = np.array([*(ids[w.encode()] for w in words), ngrams.END, 999 << 2], np.uint64)
+    ids = ngrams._WordIds(model.numbers)
+    every = np.array([*(ids[w.encode()] for w in words), ngrams.END, 999 << 40], np.uint64)
     for before in (ngrams.START, int(every[0]), int(every[5]), 12345):
         for first in (ngrams.START, int(every[3])):
             context = [np.full(len(every), w, np.uint64) for w in (first, before)]
@@ -281,10 +282,10 @@ def test_language_model_sees_two_words_back(spark, scratch_dir):
 
 
 def test_followers_of_a_frequent_word_are_spread_over_shards(spark, scratch_dir, monkeypatch):
-    monkeypatch.setattr(ngrams, "_DOCS_PER_SHARD", 10)
+    monkeypatch.setattr(ngrams, "_BYTES_PER_SHARD", 10_000)
     model = ngrams.train(table(spark, [" ".join(f"the w{i}x{j}" for j in range(100)) for i in range(95)]), f"{scratch_dir}/model")
-    sizes = [len(np.load(p)) for p in glob.glob(f"{model.folder}/{model.order}-*-key.npy")]
-    assert len(sizes) == 10 and max(sizes) < 1.2 * np.mean(sizes)
+    sizes = [len(np.load(p)) for p in glob.glob(f"{model.folder}/{model.order}-*-rest.npy")]
+    assert len(sizes) == model.shards >= 10 and max(sizes) < 1.2 * np.mean(sizes)
 
 
 def test_only_toxic_documents_go(spark):
@@ -337,3 +338,52 @@ def test_repeats_match_all_windows(spark):
                 gone[q : q + 50] = b"\1" * 50
         assert r.kept == bytes(x for x, g in zip(raw, gone) if not g)
         assert (r.n_removed, r.n_spans) == (sum(gone), len([s for s in bytes(gone).split(b"\0") if s]))
+
+
+def plain_language_model(texts):
+    """Interpolated modified Kneser-Ney of order 3 in plain Python: a function from a text to its log10 probability."""
+    def grams(text):
+        words = ["<s>", "<s>", *text.lower().split(), "</s>"]
+        return list(zip(words, words[1:], words[2:]))
+
+    counts = [None, None, Counter(g for t in texts for g in grams(t))]
+    for shorter in (1, 0):
+        counts[shorter] = Counter(g[1:] for g in counts[shorter + 1])
+    off = [ngrams.discounts([sum(c == k for c in level.values()) for k in (1, 2, 3, 4)]) for level in counts]
+    follow = [defaultdict(list) for _ in counts]
+    for level, after in zip(counts, follow):
+        for g, c in level.items():
+            after[g[:-1]].append(c)
+
+    def p(gram):
+        level = len(gram) - 1
+        less = p(gram[1:]) if level else 1 / (len(counts[0]) + 1)
+        known = follow[level][gram[:-1]]
+        if not known:
+            return less
+        c = counts[level][gram]
+        return (c - off[level][min(c, 3)] + sum(off[level][min(k, 3)] for k in known) * less) / sum(known)
+
+    return lambda text: sum(math.log10(p(g)) for g in grams(text))
+
+
+def test_language_model_equals_a_plain_one(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ngrams, "_BYTES_PER_SHARD", 5000)
+    monkeypatch.setattr(ngrams, "_NUMBERED", 20)
+    texts = [*invented(21, 200, words=60), "", "only words of its own", "a " * 700]
+    asked = [*texts[::20], *invented(22, 20, words=70), "", "a a a"]
+    plain = plain_language_model(texts)
+    model = ngrams.train(table(spark, texts), f"{scratch_dir}/model")
+    words = Counter(w for t in texts for w in [*t.split(), "</s>"])
+    for row in ngrams.score(table(spark, asked), model).collect():
+        tokens = [*asked[row.doc_id].split(), "</s>"]
+        assert row.n_tokens == len(tokens) and row.n_known == sum(w in words for w in tokens)
+        assert row.base_score == pytest.approx(sum(math.log10((words[w] + 1) / (words.total() + len(words) + 1)) for w in tokens))
+        assert row.score == pytest.approx(plain(asked[row.doc_id]))
+
+
+def test_a_missing_model_file_is_an_error(spark, scratch_dir):
+    model = ngrams.train(table(spark, ["a b c", "a b d"]), f"{scratch_dir}/model")
+    elsewhere = dataclasses.replace(model, folder=f"{scratch_dir}/not-mounted")
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        ngrams.score(table(spark, ["a b c"]), elsewhere).collect()
