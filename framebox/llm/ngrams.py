@@ -95,18 +95,25 @@ def _key(words: list[np.ndarray]) -> np.ndarray:
 def _summed(words: list[np.ndarray], values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
     """Keys of the distinct n-grams in order, their words, and the sums of their rows of ``values``."""
     order = np.argsort(key := _key(words))
-    key = key[order]
-    heads = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else order
-    return key[heads], [w[order[heads]] for w in words], np.add.reduceat(values[order], heads, axis=0) if len(key) else values
+    key, values = key[order], values[order]
+    if len(key):
+        heads = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        values = np.stack([np.add.reduceat(column, heads) for column in values.T], axis=1)
+        key, order = key[heads], order[heads]
+    return key, [w[order] for w in words], values
 
 
-def _by_shard(key: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    shard = key % np.uint64(shards)
-    order = np.argsort(shard, kind="stable")
-    cuts = np.flatnonzero(np.diff(shard[order])) + 1
-    for at in np.split(order, cuts):
-        if len(at):
-            yield int(shard[at[0]]), at
+@lru_cache(16)
+def _edges(shards: int) -> np.ndarray:
+    return np.array([-(-(i << 64) // shards) for i in range(shards)], np.uint64)
+
+
+def _by_shard(key: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
+    """The shards of sorted hashes, each an equal range of them, and where they lie."""
+    cuts = [*np.searchsorted(key, _edges(shards)).tolist(), len(key)]
+    for shard, (start, end) in enumerate(zip(cuts, cuts[1:])):
+        if start < end:
+            yield shard, slice(start, end)
 
 
 def _packed(words: list[np.ndarray], values: np.ndarray, shards: int) -> pd.DataFrame:
@@ -117,27 +124,28 @@ def _packed(words: list[np.ndarray], values: np.ndarray, shards: int) -> pd.Data
     key, words, values = _summed(words, values)
     rows = []
     for shard, at in _by_shard(key, shards):
-        at = at[np.argsort(words[0][at], kind="stable")]
-        columns = np.stack([np.diff(words[0][at], prepend=np.uint64(0)), *(w[at] for w in words[1:]), *values[at].T.astype(np.uint64)])
-        planes = columns.astype("<u8").view(np.uint8).reshape(len(columns), len(at), 8).transpose(0, 2, 1)
-        rows.append((shard, len(at), zstandard.compress(planes.tobytes(), 1), 0, None))
+        at = at.start + np.argsort(words[0][at])
+        ids = np.stack([np.diff(words[0][at], prepend=np.uint64(0)), *(w[at] for w in words[1:])]).astype("<u8")
+        sums = values[at].T.astype(np.min_scalar_type(values[at].max()))
+        planes = b"".join(c.view(np.uint8).reshape(*c.shape, -1).transpose(0, 2, 1).tobytes() for c in (ids, np.ascontiguousarray(sums)))
+        rows.append((shard, len(at), zstandard.compress(planes, 1), 0, None))
     return pd.DataFrame(rows, columns=_COLUMNS)
 
 
 def _unpacked(group: pd.DataFrame, length: int, width: int) -> tuple[list[np.ndarray], np.ndarray]:
-    parts = [np.zeros((length + width, 0), np.uint64)]
+    ids, sums = [np.zeros((length, 0), np.uint64)], [np.zeros((width, 0), np.int64)]
     for n, grams in zip(group["n"], group["grams"]):
         if n:
-            planes = np.frombuffer(zstandard.decompress(grams), np.uint8).reshape(-1, 8, n)
-            columns = planes.transpose(0, 2, 1).copy().view("<u8")[:, :, 0]
-            columns[0] = np.cumsum(columns[0], dtype=np.uint64)
-            parts.append(columns)
-    columns = np.concatenate(parts, axis=1)
-    return list(columns[:length]), columns[length:].T.astype(np.int64)
+            planes = np.frombuffer(zstandard.decompress(grams), np.uint8).reshape(-1, n)
+            for columns, part, found in ((length, planes[:8 * length], ids), (width, planes[8 * length:], sums)):
+                part = part.reshape(columns, -1, n).transpose(0, 2, 1).copy()
+                found.append(part.view(f"<u{part.shape[2]}")[:, :, 0])
+            ids[-1][0] = np.cumsum(ids[-1][0], dtype=np.uint64)
+    return list(np.concatenate(ids, axis=1)), np.concatenate(sums, axis=1, dtype=np.int64, casting="unsafe").T
 
 
 def _sorted_keys(key: np.ndarray) -> dict[str, np.ndarray]:
-    """Sorted hashes in half their space: where those with the same leading bits start, and the 32 bits after these."""
+    """Sorted numbers in half their space: where those with the same leading bits start, and the 32 bits after these."""
     bits = max(1, (len(key) // 16).bit_length())
     starts = np.searchsorted(key >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
     return {"starts": starts.astype(np.uint32), "rest": (key << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)}
@@ -224,39 +232,38 @@ def _mapped(folder: str, name: str) -> list[np.ndarray]:
 
 def _stats(model: Model, words: list[np.ndarray]) -> np.ndarray:
     """What the model knows of n-grams given as columns of words; zeros for unseen ones."""
-    key = _key(words)
+    order = np.argsort(key := _key(words))
+    key = key[order]  # neighbouring searches touch the same pages
     out = np.zeros((len(key), 1 if len(words) == model.order else 6), np.int64)
     for shard, at in _by_shard(key, model.shards):
         starts, rest, code, table, large_at, large = _mapped(model.folder, f"{len(words)}-{shard}")
-        at = at[np.argsort(key[at])]  # neighbouring searches touch the same pages
-        found, row = _rows_of(key[at], starts, rest)
+        found, row = _rows_of(key[at] * np.uint64(model.shards), starts, rest)
         codes = code[row]
         values = table[codes]
         over = codes == 255
         values[over] = large[np.searchsorted(large_at, row[over])]
-        out[at[found]] = values
+        out[order[at][found]] = values
     return out
 
 
-def score_tokens(model: Model, words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """How often each token occurs in the training texts, and its log10 probability after the words before it.
+def score_tokens(model: Model, known: list[np.ndarray], before: list[np.ndarray]) -> np.ndarray:
+    """Log10 probabilities of tokens.
 
-    ``words`` has a column for each of the ``model.order - 1`` words before the tokens, and the tokens.
+    ``known`` has what the model knows of each token, of the token with the
+    word before it, and so on; ``before`` the same of the words before the token.
     """
-    known = _stats(model, words[-1:])
     off = discounts(list(model.kinds[0]))
     ones, twos = model.kinds[0][:2]
     spare = off[1] * ones + off[2] * twos + off[3] * (model.words - ones - twos)
     share = 1.0 / (model.words + 1)
-    count = known[:, _COUNT]
+    count = known[0][:, _COUNT]
     p = (count - off[np.minimum(count, 3)] + spare * share) / model.pairs if model.pairs else np.full(len(count), share)
     for length in range(2, model.order + 1):
-        before = _stats(model, words[-length:-1])
-        count = _stats(model, words[-length:])[:, _COUNT]
+        count, context = known[length - 1][:, _COUNT], before[length - 2]
         off = discounts(list(model.kinds[length - 1]))
-        total = before[:, _TOTAL]
-        p = np.where(total > 0, (count - off[np.minimum(count, 3)] + before[:, _SPREAD] @ off[1:] * p) / np.maximum(total, 1), p)
-    return known[:, _OCCURS], np.log10(p)
+        total = context[:, _TOTAL]
+        p = np.where(total > 0, (count - off[np.minimum(count, 3)] + context[:, _SPREAD] @ off[1:] * p) / np.maximum(total, 1), p)
+    return np.log10(p)
 
 
 def _frequent_words(texts: DataFrame) -> dict[int, int]:
@@ -312,7 +319,7 @@ def train(docs: DataFrame, folder: str, order: int = ORDER) -> Model:
             times = stats[:, _COUNT]
             occurs = times if length == order else stats[:, _OCCURS]
             shard = group["shard"].iloc[0]
-            _save(folder, f"{length}-{shard}", _sorted_keys(key) | _short_stats(stats))
+            _save(folder, f"{length}-{shard}", _sorted_keys(key * np.uint64(shards)) | _short_stats(stats))
             sums = [*_kinds(times), int(times.sum()), int((times > 0).sum()), int(occurs.sum())]
             told = pd.concat([group[group["length"] > 0], pd.DataFrame([(shard, 0, None, length, sums)], columns=_COLUMNS)])
             if length == 1:
@@ -349,8 +356,12 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         ids, out, part, held = _WordIds(model.numbers), [], [], 0
 
         def scores() -> pd.DataFrame:
-            words, text = _grams(part, model.order)
-            count, log_p = score_tokens(model, words)
+            # with a place before each text, what comes before a token is what was looked up for the last place
+            words, text = _grams([np.concatenate([[np.uint64(START)], t]) for t in part], model.order)
+            known = [_stats(model, words[-length:]) for length in range(1, model.order + 1)]
+            token = np.flatnonzero(words[-1] != START)
+            text, before, known = text[token], [k[token - 1] for k in known[:-1]], [k[token] for k in known]
+            count, log_p = known[0][:, _OCCURS], score_tokens(model, known, before)
             base = np.log10((count + 1) / (model.tokens + model.words + 1))
             total = lambda x: np.bincount(text, x, len(part))
             n, found = total(np.ones(len(text))), total(log_p)

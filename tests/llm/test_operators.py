@@ -268,7 +268,8 @@ def test_language_model_is_a_distribution_and_prefers_its_language(spark, scratc
     for before in (ngrams.START, int(every[0]), int(every[5]), 12345):
         for first in (ngrams.START, int(every[3])):
             context = [np.full(len(every), w, np.uint64) for w in (first, before)]
-            _, log_p = ngrams.score_tokens(model, [*context[3 - order:], every])
+            stats = lambda words: [ngrams._stats(model, words[-length:]) for length in range(1, order + 1)]
+            log_p = ngrams.score_tokens(model, stats([*context[3 - order:], every]), stats(context[3 - order:])[:order - 1])
             assert (10**log_p).sum() == pytest.approx(1)
     assert model.tokens == sum(len(t.split()) + 1 for t in texts) and model.words == len(words) + 1
     known, new = (ngrams.score(table(spark, t), model).agg(F.avg("perplexity")).first()[0] for t in (texts[:50], invented(9, 50)))
