@@ -26,22 +26,24 @@ PHRASES = {
 }
 # texts that announce a licence expression on the same line
 TAGS = ("spdx-license-identifier:", "license-expression:")
-# beginnings of licence identifiers and the label each one means; other identifiers keep their own name
-FAMILIES = {"gpl": "gpl", "apache": "apache", "cc-by": "cc-by", "mit": "mit"}
+# licences known in all their versions; other identifiers, such as cc-by-nc-4.0, keep their own name
+FAMILIES = ("gpl", "apache", "cc-by", "mit")
 ALLOWED = frozenset({"apache", "cc-by", "mit"})
 
 _TOKEN = re.compile(r"[()]|[a-z0-9][a-z0-9.+:-]*")
+_VERSIONED = re.compile(rf"({'|'.join(FAMILIES)})(-?v?[0-9]+(\.[0-9]+)*)?(-only|-or-later|\+)?")
 _RANK = {"or": 1, "and": 2, "with": 3}
 # A-Z lower-cased; ASCII characters other than letters and digits separate words
 _WORD_BYTES = bytes(ord(chr(b).lower()) if chr(b).isalnum() or b > 127 else 32 for b in range(128)) + bytes(range(128, 256))
 
 
-def postfix(expression: str) -> list[str] | None:
-    """A lower-case licence expression in postfix order, or None if it is malformed. Text after a complete expression is ignored."""
+def postfix(text: str, start: int = 0, end: int | None = None) -> list[str] | None:
+    """The lower-case licence expression at ``start`` in postfix order, or None if it is malformed. Text after a complete expression is ignored."""
     out: list[str] = []
     waiting: list[str] = []
     operand_next = True
-    for token in _TOKEN.findall(expression):
+    for match in _TOKEN.finditer(text, start, len(text) if end is None else end):
+        token = match[0]
         if operand_next:
             if token in _RANK or token == ")":
                 return None
@@ -69,7 +71,10 @@ def postfix(expression: str) -> list[str] | None:
 
 
 def family(identifier: str) -> str:
-    return next((label for start, label in FAMILIES.items() if identifier.startswith(start)), identifier)
+    """The label of a licence identifier: its name without the version if the licence is known, else all of it."""
+    identifier = identifier.rstrip(".:-")
+    known = _VERSIONED.fullmatch(identifier)
+    return known[1] if known else identifier
 
 
 def evaluate(steps: list[str], allowed: frozenset[str] = ALLOWED) -> tuple[set[str], bool]:
@@ -117,10 +122,12 @@ def scan(text: str) -> tuple:
     base = {label for _, label in found}
 
     named, permitted = set(), []
-    lower = text.lower() if ":" in text else ""
+    lower = text.lower() + "\n" if ":" in text else ""
+    line_end = -1
     for end, _ in tags.iter(lower):
-        line = lower[end + 1 :].split("\n", 1)[0]
-        if steps := postfix(line):
+        if end > line_end:
+            line_end = lower.find("\n", end)
+        if steps := postfix(lower, end + 1, line_end):
             labels, ok = evaluate(steps)
             named |= labels
             permitted.append(ok)
@@ -138,7 +145,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     of them start, from 0; NULL without any), ``phrase_labels`` and ``labels``
     (comma-joined; the latter with those of licence expressions), ``allowed``
     (whether all that was found permits use; NULL if nothing was) and
-    ``score``, the confidence that the text states a licence.
+    ``score``, the confidence that the text states a licence. NULL and empty
+    texts have no words and no licences.
     """
 
     @F.pandas_udf("n_words bigint, n_phrases bigint, first_word bigint, last_word bigint, "

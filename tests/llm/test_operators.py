@@ -245,6 +245,14 @@ def test_licence_phrases_match_a_plain_search():
     assert licenses.scan("SPDX-License-Identifier: GPL-2.0 OR MIT")[5:7] == ("gpl,mit", True)
 
 
+# the words "cc by" are a notice phrase of their own, also within longer identifiers
+@pytest.mark.parametrize("identifier, labels, allowed", [
+    ("CC-BY-4.0", "cc-by", True), ("CC-BY-NC-ND-4.0", "cc-by,cc-by-nc-nd-4.0", False), ("CC-BY-SA-4.0", "cc-by,cc-by-sa-4.0", False),
+    ("GPL-3.0-or-later", "gpl", False), ("Apache-2.0.", "apache", True), ("MIT", "mit", True), ("MITRE-1", "mitre-1", False)])
+def test_licences_are_known_by_their_whole_name(identifier, labels, allowed):
+    assert licenses.scan(f"# SPDX-License-Identifier: {identifier}\ncode: (mit")[5:7] == (labels, allowed)
+
+
 def test_encoding_equals_the_tokenizers_library(spark):
     library = Tokenizer.from_file(WORD_BPE)
     rng = random.Random(4)
