@@ -88,7 +88,8 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     for chain in range(3, segments):
         close &= F.bit_count(F.shiftrightunsigned(differ, 64 - chain * width)) <= chain * max_bits // segments
     same = [index["turn"] == probe["turn"], index["head"] == probe["head"]]
-    return index.join(probe, [*same, close]).select("u", "v")
+    # each fingerprint became dozens of rows, which Spark's size estimates leave out: without the hint it may broadcast them
+    return index.hint("merge").join(probe, [*same, close]).select("u", "v")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:

@@ -126,6 +126,14 @@ def test_repeated_words_match_a_plain_count():
         assert quality.repeated_words(words) == len(want)
 
 
+def test_close_fingerprints_are_not_broadcast(spark):
+    prints = spark.range(500).select(F.xxhash64("id").alias("fingerprint")).distinct()
+    found = simhash.close_fingerprints(prints)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 @pytest.mark.parametrize("max_bits", [1, 3, 7])
 def test_close_fingerprints_match_all_pairs(spark, max_bits):
     rng = random.Random(max_bits)
