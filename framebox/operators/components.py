@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framebox.operators.spatial import extents, overlapping_pairs
+from framebox.operators.spatial import extents
+from framebox.operators.touching import touching_links
 from framebox.session import materialize
 
 
@@ -60,7 +61,8 @@ def overlap_links(boxes: DataFrame, same_class: bool = False) -> DataFrame:
     """Links ``u, v`` between box ids, enough to connect all boxes of a frame that overlap.
 
     Boxes with the same extent are linked to the first of them only, and that
-    one stands for all when different extents are compared.
+    one stands for all when different extents are compared. The number of links
+    grows with the boxes, not with the overlapping pairs.
     """
     found = extents(boxes)
     extent = ["frame_id", "l", "t", "r", "bt"]
@@ -68,10 +70,7 @@ def overlap_links(boxes: DataFrame, same_class: bool = False) -> DataFrame:
         found, extent = found.where("type_id IS NOT NULL"), [*extent, "type_id"]
     firsts = found.groupBy(extent).agg(F.min("id").alias("id"))
     copies = found.join(firsts.withColumnRenamed("id", "first"), extent).where("id > first").select(F.col("first").alias("u"), F.col("id").alias("v"))
-    pairs = overlapping_pairs(firsts)
-    if same_class:
-        pairs = pairs.where("a.type_id = b.type_id")
-    return copies.unionByName(pairs.select(F.col("a.id").alias("u"), F.col("b.id").alias("v")))
+    return copies.unionByName(touching_links(firsts, same_class))
 
 
 def overlap_groups(boxes: DataFrame, same_class: bool = False) -> DataFrame:

@@ -67,3 +67,12 @@ def test_coinciding_boxes_are_linked_once_each(spark, same_class):
     assert components.overlap_links(boxes, same_class).count() == 2000
     groups = {r.box_id: (r.group_id, r.group_size) for r in components.overlap_groups(boxes, same_class).collect()}
     assert groups == {i: (0, 2001) for i in range(2001)} | {2001: (2001, 1), 2002: (2002, 1)}
+
+
+def test_links_of_a_crowded_scene_grow_with_its_boxes(spark):
+    rng = random.Random(8)
+    corners = [(rng.uniform(0, 200), rng.uniform(0, 200)) for _ in range(1000)]
+    rows = [(i, 1, 7, (x, y, x + rng.uniform(1, 40), y + rng.uniform(1, 40))) for i, (x, y) in enumerate(corners)]
+    boxes = spark.createDataFrame(rows, BOX)
+    assert spatial.overlapping_pairs(spatial.extents(boxes)).count() > 5000
+    assert components.overlap_links(boxes).count() <= 3000
