@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framebox.functions import geometry as G
+from framebox.operators.numbering import number_in_order
 from framebox.operators.spatial import points_in_boxes
 
 SEGMENT_KEY = ["segment_id", "frame_id", "size_class"]
@@ -102,16 +104,17 @@ def label_centroids(cents: DataFrame, boxes: DataFrame) -> DataFrame:
     """Adds ``class_label`` (class of the smallest containing box, ties to the lowest box id) and
     ``class_label_multiplicity`` (number of containing boxes, 0 on a miss).
 
-    One left join of the segments to the box cells, then one aggregation per
-    segment: rows without a box, which keep segments in no box, count 0.
+    Boxes are numbered by area and id first. The smallest box is then the lowest
+    number, and tasks keep one number and one count a segment however many boxes
+    lie over it. Segments in no box stay, with count 0.
     """
-    hits = points_in_boxes(cents, boxes, "cx", "cy", how="left")
-    # the ordering struct is never NULL, so a box with a NULL class can still be the smallest
-    order = F.when(F.col("box_id").isNotNull(), F.struct("box_area", "box_id"))
-    return hits.groupBy(*cents.columns).agg(
-        F.min_by("type_id", order).alias("class_label"),
-        F.count("box_id").cast("int").alias("class_label_multiplicity"),
-    )
+    sized = boxes.where("id IS NOT NULL").select("id", "frame_id", "type_id", "bounds", G.box_area(F.col("bounds")).alias("_area"))
+    ranked = number_in_order(sized, ["_area", "id", "type_id"], "_rank")
+    hits = points_in_boxes(cents, ranked.drop("id").withColumnRenamed("_rank", "id"), "cx", "cy", how="left")
+    smallest = hits.groupBy(*cents.columns).agg(
+        F.min("box_id").alias("_rank"), F.count("box_id").cast("int").alias("class_label_multiplicity"))
+    return smallest.join(ranked.select("_rank", F.col("type_id").alias("class_label")), "_rank", "left").select(
+        *cents.columns, "class_label", "class_label_multiplicity")
 
 
 def label_segment_centroids(pixels: DataFrame, boxes: DataFrame) -> DataFrame:

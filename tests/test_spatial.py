@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from framebox.operators import components, spatial
+from framebox.operators import components, segments, spatial
 
 BOX = "id bigint, frame_id bigint, type_id int, bounds struct<x1:double,y1:double,x2:double,y2:double>"
 
@@ -76,3 +76,14 @@ def test_links_of_a_crowded_scene_grow_with_its_boxes(spark):
     boxes = spark.createDataFrame(rows, BOX)
     assert spatial.overlapping_pairs(spatial.extents(boxes)).count() > 5000
     assert components.overlap_links(boxes).count() <= 3000
+
+
+def test_labels_do_not_sort_every_box_around_a_centroid(spark, crowded):
+    points = spark.createDataFrame([(n, 1, n % 60, n % 50) for n in range(100)], "segment_id bigint, frame_id bigint, cx int, cy int")
+    labels = segments.label_centroids(points, crowded[1])
+    want = {}
+    for n in range(100):
+        around = [((b[2] - b[0]) * (b[3] - b[1]), i, t) for i, f, t, b in crowded[0] if f == 1 and b[0] < n % 60 < b[2] and b[1] < n % 50 < b[3]]
+        want[n] = (min(around)[2], len(around))
+    assert {r.segment_id: (r.class_label, r.class_label_multiplicity) for r in labels.collect()} == want
+    assert "SortAggregate" not in labels._jdf.queryExecution().executedPlan().toString()
