@@ -99,15 +99,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     ``fingerprint`` (16 hex digits) and ``component_id``, the smallest doc_id
     of the group. Texts without words share fingerprint zero and form one
     group. Rows without doc_id are grouped but never name a group.
+
+    Tables of fingerprints and groups grow with the documents, so none is
+    broadcast.
     """
     prints = materialize(fingerprints(docs, shingle_words))
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = component_roots(close_fingerprints(first.select("fingerprint"), max_bits))
-    linked = first.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+    linked = first.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = linked.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select(
+    groups = linked.join(smallest.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(groups.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -122,4 +125,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "place")
     groups = near_duplicate_groups(rows.select(key.alias("doc_id"), "doc.text"), shingle_words, max_bits)
     heads = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.place")
-    return rows.join(heads, "place", "left_semi").select("doc.*")
+    return rows.join(heads.hint("merge"), "place", "left_semi").select("doc.*")

@@ -6,6 +6,9 @@ star around its smallest node in O(log n) rounds. Each round is a grouped
 minimum and a join; nothing collects a component in one task. Edges are
 checkpointed after every round so lineage stays short and a lost executor
 recomputes one round, not the whole history.
+
+Every join here has a row per node on both sides. They are merge joins, so that
+no table of nodes passes through the driver to be broadcast.
 """
 
 from __future__ import annotations
@@ -25,19 +28,19 @@ def _both_ways(e: DataFrame) -> DataFrame:
 def _large_star(e: DataFrame) -> DataFrame:
     both = _both_ways(e)
     low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return both.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    return both.join(low.hint("merge"), "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     down = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     low = down.groupBy("u").agg(F.min("v").alias("m"))
-    moved = down.join(low, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = down.join(low.hint("merge"), "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(low.select("u", F.col("m").alias("v"))).distinct()
 
 
 def _is_star_forest(e: DataFrame) -> bool:
     """Every edge points from a node to a smaller root, each node has one root, and no root has a root."""
-    roots_with_parent = e.select(F.col("v").alias("u")).distinct().join(e.select("u").distinct(), "u")
+    roots_with_parent = e.select(F.col("v").alias("u")).distinct().join(e.select("u").distinct().hint("merge"), "u")
     if not roots_with_parent.isEmpty():
         return False
     return e.groupBy("u").count().where(F.col("count") > 1).isEmpty()
@@ -82,7 +85,7 @@ def overlap_groups(boxes: DataFrame, same_class: bool = False) -> DataFrame:
     """
     roots = component_roots(overlap_links(boxes, same_class))
     grouped = boxes.select(F.col("id").alias("box_id")).join(
-        roots.withColumnRenamed("node", "box_id"), "box_id", "left"
+        roots.withColumnRenamed("node", "box_id").hint("merge"), "box_id", "left"
     ).select("box_id", F.coalesce("root", "box_id").alias("group_id"))
     sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
-    return grouped.join(sizes, "group_id").select("box_id", "group_id", "group_size")
+    return grouped.join(sizes.hint("merge"), "group_id").select("box_id", "group_id", "group_size")

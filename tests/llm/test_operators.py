@@ -134,6 +134,14 @@ def test_close_fingerprints_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_groups_of_documents_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(1, "one two three four"), (2, "one two three four"), (3, "five six")], "doc_id bigint, text string")
+    found = simhash.near_duplicate_groups(docs)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3}
+
+
 @pytest.mark.parametrize("max_bits", [1, 3, 7])
 def test_close_fingerprints_match_all_pairs(spark, max_bits):
     rng = random.Random(max_bits)
