@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framebox.functions import geometry as G
+from framebox.session import materialize, task_count
 
 MAX_LEVEL = 31
 CELL = ["frame_id", "_level", "cell_x", "cell_y"]
@@ -57,15 +58,18 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, x: str, y: str, how: st
     ``y1 < y2`` can contain a point under the strict rule, so others are
     dropped before the join. Returns the point's columns plus ``box_id,
     type_id, box_area``. With ``how="left"`` no point is lost: rows with NULL
-    box columns come along, also beside a point's matches.
+    box columns come along, also beside a point's matches. Cells are dealt to
+    as many tasks as the points and boxes need.
     """
     b = F.col("bounds")
+    points = materialize(points)
+    tasks = task_count(points, boxes)
     usable = boxes.where(F.col("frame_id").isNotNull() & (b["x1"] < b["x2"]) & (b["y1"] < b["y2"])).select(
         "frame_id", F.col("id").alias("box_id"), "type_id", "bounds", _level(b["x2"] - b["x1"], b["y2"] - b["y1"]).alias("_level")
     )
-    box_cells = touched_cells(usable, b["x1"], b["y1"], b["x2"], b["y2"]).alias("bx")
+    box_cells = touched_cells(usable, b["x1"], b["y1"], b["x2"], b["y2"]).repartition(tasks, *CELL).alias("bx")
     pts = points.withColumn("_level", F.explode_outer(_levels_in_use(usable)))
-    pts = pts.withColumn("cell_x", _cell(F.col(x))).withColumn("cell_y", _cell(F.col(y))).alias("pt")
+    pts = pts.withColumn("cell_x", _cell(F.col(x))).withColumn("cell_y", _cell(F.col(y))).repartition(tasks, *CELL).alias("pt")
     on = G.contains_point(F.col("bx.bounds"), F.col(f"pt.{x}"), F.col(f"pt.{y}"))
     for c in CELL:
         on &= F.col(f"pt.{c}") == F.col(f"bx.{c}")

@@ -7,7 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from framebox.operators import components, segments, spatial
+from framebox import session
+from framebox.operators import components, numbering, segments, spatial
 
 BOX = "id bigint, frame_id bigint, type_id int, bounds struct<x1:double,y1:double,x2:double,y2:double>"
 
@@ -87,3 +88,10 @@ def test_labels_do_not_sort_every_box_around_a_centroid(spark, crowded):
         want[n] = (min(around)[2], len(around))
     assert {r.segment_id: (r.class_label, r.class_label_multiplicity) for r in labels.collect()} == want
     assert "SortAggregate" not in labels._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cells_are_dealt_to_tasks_by_rows(spark, crowded, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 60)
+    points = spark.createDataFrame([(n, 1, n % 60, n % 50) for n in range(100)], "n int, frame_id bigint, x int, y int")
+    plan = spatial.points_in_boxes(points, crowded[1], "x", "y")._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count(", 10), REPARTITION_BY_NUM") == 2
