@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from framebox.functions import geometry as G
 from framebox.operators.numbering import number_in_order
 from framebox.operators.spatial import points_in_boxes
+from framebox.session import task_count
 
 SEGMENT_KEY = ["segment_id", "frame_id", "size_class"]
 
@@ -109,7 +110,7 @@ def label_centroids(cents: DataFrame, boxes: DataFrame) -> DataFrame:
     lie over it. Segments in no box stay, with count 0.
     """
     sized = boxes.where("id IS NOT NULL").select("id", "frame_id", "type_id", "bounds", G.box_area(F.col("bounds")).alias("_area"))
-    ranked = number_in_order(sized, ["_area", "id", "type_id"], "_rank")
+    ranked = number_in_order(sized, ["_area", "id", "type_id"], "_rank", tasks=task_count(boxes))
     hits = points_in_boxes(cents, ranked.drop("id").withColumnRenamed("_rank", "id"), "cx", "cy", how="left")
     smallest = hits.groupBy(*cents.columns).agg(
         F.min("box_id").alias("_rank"), F.count("box_id").cast("int").alias("class_label_multiplicity"))

@@ -95,3 +95,10 @@ def test_cells_are_dealt_to_tasks_by_rows(spark, crowded, monkeypatch):
     points = spark.createDataFrame([(n, 1, n % 60, n % 50) for n in range(100)], "n int, frame_id bigint, x int, y int")
     plan = spatial.points_in_boxes(points, crowded[1], "x", "y")._jdf.queryExecution().sparkPlan().toString()
     assert plan.count(", 10), REPARTITION_BY_NUM") == 2
+
+
+def test_ranges_are_numbered_in_the_given_number_of_tasks(spark):
+    rows = spark.range(1000).select((-F.col("id")).alias("key"))
+    numbered = numbering.number_in_order(rows, ["key"], "n", tasks=7)
+    assert numbered.select(F.spark_partition_id()).distinct().count() == 7
+    assert numbered.where("n != key + 999").isEmpty()
