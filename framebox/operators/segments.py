@@ -21,8 +21,13 @@ SEGMENT_KEY = ["segment_id", "frame_id", "size_class"]
 
 
 def distinct_pixels(pixels: DataFrame) -> DataFrame:
-    """Distinct pixel rows; de-duplication hashes on all five columns, so even a huge segment spreads over many tasks."""
-    return pixels.select(*SEGMENT_KEY, "x", "y").dropDuplicates()
+    """Distinct pixel rows; de-duplication hashes on all five columns, so even a huge segment spreads over many tasks.
+
+    Rows are dealt out before any are compared: pixel files are so small for
+    their rows that one task may read a hundred million of them.
+    """
+    rows = pixels.select(*SEGMENT_KEY, "x", "y")
+    return rows.repartition(task_count(pixels), *rows.columns).dropDuplicates()
 
 
 def _moment_sums(pixels: DataFrame) -> DataFrame:

@@ -102,3 +102,12 @@ def test_ranges_are_numbered_in_the_given_number_of_tasks(spark):
     numbered = numbering.number_in_order(rows, ["key"], "n", tasks=7)
     assert numbered.select(F.spark_partition_id()).distinct().count() == 7
     assert numbered.where("n != key + 999").isEmpty()
+
+
+def test_pixels_are_dealt_to_tasks_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    columns = "segment_id bigint, frame_id bigint, size_class int, x int, y int"
+    pixels = spark.createDataFrame([(1, 2, 3, n % 500, 5) for n in range(1000)], columns).coalesce(1)
+    found = segments.distinct_pixels(pixels)
+    assert found.count() == 500
+    assert found.select(F.spark_partition_id()).distinct().count() == 10
