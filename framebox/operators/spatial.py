@@ -22,10 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framebox.functions import geometry as G
-from framebox.session import materialize, task_count
+from framebox.session import broadcast_if_bounded, materialize, task_count
 
 MAX_LEVEL = 31
 CELL = ["frame_id", "_level", "cell_x", "cell_y"]
+# Boxes alike are sought by comparing all boxes of a frame with up to this many.
+FEW_BOXES = 500
+WHOLE_FRAME = 90  # a level whose cells are larger than any frame
+# Crowded frames are broadcast up to this number.
+MAX_BROADCAST_FRAMES = 500_000
 
 
 def _level(width: Column, height: Column) -> Column:
@@ -117,12 +122,48 @@ def overlapping_pairs(found: DataFrame) -> DataFrame:
     filed, looking = _filed_and_looking(found)
     j = _struct_cells(looking, "small").join(_struct_cells(filed, "big"), CELL)
     p, q = F.col("small"), F.col("big")
-    left, top = F.greatest(p["l"], q["l"]), F.greatest(p["t"], q["t"])
-    iw, ih = F.least(p["r"], q["r"]) - left, F.least(p["bt"], q["bt"]) - top
     once = (p["id"] < q["id"]) | ((p["id"] > q["id"]) & (F.col("_own") < F.col("_level")))
-    j = j.where(once & (iw > 0) & (ih > 0) & (_cell(left) == F.col("cell_x")) & (_cell(top) == F.col("cell_y")))
+    left, top = F.greatest(p["l"], q["l"]), F.greatest(p["t"], q["t"])
+    return _intersecting(j.where(once & (_cell(left) == F.col("cell_x")) & (_cell(top) == F.col("cell_y"))))
+
+
+def _intersecting(pairs: DataFrame) -> DataFrame:
+    """Of pairs of extents ``small`` and ``big`` those that intersect, as ``a, b, iw, ih`` with ``a.id < b.id``."""
+    p, q = F.col("small"), F.col("big")
+    iw = F.least(p["r"], q["r"]) - F.greatest(p["l"], q["l"])
+    ih = F.least(p["bt"], q["bt"]) - F.greatest(p["t"], q["t"])
     ordered = p["id"] < q["id"]
-    return j.select(F.when(ordered, p).otherwise(q).alias("a"), F.when(ordered, q).otherwise(p).alias("b"), iw.alias("iw"), ih.alias("ih"))
+    return pairs.where((iw > 0) & (ih > 0)).select(
+        F.when(ordered, p).otherwise(q).alias("a"), F.when(ordered, q).otherwise(p).alias("b"), iw.alias("iw"), ih.alias("ih"))
+
+
+def alike_pairs(found: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Like ``overlapping_pairs``, without most pairs whose intersection over union is below ``threshold`` (0.5 or more).
+
+    Such boxes differ by a factor of two at most in width and in height, and their
+    centres by half the smaller width and height. In a crowded frame a box is filed
+    by the levels of both and by its centre, in cells of about its own size, and
+    looks into the cells around its centre on its own and the neighbouring levels.
+    Of two boxes only one looks for the other. A frame of few boxes is one cell.
+    """
+    factor = 2.1  # above two, so that rounding never puts boxes alike more than one level apart
+    crowded = found.groupBy("frame_id").agg(F.count("*").alias("_boxes")).where(F.col("_boxes") > FEW_BOXES).select("frame_id", F.lit(True).alias("_crowded"))
+    boxes = found.select("frame_id", F.struct("*").alias("small")).join(broadcast_if_bounded(crowded, MAX_BROADCAST_FRAMES), "frame_id", "left")
+    box = F.col("small")
+    size, centre = {"x": box["r"] - box["l"], "y": box["bt"] - box["t"]}, {"x": (box["l"] + box["r"]) / 2, "y": (box["t"] + box["bt"]) / 2}
+    level = {d: F.when(F.col("_crowded"), F.floor(F.log(factor, size[d]))).otherwise(WHOLE_FRAME).cast("int") for d in size}
+    side = {d: F.pow(F.lit(factor), F.col(f"level_{d}")) for d in size}
+    filed = boxes.withColumns({f"level_{d}": level[d] for d in size}).withColumns({f"cell_{d}": F.floor(centre[d] / side[d]) for d in size})
+    steps = [F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x, y in some]) for some in ([(0, 0), (0, 1), (1, -1), (1, 0), (1, 1)], [(0, 0)])]
+    looking = boxes.withColumn("_step", F.explode(F.when(F.col("_crowded"), steps[0]).otherwise(steps[1])))
+    looking = looking.withColumns({f"level_{d}": level[d] + F.col("_step")[d] for d in size})
+    for d in size:
+        reach = F.least(size[d], side[d] * factor) * ((1 - threshold) / threshold / 2 + 0.001)
+        looking = looking.withColumn(f"cell_{d}", F.explode(F.sequence(F.floor((centre[d] - reach) / side[d]), F.floor((centre[d] + reach) / side[d]))))
+    cell = ["frame_id", "level_x", "level_y", "cell_x", "cell_y"]
+    other_level = (F.col("_step.x") != 0) | (F.col("_step.y") != 0)
+    pairs = looking.select(*cell, "small", other_level.alias("_other")).join(filed.select(*cell, box.alias("big")), cell)
+    return _intersecting(pairs.where((box["id"] < F.col("big.id")) | (F.col("_other") & (box["id"] > F.col("big.id")))))
 
 
 def overlapping_box_pairs(boxes: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -133,7 +174,9 @@ def overlapping_box_pairs(boxes: DataFrame, threshold: float = 0.5) -> DataFrame
     area = lambda box: (box["r"] - box["l"]) * (box["bt"] - box["t"])
     inter = F.col("iw") * F.col("ih")
     same = F.coalesce(a["type_id"] == b["type_id"], F.lit(False))
-    pairs = overlapping_pairs(extents(boxes)).withColumn("iou", inter / (area(a) + area(b) - inter))
+    found = extents(boxes)
+    pairs = alike_pairs(found, threshold) if threshold >= 0.5 else overlapping_pairs(found)
+    pairs = pairs.withColumn("iou", inter / (area(a) + area(b) - inter))
     return pairs.where(F.col("iou") >= F.lit(threshold)).select(
         a["id"].alias("box_a"), b["id"].alias("box_b"), a["frame_id"].alias("frame_id"), "iou", same.alias("same_class"))
 

@@ -111,3 +111,24 @@ def test_pixels_are_dealt_to_tasks_by_rows(spark, monkeypatch):
     found = segments.distinct_pixels(pixels)
     assert found.count() == 500
     assert found.select(F.spark_partition_id()).distinct().count() == 10
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
+def test_heavy_overlaps_are_found_without_all_light_ones(spark, monkeypatch, threshold):
+    monkeypatch.setattr(spatial, "FEW_BOXES", 100)
+    rng = random.Random(5)
+    rows = [(i, 1 if i < 600 else 2, i % 3 or None, (float(x := rng.randint(-90, 90)), float(y := rng.randint(-90, 90)), x + 2.0 ** rng.randint(1, 6), y + rng.choice([4.0, 8.0, 9.5, 30.0])))
+            for i in range(680)]
+    boxes = spark.createDataFrame(rows, BOX)
+    want = set()
+    for i, f, kind, (x1, y1, x2, y2) in rows:
+        for j, g, other, (u1, v1, u2, v2) in rows[i + 1:]:
+            inter = max(0, min(x2, u2) - max(x1, u1)) * max(0, min(y2, v2) - max(y1, v1))
+            iou = inter / ((x2 - x1) * (y2 - y1) + (u2 - u1) * (v2 - v1) - inter)
+            if f == g and iou >= threshold:
+                want.add((i, j, f, iou, kind is not None and kind == other))
+    got = [tuple(r) for r in spatial.overlapping_box_pairs(boxes, threshold).collect()]
+    assert len(got) == len(want) and set(got) == want
+    if threshold >= 0.5:
+        in_crowd = spatial.extents(boxes.where("frame_id = 1"))
+        assert spatial.alike_pairs(in_crowd, threshold).count() < spatial.overlapping_pairs(in_crowd).count() / 2
