@@ -305,3 +305,13 @@ def test_classifier_evaluation_counts_held_out_segments(spark, folder):
     assert overall[0]["n_test"] == sum(r["n_test"] for r in per_class)
     assert overall[0]["n_correct"] == sum(r["n_correct"] for r in per_class)
     assert all(0 <= r["recall"] <= 1 for r in per_class)
+
+
+def test_segment_labels_are_worked_out_once(spark, monkeypatch):
+    from framebox import session
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    labels = jobs._segment_labels(spark, data_dir("sf0.01"))
+    plan = labels._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and "FileScan" not in plan
+    assert "hashpartitioning(segment_id" in plan and ", 6), REPARTITION_BY_NUM" in plan
