@@ -115,11 +115,15 @@ def label_centroids(cents: DataFrame, boxes: DataFrame) -> DataFrame:
     lie over it. Segments in no box stay, with count 0.
     """
     sized = boxes.where("id IS NOT NULL").select("id", "frame_id", "type_id", "bounds", G.box_area(F.col("bounds")).alias("_area"))
-    ranked = number_in_order(sized, ["_area", "id", "type_id"], "_rank", tasks=task_count(boxes))
+    tasks = task_count(boxes)
+    ranked = number_in_order(sized, ["_area", "id", "type_id"], "_rank", tasks=tasks)
     hits = points_in_boxes(cents, ranked.drop("id").withColumnRenamed("_rank", "id"), "cx", "cy", how="left")
     smallest = hits.groupBy(*cents.columns).agg(
         F.min("box_id").alias("_rank"), F.count("box_id").cast("int").alias("class_label_multiplicity"))
-    return smallest.join(ranked.select("_rank", F.col("type_id").alias("class_label")), "_rank", "left").select(
+    classes = ranked.select("_rank", F.col("type_id").alias("class_label")).repartition(tasks, "_rank")
+    # segments in no box take numbers that no box has, each another one, so that they do not meet in one task
+    none = -1 - F.pmod(F.xxhash64(*cents.columns), F.lit(1 << 62))
+    return smallest.withColumn("_rank", F.coalesce("_rank", none)).repartition(tasks, "_rank").join(classes, "_rank", "left").select(
         *cents.columns, "class_label", "class_label_multiplicity")
 
 

@@ -113,6 +113,13 @@ def test_pixels_are_dealt_to_tasks_by_rows(spark, monkeypatch):
     assert found.select(F.spark_partition_id()).distinct().count() == 10
 
 
+def test_classes_are_joined_in_tasks_sized_by_rows(spark, crowded, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    cents = spark.createDataFrame([(n, 1, n % 60, n % 50) for n in range(100)], "segment_id bigint, frame_id bigint, cx int, cy int")
+    plan = segments.label_centroids(cents, crowded[1])._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("hashpartitioning(_rank") == plan.count(", 5), REPARTITION_BY_NUM") == 2
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
 def test_heavy_overlaps_are_found_without_all_light_ones(spark, monkeypatch, threshold):
     monkeypatch.setattr(spatial, "FEW_BOXES", 100)
