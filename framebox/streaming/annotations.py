@@ -64,7 +64,8 @@ def _read_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """The rows of one attempt at each batch, whole; an attempt is there with all its rows or not at all."""
     rows = spark.read.schema(ddl + ", batch bigint, attempt string").parquet(path)
     chosen = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return rows.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
+    # one small row a batch; dealt out by batch instead, all rows of a large one would meet in one task
+    return rows.join(F.broadcast(chosen), ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def import_stream(arrivals: DataFrame, frames: DataFrame, boxes_path: str, quarantine_path: str, checkpoint: str, prefix: str = ann.DEFAULT_PREFIX) -> None:

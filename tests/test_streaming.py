@@ -63,6 +63,21 @@ def test_import_stream_equals_batch_import(spark, scratch_dir):
     _same(rejected, jobs.quarantine_bad_annotations(spark, ROOT))
 
 
+def test_rows_of_one_batch_stay_in_many_tasks(spark, scratch_dir):
+    boxes = f"{scratch_dir}/boxes"
+    rows = spark.range(8000, numPartitions=8).select("id", F.lit(1).alias("frame_id"))
+    for _ in range(2):  # the batch was replayed after a stop
+        stream._append_batch(rows, boxes, schemas.BOXES_ARRAY_FORM, 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    try:
+        per_task = stream.read_imported_boxes(spark, boxes).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sum(r["count"] for r in per_task) == 8000
+    assert max(r["count"] for r in per_task) < 8000
+
+
 def test_hourly_counts_update_earlier_windows(spark, scratch_dir):
     out, ckpt = f"{scratch_dir}/counts", f"{scratch_dir}/ckpt"
     _run_in_stages(scratch_dir, lambda landing: stream.hourly_class_counts_stream(stream.read_arrivals(spark, landing), out, ckpt))
