Parse each annotation geometry once a step (import_box_geometries)

Symptom: Importing annotations as boxes spent nearly all its time parsing the same geometry texts again and again.
Evidence: The plan held from_json six times in the filter for usable rows and twice in the projection after it, and parsed the coordinates five more times. On 618,000 rows one stage took 116 s of JVM CPU.
Fix: Parsed coordinates and bounds are now named once and reused, so the filter and the projection each parse a text once. The checks and the boxes stay the same; the other imports share this code.
Effect: at 1 GB of input CPU 1491 -> 735 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 126 -> 58 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6917 -> 3162 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 2.38 GB, longest task 189 -> 84 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1420 -> 734 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 118 -> 57 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -5,16 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SCI = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
-
-
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and hand it to ``body`` as a lambda variable.
+from framebox.functions.binding import let
 
-    Referencing a lambda variable several times does not copy the expression
-    that computes it, which keeps deeply nested formatting expressions small.
-    """
-    return F.transform(F.array(value), body)[0]
+_SCI = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
 
 
 def _place_point(t: Column) -> Column:
@@ -35,7 +28,7 @@ def _expand_exponent(s: Column) -> Column:
         F.regexp_replace(F.concat(F.regexp_extract(s, _SCI, 2), F.regexp_extract(s, _SCI, 3)), "0+$", "").alias("digits"),
         (F.regexp_extract(s, _SCI, 4).cast("int") + 1).alias("point"),
     )
-    return _let(parts, _place_point)
+    return let(parts, _place_point)
 
 
 def _shortest_scientific(d: Column) -> Column:
@@ -63,7 +56,7 @@ def plain_decimal(value: Column) -> Column:
     d = value.cast("double")
     java = d.cast("string")
     # only the rare scientific form needs the digit search; it binds the double once
-    scientific = _let(d, lambda x: _let(_shortest_scientific(x), _expand_exponent))
+    scientific = let(d, lambda x: let(_shortest_scientific(x), _expand_exponent))
     return F.when(java.contains("E"), scientific).otherwise(F.regexp_replace(java, r"\.0$", ""))
 
 

@@ -58,3 +58,9 @@ def test_spatial_jobs_join_on_grid_cells(spark, name):
     plan = _formatted(getattr(jobs, name)(spark, ROOT))
     keys = [line for line in plan.splitlines() if line.startswith("Left keys")]
     assert any("frame_id" in k and "cell_x" in k and "cell_y" in k for k in keys), keys
+
+
+def test_geometry_import_parses_each_text_once_a_step(spark):
+    steps = jobs.import_box_geometries(spark, ROOT)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    for parser in ("from_json(", "try_variant_get("):
+        assert max(s.count(parser) for s in steps) == 1

@@ -84,6 +84,39 @@ def test_geometry_followed_by_other_text_is_rejected(spark):
         assert [r["_reason"] for r in checked] == [None, "bad_geometry", "bad_geometry", "bad_geometry"]
 
 
+def test_geometries_of_every_shape(spark):
+    # made up for the test: texts with missing, null or surplus parts, and whether each form takes them
+    polygon = '{"type": "Polygon", "coordinates": %s}'
+    point = '{"type": "Point", "coordinates": %s}'
+    cases = [
+        (None, True, True),
+        (polygon % "[[[1, 2], [3.5, 4], [1, 2]]]", True, True),
+        (polygon % "[[[1, 2, 9], [3, 4, 9]], []]", True, True),
+        (polygon % "[]", True, True),
+        (polygon % "[[[1, 2], [3]]]", False, False),
+        (polygon % "[[[1, null]]]", False, False),
+        (polygon % "[null]", False, False),
+        (polygon % "[1, 2]", False, False),
+        (polygon % "null", False, False),
+        (point % "[1, 2.5]", True, False),
+        (point % "[1]", False, False),
+        (point % "[null, 2]", False, False),
+        (point % "[[[1, 2], [3, 4]]]", False, False),
+        ('{"coordinates": [1, 2]}', False, False),
+        ('{"type": "LineString", "coordinates": [[1, 2], [3, 4]]}', False, False),
+        ("null", False, False),
+        ("", False, False),
+    ]
+    rows = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "feature_id bigint, geometry string")
+    rows = rows.select("*", *[F.lit(None).cast("string").alias(c) for c in ("type_id", "bounds_imcoords")])
+    array, box = (annotations.validated(rows, geometry_form=g).orderBy("feature_id").collect() for g in (False, True))
+    assert [(r["_reason"] is None, s["_reason"] is None) for r, s in zip(array, box, strict=True)] == [c[1:] for c in cases]
+    assert [r["_geom"] for r in array if r["_geom"]] == [
+        "POLYGON((1 2,3.5 4,1 2))", "POLYGON((1 2,3 4),())", "POLYGON()", "POINT(1 2.5)",
+    ]
+    assert [r["_geom"]["coordinates"] for r in box if r["_geom"]] == [[[[1, 2], [3.5, 4], [1, 2]]], [[[1, 2, 9], [3, 4, 9]], []], []]
+
+
 def test_class_labels_csv(spark, scratch_dir):
     path = os.path.join(scratch_dir, "labels.csv")
     with open(path, "w") as fh:
