Read the catalog and the imported boxes once (stream_import_annotations)

Symptom: The continuous import read more rows than it was given: the frame catalog four times a batch, and all its boxes twice when they were read back.
Evidence: For 618,000 annotations and 4,020 frames it read 1,629,708 rows. One pass over the 497,694 boxes only found which attempts at a batch exist, and the catalog was sorted for ranks that nobody used.
Fix: Each attempt at a batch now lies in a folder of its own, so folder names tell which to read. The catalog is kept for the length of a run, and the unused ranks are dropped. Tables written before stay readable.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1584 -> 953 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.56 -> 9.56 GB, longest task 114 -> 60 s, peak JVM execution memory of a task 50 -> 36 MB; at 6 GB of input CPU 8742 -> 4479 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 36.55 -> 38.69 GB, longest task 248 -> 99 s, peak JVM execution memory of a task 168 -> 42 MB; with hot keys, at 1 GB of input CPU 1711 -> 1080 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.47 -> 9.47 GB, longest task 120 -> 71 s, peak JVM execution memory of a task 50 -> 36 MB.

@@ -6,10 +6,10 @@ checkpoint folder, and writes to a table folder. Restarting a job with the
 same checkpoint resumes after the last committed batch:
 
 - file sinks record committed files in their own log, and ``foreachBatch``
-  writers only append rows tagged with the batch id; a replayed batch reads
-  the same files and appends the same rows again, which the readers below
-  collapse on deterministic keys, so the result is exactly once and nothing
-  is ever deleted;
+  writers only append rows, each attempt at a batch in a folder of its own; a
+  replayed batch reads the same files and appends the same rows again, and the
+  readers below take one attempt of each batch, so the result is exactly once
+  and nothing is ever deleted;
 - stateful operators (deduplication, windowed counts) keep their state in
   the checkpoint, so a restart neither forgets nor double counts.
 
@@ -20,6 +20,7 @@ streams; a long-running deployment uses a processing-time trigger instead.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,37 +54,62 @@ def _run(writer, checkpoint: str) -> None:
 QUARANTINE = schemas.ANNOTATIONS + ", reason string"
 HOURLY_COUNTS = "window_start timestamp_ntz, type_id int, n_rows bigint"
 
+_ATTEMPT_FOLDER = re.compile(r"/batch=(\d+)/attempt=(\w+)/[^/]+$")
+
 
 def _append_batch(df: DataFrame, path: str, ddl: str, batch_id: int) -> None:
-    """Append one attempt at a batch; a batch replayed after a stop is a further attempt."""
-    tagged = conform(df, ddl).withColumn("batch", F.lit(batch_id).cast("bigint")).withColumn("attempt", F.lit(uuid.uuid4().hex))
-    tagged.write.mode("append").parquet(path)
+    """Append one attempt at a batch, in a folder of its own; a batch replayed after a stop is a further attempt."""
+    attempt = uuid.uuid4().hex
+    tagged = conform(df, ddl).withColumn("batch", F.lit(batch_id).cast("bigint")).withColumn("attempt", F.lit(attempt))
+    tagged.write.parquet(f"{path}/batch={batch_id}/attempt={attempt}")
+
+
+def _appended(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """All rows that :func:`_append_batch` wrote, with their tags as far as ``ddl`` names them."""
+    return spark.read.schema(ddl).option("recursiveFileLookup", "true").parquet(path)
+
+
+def _first_attempts(rows: DataFrame) -> DataFrame:
+    """``batch, attempt``: one attempt at each batch of a table, found by the names of its folders.
+
+    Tables begun before attempts had folders tell them only by their rows.
+    """
+    found = {m and (int(m[1]), m[2]) for m in map(_ATTEMPT_FOLDER.search, rows.inputFiles())}
+    if None in found:
+        return rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    first = dict(sorted(found, reverse=True))  # the last entry of a batch is the one that stays
+    return rows.sparkSession.createDataFrame([*first.items()], "batch bigint, attempt string")
 
 
 def _read_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """The rows of one attempt at each batch, whole; an attempt is there with all its rows or not at all."""
-    rows = spark.read.schema(ddl + ", batch bigint, attempt string").parquet(path)
-    chosen = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    rows = _appended(spark, path, ddl + ", batch bigint, attempt string")
     # one small row a batch; dealt out by batch instead, all rows of a large one would meet in one task
-    return rows.join(F.broadcast(chosen), ["batch", "attempt"], "left_semi").drop("attempt")
+    return rows.join(F.broadcast(_first_attempts(rows)), ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def import_stream(arrivals: DataFrame, frames: DataFrame, boxes_path: str, quarantine_path: str, checkpoint: str, prefix: str = ann.DEFAULT_PREFIX) -> None:
     """Append imported boxes (array form) and rejected rows for every arrived batch, exactly once."""
+    # each batch looks frames up several times
+    catalog = frames.select("id", "image").persist()
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         # parse and validate the batch once for both outputs
         rows = ann.checked(batch).persist()
         try:
-            boxes = ann.boxes_from_checked(rows, frames, prefix).withColumn("_all", F.lit(0))
+            # ids are given below; without the ranks of frames that share a path, Spark need not sort the catalog
+            boxes = ann.boxes_from_checked(rows, catalog, prefix).drop("_row", "_k").withColumn("_all", F.lit(0))
             first = F.lit(batch_id).cast("bigint") * F.lit(1 << BATCH_ID_SHIFT)
             _append_batch(dense_number(boxes, "_all", "id", first), boxes_path, schemas.BOXES_ARRAY_FORM, batch_id)
-            rejected = ann.rejections_from_checked(rows, frames, prefix)
+            rejected = ann.rejections_from_checked(rows, catalog, prefix)
             _append_batch(rejected, quarantine_path, QUARANTINE, batch_id)
         finally:
             rows.unpersist()
 
-    _run(arrivals.writeStream.foreachBatch(each_batch), checkpoint)
+    try:
+        _run(arrivals.writeStream.foreachBatch(each_batch), checkpoint)
+    finally:
+        catalog.unpersist()
 
 
 def dedupe_stream(arrivals: DataFrame, out_path: str, checkpoint: str) -> None:
@@ -138,5 +164,5 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 def read_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
     """The latest total of every (hour, class) window appended by :func:`hourly_class_counts_stream`."""
-    rows = spark.read.schema(HOURLY_COUNTS + ", batch bigint").parquet(path)
+    rows = _appended(spark, path, HOURLY_COUNTS + ", batch bigint")
     return rows.groupBy("window_start", "type_id").agg(F.max_by("n_rows", "batch").alias("n_rows"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from framebox import schemas
 from framebox.plans import jobs
-from framebox.sources.tables import read_table
+from framebox.sources.tables import conform, read_table
 from framebox.streaming import annotations as stream
 from tests.compare import sort_key, spark_rows
 from tests.conftest import data_dir
@@ -78,6 +78,29 @@ def test_rows_of_one_batch_stay_in_many_tasks(spark, scratch_dir):
     assert max(r["count"] for r in per_task) < 8000
 
 
+def test_attempts_are_found_without_reading_rows(spark, scratch_dir):
+    boxes = f"{scratch_dir}/boxes"
+    for batch, n in ((0, 5), (0, 5), (1, 3), (2, 0)):  # the first batch was replayed after a stop, the last has no boxes
+        stream._append_batch(spark.range(n), boxes, schemas.BOXES_ARRAY_FORM, batch)
+    got = stream.read_imported_boxes(spark, boxes)
+    assert sorted(r["id"] for r in got.collect()) == [0, 0, 1, 1, 2, 2, 3, 4]
+    assert got._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+
+
+def test_tables_without_attempt_folders_stay_readable(spark, scratch_dir):
+    boxes, counts = f"{scratch_dir}/boxes", f"{scratch_dir}/counts"
+    for attempt in ("a", "b"):  # both attempts at one batch lie beside each other
+        rows = conform(spark.range(5), schemas.BOXES_ARRAY_FORM).withColumns({"batch": F.lit(0).cast("bigint"), "attempt": F.lit(attempt)})
+        rows.write.mode("append").parquet(boxes)
+    stream._append_batch(spark.range(5, 7), boxes, schemas.BOXES_ARRAY_FORM, 1)
+    assert sorted(r["id"] for r in stream.read_imported_boxes(spark, boxes).collect()) == [*range(7)]
+
+    hour = spark.sql("SELECT timestamp_ntz'2020-01-01 05:00:00' AS window_start, 7 AS type_id, 1L AS n_rows")
+    hour.withColumns({"batch": F.lit(0).cast("bigint"), "attempt": F.lit("a")}).write.parquet(counts)
+    stream._append_batch(hour.withColumns({"n_rows": F.lit(4), "type_id": F.lit(8)}), counts, stream.HOURLY_COUNTS, 1)
+    assert sorted((r["type_id"], r["n_rows"]) for r in stream.read_hourly_counts(spark, counts).collect()) == [(7, 1), (8, 4)]
+
+
 def test_hourly_counts_update_earlier_windows(spark, scratch_dir):
     out, ckpt = f"{scratch_dir}/counts", f"{scratch_dir}/ckpt"
     _run_in_stages(scratch_dir, lambda landing: stream.hourly_class_counts_stream(stream.read_arrivals(spark, landing), out, ckpt))
