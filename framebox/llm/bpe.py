Encode new words in fewer steps (op7_token_digests)

Symptom: Encoding texts and decoding them again took more CPU time than reading, moving and hashing them together.
Evidence: A profile of 15,000 documents spent three quarters of its time on words that are not in the cache. For each, all tokens at all positions were collected, and ids and text were put together again although most words are a single piece.
Fix: The automaton is now asked for the longest token only where one is needed. A word of one piece reuses what is kept for that piece, and plain ASCII words skip the Unicode steps. Tokens and decoded text stay the same.
Effect: at 0.6 GB of input CPU 1018 -> 745 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 85 -> 60 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8819 -> 6603 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 197 -> 160 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 344 -> 288 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,7 +2,7 @@
 
 Merging pairs in rank order takes repeated passes over a word. This encoder
 walks each word once instead: an Aho-Corasick automaton gives the longest token
-starting at every position, and a candidate is accepted only if merging could
+starting at a position, and a candidate is accepted only if merging could
 have left it next to the token before it. That compatibility is looked up in a
 table of pairs, filled as pairs occur. When no shorter candidate fits, the
 encoder steps back one token.
@@ -19,6 +19,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -37,6 +38,7 @@ _SPLIT = pre_tokenizers.Split(Regex(_PATTERN), "removed", invert=True)
 _LATER = re.compile("[^\0-\u052f]")  # beyond Latin, Greek and Cyrillic, whose tables are complete
 _AT_ONCE = 256  # documents whose tokens are held together
 _SPACE = regex.compile(r"\s+")
+_COUNT, _IDS, _DECODED = map(itemgetter, range(3))  # parts of an encoded word
 _SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to str.split() alone
 
 
@@ -58,14 +60,14 @@ def _split(text: str) -> list[str]:
 
 def _pieces(word: str) -> list[str]:
     """Normalise a word and cut it into runs of letters, single digits, contractions and runs of other characters."""
+    if word.isascii():
+        return [word.lower()] if word.isalpha() else _PIECES.findall(word.lower())
     if _LATER.search(word) and any(unicodedata.category(c) == "Cn" for c in word):
         # characters newer than Python's own tables: classified as the tokenizers library classifies them
         plain = _NORMAL.normalize_str(word)
         return [piece for piece, _ in _SPLIT.pre_tokenize_str(plain)]
-    if not word.isascii():
-        # upper-case sigma has one lower-case form here, wherever it stands
-        word = unicodedata.normalize("NFC", word).replace("Σ", "σ")
-    return _PIECES.findall(word.lower())
+    # upper-case sigma has one lower-case form here, wherever it stands
+    return _PIECES.findall(unicodedata.normalize("NFC", word).replace("Σ", "σ").lower())
 
 
 class Recent(dict):
@@ -109,19 +111,20 @@ class WordBpe:
             self._parts[atoms + rank] = (vocab[left], vocab[right])
         self._ids = {(t[: -len(WORD_END)] + _END if t.endswith(WORD_END) else t): i for t, i in vocab.items()}
         self._text = {i: t for t, i in self._ids.items()}
-        self._ending = ahocorasick.Automaton()  # of reversed tokens: a match's end is then a token's start
-        for t, i in self._ids.items():
-            self._ending.add_word(t[::-1], i)
-        self._ending.make_automaton()
+        self._tokens = ahocorasick.Automaton()
+        # a character that is no token itself stands for None, so that a search never passes over it
+        for t, i in (dict.fromkeys([*self._bytes.values(), _END]) | self._ids).items():
+            self._tokens.add_word(t, i)
+        self._tokens.make_automaton()
         names = {i: t for t, i in [*vocab.items(), *self.special.items()]}
         spelled = [names.get(i, "") + " " for i in range(max(names) + 1)]
         self._names = [str(i) for i in range(len(spelled))]
         self._spelled, self._offsets = "".join(spelled), np.cumsum([0, *map(len, spelled)]).tolist()
         self._lengths = {i: len(t) for i, t in self._text.items()}
         self._compatible = Recent(lambda pair: self._fits(*pair))
-        self._shorter = lru_cache(1 << 16)(self._prefix)
+        self._shorter = Recent(self._prefix)
         self._words = Recent(self._encode_word)
-        self._pieces = Recent(self.encode_piece)
+        self._pieces = Recent(lambda piece: self._told(self.encode_piece(piece)))
 
     def _fits(self, left: int, right: int) -> bool:
         """Whether merging in rank order can leave these two tokens side by side.
@@ -152,42 +155,44 @@ class WordBpe:
         """Token ids of one piece of text without white space, already normalised."""
         text = piece.encode().decode("latin-1").translate(self._bytes) + _END
         size = len(text)
-        # matches ending at one place come longest first; read backwards, the longest is what the dict keeps
-        longest = dict(reversed(list(self._ending.iter(text[::-1]))))
-        lengths, compatible = self._lengths, self._compatible
+        longest, lengths, shorter, compatible = self._tokens.iter_long, self._lengths, self._shorter, self._compatible
         out: list[int] = []
         dead: set[int] = set()  # positions from which the rest cannot be encoded
-        at, token = 0, longest[size - 1]
+        at, token = 0, next(longest(text))[1]
         while at < size:
             while token is not None:
                 end = at + lengths[token]
                 if end not in dead and (not out or compatible[out[-1], token]):
                     break
-                token = self._shorter(token)
+                token = shorter[token]
             if token is None:
                 dead.add(at)
                 token = out.pop()
                 at -= lengths[token]
             else:
                 out.append(token)
-                at, token = end, longest.get(size - 1 - end)
+                at = end
+                token = next(longest(text, at))[1] if at < size else None
         return out
 
-    def _encode_word(self, word: str) -> tuple[int, str, str]:
-        """Number of tokens, their ids as text, and the decoded text of one word between white space."""
-        ids = [i for piece in _pieces(word) for i in self._pieces[piece]]
+    def _told(self, ids: list[int]) -> tuple[int, str, str]:
+        """Number of tokens, their ids as text, and the text decoded from them."""
         names = self._names
         return len(ids), " ".join([names[i] for i in ids]), self.decode(ids)
 
+    def _encode_word(self, word: str) -> tuple[int, str, str]:
+        """The tokens of one word between white space, as :meth:`_told` gives them."""
+        pieces = [self._pieces[piece] for piece in _pieces(word)]
+        if len(pieces) == 1:  # most words; both caches then hold the same strings
+            return pieces[0]
+        return sum([p[0] for p in pieces]), " ".join([p[1] for p in pieces]), " ".join([p[2] for p in pieces])
+
     def _encoded(self, text: str) -> list[tuple[int, str, str]]:
+        """Each word and special token of a text, as :meth:`_told` gives them."""
         parts = self._special.split(text) if self._special and any(s in text for s in self.special) else [text]
         out = []
         for n, part in enumerate(parts):
-            if n % 2:
-                i = self.special[part]
-                out.append((1, str(i), self.decode([i])))
-            else:
-                out.extend(w for w in map(self._words.__getitem__, _split(part)) if w[0])
+            out += [self._told([self.special[part]])] if n % 2 else filter(_COUNT, map(self._words.__getitem__, _split(part)))
         return out
 
     def encode(self, text: str) -> list[int]:
@@ -196,7 +201,7 @@ class WordBpe:
     def encode_and_decode(self, text: str) -> tuple[np.ndarray, str]:
         """Token ids as int32, and the text decoded from them."""
         words = self._encoded(text)
-        return np.array(" ".join([w[1] for w in words]).split(), np.int32), " ".join([w[2] for w in words])
+        return np.array(" ".join(map(_IDS, words)).split(), np.int32), " ".join(map(_DECODED, words))
 
     def decode(self, ids: list[int]) -> str:
         """The tokens' spellings, joined by single spaces."""
@@ -206,8 +211,8 @@ class WordBpe:
     def digest(self, text: str) -> tuple[int, str, str]:
         """Number of tokens, SHA-256 of the space-joined ids, SHA-256 of the decoded text."""
         words = self._encoded(text)
-        sha = lambda k: hashlib.sha256(" ".join([w[k] for w in words]).encode()).hexdigest()
-        return sum(w[0] for w in words), sha(1), sha(2)
+        sha = lambda part: hashlib.sha256(" ".join(map(part, words)).encode()).hexdigest()
+        return sum(map(_COUNT, words)), sha(_IDS), sha(_DECODED)
 
 
 @lru_cache(2)

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from framebox.llm import bpe, licenses, mixing, ngrams, personal_data, quality, repeats, simhash, toxicity, vector_links
 from tests.llm.conftest import DOCS
 
+EMPTY_SHA256 = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
 WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
@@ -269,6 +270,14 @@ def test_licences_are_known_by_their_whole_name(identifier, labels, allowed):
     assert licenses.scan(f"# SPDX-License-Identifier: {identifier}\ncode: (mit")[5:7] == (labels, allowed)
 
 
+def test_words_share_the_encodings_of_their_pieces():
+    own = bpe.WordBpe(WORD_BPE)
+    assert own.digest("Lorry lorry") == own.digest("lorry\nLORRY")
+    assert own._words["Lorry"] is own._words["lorry"] is own._pieces["lorry"]  # held once, however the word is written
+    assert own._words["lorry's"][0] == own._pieces["lorry"][0] + own._pieces["'s"][0]
+    assert own.digest("") == own.digest(" \n\t") == (0, EMPTY_SHA256, EMPTY_SHA256)
+
+
 def test_encoding_equals_the_tokenizers_library(spark):
     library = Tokenizer.from_file(WORD_BPE)
     rng = random.Random(4)
